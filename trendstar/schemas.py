@@ -62,6 +62,7 @@ CHANNELS = _schema(
 )
 CHANNEL_COLUMNS = CHANNELS.fieldNames()
 CHANNEL_DATA = CHANNELS
+CHANNEL_DATA_STAGED = StructType(CHANNELS.fields + [StructField("load_date", DateType(), True)])
 
 DIM_CHANNEL = _schema(*[(f.name, f.dataType) for f in CHANNELS.fields if f.name != "extracted_at"])
 DIM_CHANNEL_COLUMNS = DIM_CHANNEL.fieldNames()
