@@ -148,7 +148,7 @@ def daily_quality(chart_rows: DataFrame) -> DataFrame:
     parses = F.when(F.col("column_name") == "publish_date", parse_instant(v).isNotNull()).otherwise(is_int)
     is_id = F.col("column_name").isin("channel_id", "video_id")
     junk = F.when(is_id, F.lit(False)).otherwise(v.isNotNull() & (v != "") & ~parses)
-    zero = F.when(~is_id & (F.col("column_name") != "publish_date"), is_int & (v.try_cast("bigint") == 0))
+    zero = F.when(~is_id, is_int & (v.try_cast("bigint") == 0))
     return stacked.groupBy("load_date", "column_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(v.isNull(), 1)).alias("null_count"),
@@ -164,6 +164,29 @@ def data_quality_daily(spark: SparkSession, root: str) -> DataFrame:
     return daily_quality(tables.chart_rows(spark, root))
 
 
+DATA_QUALITY_DAILY_SQL = """
+WITH c AS (SELECT CAST(timezone('UTC', landed_at) AS DATE) AS load_date, * FROM chart_rows),
+u AS (
+  SELECT load_date, 'publish_date' AS column_name, publish_date AS v FROM c UNION ALL
+  SELECT load_date, 'channel_id', channel_id FROM c UNION ALL
+  SELECT load_date, 'video_id', video_id FROM c UNION ALL
+  SELECT load_date, 'category_id', category_id FROM c UNION ALL
+  SELECT load_date, 'view_count', view_count FROM c
+), f AS (
+  SELECT *, regexp_full_match(v, '\\s*[+-]?\\d+\\s*') AND try_cast(v AS BIGINT) IS NOT NULL AS is_int FROM u
+)
+SELECT load_date, column_name, count(*) AS rows,
+  count(CASE WHEN v IS NULL THEN 1 END) AS null_count,
+  count(CASE WHEN v = '' THEN 1 END) AS empty_count,
+  count(CASE WHEN column_name IN ('channel_id', 'video_id') THEN NULL
+             WHEN column_name = 'publish_date' AND v <> '' AND try_cast(v AS TIMESTAMP) IS NULL THEN 1
+             WHEN column_name NOT IN ('publish_date') AND v <> '' AND NOT is_int THEN 1 END) AS junk_count,
+  CASE WHEN column_name IN ('channel_id', 'video_id') THEN NULL
+       ELSE count(CASE WHEN is_int AND try_cast(v AS BIGINT) = 0 THEN 1 END) END AS zero_count
+FROM f GROUP BY load_date, column_name
+"""
+
+
 def duplicate_landings(chart_rows: DataFrame) -> DataFrame:
     per = chart_rows.groupBy("run_label", "region_code").agg(
         F.count(F.lit(1)).alias("rows"),
