@@ -76,6 +76,16 @@ def run_label_of(ts: Column | str) -> Column:
     return F.date_format(_col(ts), RUN_LABEL_FORMAT)
 
 
+def run_labels(ts: Column | str) -> dict[str, Column]:
+    """Folder labels of an instant at day, second and microsecond precision."""
+    c = _col(ts)
+    return {
+        "day": F.date_format(c, "yyyy-MM-dd"),
+        "second": F.date_format(c, RUN_LABEL_FORMAT),
+        "microsecond": F.date_format(c, RUN_LABEL_FORMAT + "-SSSSSS"),
+    }
+
+
 def landing_day(ts: Column | str) -> Column:
     """UTC date of a landing instant."""
     return F.to_date(_col(ts))

@@ -40,20 +40,27 @@ def staged_minutes(staged_videos: DataFrame) -> DataFrame:
 
 
 def number_in_buckets(
-    rows: DataFrame, bucket: list[str], order: list, base_id: int, id_col: str
+    rows: DataFrame,
+    bucket: list[str],
+    order: list,
+    base_id: int,
+    id_col: str,
+    restart: list[str] | None = None,
 ) -> DataFrame:
     """Consecutive ids from ``base_id + 1`` in (bucket, order) order.
 
     Rows are numbered within their bucket; bucket offsets come from a running
     sum over the table of bucket sizes, which is as small as the number of
-    buckets.
+    buckets.  With ``restart`` (a leading part of ``bucket``) numbering starts
+    again for each value of those columns.
     """
+    restart = restart or []
     sizes = rows.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_size"))
-    bucket_order = [F.col(c).asc_nulls_last() for c in bucket]
+    bucket_order = [F.col(c).asc_nulls_last() for c in bucket if c not in restart]
     offsets = sizes.withColumn(
         "_offset",
         F.sum("_size").over(
-            Window.orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
+            Window.partitionBy(*restart).orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
         ),
     ).select(*[F.col(c).alias(f"_b_{c}") for c in bucket], F.coalesce("_offset", F.lit(0)).alias("_offset"))
     cond = [rows[c].eqNullSafe(offsets[f"_b_{c}"]) for c in bucket]

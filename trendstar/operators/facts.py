@@ -79,6 +79,7 @@ class FactMerge:
     current: DataFrame  # current rows after the merge
     counts: DataFrame  # (load_date, facts_inserted, facts_expired)
     displacements: DataFrame  # expired rows with the placement that replaced them
+    inserts: DataFrame  # the appended placements with their successors (shared by the others)
 
 
 def merge_chart_fact(fact: DataFrame, placements: DataFrame) -> FactMerge:
@@ -159,4 +160,5 @@ def merge_chart_fact(fact: DataFrame, placements: DataFrame) -> FactMerge:
             "load_date", "facts_inserted", F.col("facts_expired").cast("bigint").alias("facts_expired")
         ),
         displacements=displaced_old.unionByName(displaced_new),
+        inserts=inserts,
     )

@@ -66,6 +66,7 @@ class ChannelMerge:
     open_versions: DataFrame  # open versions after the merge
     actions: DataFrame  # (start_date, channel_id, action): 2 new, 1 changed, 0 unchanged
     inserted: DataFrame  # the versions added
+    scanned: DataFrame  # per channel, the days that open a version (shared by the others)
 
 
 _SCAN = """
@@ -144,4 +145,5 @@ def merge_channel_history(dimension: DataFrame, staged: DataFrame) -> ChannelMer
         open_versions=after.where(F.col("is_current") == 1),
         actions=actions,
         inserted=inserted,
+        scanned=scanned,
     )

@@ -9,7 +9,7 @@ from trendstar import tables
 from trendstar.functions.time import landing_day, run_day
 from trendstar.operators.dedup import CHART_VALUE_COLUMNS
 from trendstar.operators.sketches import BOTTOM_K, bottom_k, hll_distinct, jaccard_from_bottom_k, quantiles
-from trendstar.session import use_utc
+from trendstar.session import shared_root, use_utc
 
 
 def approx_distinct_videos_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -53,17 +53,20 @@ def approx_view_quantiles_by_category(spark: SparkSession, root: str) -> DataFra
 def approx_heavy_channels(spark: SparkSession, root: str, threshold: float = 0.01) -> DataFrame:
     """Channels holding at least ``threshold`` of all chart slots.
 
-    Slot counts per channel are a mergeable aggregate (partial counts before
-    the shuffle), so the shares are exact; reporting uses the threshold.
+    One pass over the chart rows builds per-channel slot counts (a mergeable
+    aggregate, combined before the shuffle); the total is the sum of those
+    counts, taken from the aggregate rather than from the rows, so the shares
+    are exact and the rows are read once.
     """
     use_utc(spark)
+    shared_root(spark)
     rows = tables.chart_rows(spark, root).where(F.col("channel_id").isNotNull())
-    per = rows.groupBy("channel_id").agg(F.count(F.lit(1)).alias("_n"))
-    total = rows.agg(F.count(F.lit(1)).alias("_total"))
-    return (
-        per.join(F.broadcast(total), how="inner", on=F.lit(True))
-        .select("channel_id", (F.col("_n") / F.col("_total")).alias("approx_share"))
-        .where(F.col("approx_share") >= threshold)
+    per = rows.groupBy("channel_id").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    total = per.agg(F.sum("_n")).first()[0] or 0
+    if total == 0:
+        return per.select("channel_id", F.lit(None).cast("double").alias("approx_share")).limit(0)
+    return per.select("channel_id", (F.col("_n") / F.lit(total)).alias("approx_share")).where(
+        F.col("approx_share") >= threshold
     )
 
 
@@ -85,3 +88,9 @@ def approx_region_similarity(spark: SparkSession, root: str) -> DataFrame:
         F.col("region_code_a").alias("region_a"), F.col("region_code_b").alias("region_b"),
         F.col("jaccard").alias("approx_jaccard"),
     ).where(F.col("approx_jaccard") > 0)
+
+
+APPROX_HEAVY_CHANNELS_SQL = """
+WITH c AS (SELECT channel_id, count(*) AS n FROM chart_rows WHERE channel_id IS NOT NULL GROUP BY 1)
+SELECT channel_id, n / (SELECT sum(n) FROM c) AS approx_share FROM c WHERE n / (SELECT sum(n) FROM c) >= 0.01
+"""

@@ -16,20 +16,36 @@ from trendstar import tables
 from trendstar.plans.warehouse import CHANGE_COLUMNS, Warehouse, build_warehouse
 
 
+# Warehouses loaded in this application, by input folder: the reports of one
+# session read the tables that its first load of that input committed.
+_LOADED: dict[tuple[str, str], Warehouse] = {}
+
+
 def _loaded(spark: SparkSession, root: str, days_per_commit: int | None = None) -> Warehouse:
-    return build_warehouse(spark, root, days_per_commit)
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _LOADED:
+        _LOADED[key] = build_warehouse(spark, root, days_per_commit)
+    return _LOADED[key]
+
+
+def fresh_load(spark: SparkSession, root: str, days_per_commit: int | None = None) -> Warehouse:
+    """Load the warehouse from the landed tables into a new folder, even if
+    this session loaded the same input before."""
+    wh = build_warehouse(spark, root, days_per_commit)
+    _LOADED[(spark.sparkContext.applicationId, root)] = wh
+    return wh
 
 
 def daily_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
     """Run the channel, publish-minute and chart-fact merges for every landing
     day in order, committing after each day, and report what each day changed."""
-    wh = _loaded(spark, root, days_per_commit=1)
+    wh = fresh_load(spark, root, days_per_commit=1)
     return wh.committed("changes").select(*CHANGE_COLUMNS)
 
 
 def daily_warehouse_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The same per-day change report, with all days merged in one commit."""
-    wh = _loaded(spark, root)
+    wh = fresh_load(spark, root)
     return wh.committed("changes").select(*CHANGE_COLUMNS)
 
 

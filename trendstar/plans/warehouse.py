@@ -165,12 +165,14 @@ class Warehouse:
         staged_v = keep(stage_videos(self.video_data().where(in_batch)))
 
         channels = merge_channel_history(st.dim_channel, staged_c)
+        keep(channels.scanned)
         channel_rows = keep(channels.open_versions.unionByName(channels.closed))
         actions = keep(channels.actions.withColumnRenamed("start_date", "load_date"))
         minutes = merge_publish_minutes(st.dim_video_date, staged_v, st.max_date_id)
         minutes_added = keep(minutes.added)
         all_minutes = st.dim_video_date.unionByName(minute_dimension(minutes_added))
         facts = merge_chart_fact(st.fact_video, key_placements(staged_v, all_minutes))
+        keep(facts.inserts)
         fact_rows = keep(facts.current.unionByName(facts.closed))
 
         def write(df: DataFrame, name: str, by_current: bool = False) -> None:
@@ -222,6 +224,40 @@ class Warehouse:
             self.load(pending[i : i + days_per_commit])
 
 
+def register_tables(wh: Warehouse, staging_db: str = "staging", star_db: str = "star") -> None:
+    """Name the warehouse tables in the session catalog.
+
+    The staging tables become ``staging.video_data`` and
+    ``staging.channel_data``; the star tables become views
+    ``star.dim_channel``, ``star.dim_video_date`` and ``star.fact_video`` over
+    the committed partitions as of the last commit.
+    """
+    spark = wh.spark
+    for db in (staging_db, star_db):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    for name in ("video_data", "channel_data"):
+        spark.sql(f"DROP TABLE IF EXISTS {staging_db}.{name}")
+        spark.sql(f"CREATE TABLE {staging_db}.{name} USING parquet LOCATION '{wh.path(name)}'")
+        spark.sql(f"MSCK REPAIR TABLE {staging_db}.{name}")
+    last = wh.commits().agg(F.max("last_day")).first()[0]
+    if last is None:
+        return
+    columns = {
+        "dim_channel": schemas.DIM_CHANNEL_COLUMNS,
+        "dim_video_date": schemas.DIM_VIDEO_DATE_COLUMNS,
+        "fact_video": schemas.FACT_VIDEO_COLUMNS,
+    }
+    for name, cols in columns.items():
+        if name == "dim_video_date":
+            keep = f"`commit` <= DATE'{last}'"
+        else:
+            keep = f"(`commit` <= DATE'{last}' AND is_current = 0) OR (`commit` = DATE'{last}' AND is_current = 1)"
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {star_db}.{name} AS SELECT {', '.join(cols)} "
+            f"FROM parquet.`{wh.path(name)}` WHERE {keep}"
+        )
+
+
 def build_warehouse(spark: SparkSession, root: str, days_per_commit: int | None = None) -> Warehouse:
     """Stage every landed day and load the star schema below a fresh folder.
 

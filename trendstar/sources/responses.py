@@ -56,6 +56,21 @@ MISSING_CREATED = "9999-12-31"
 JSON_OPTIONS = {"mode": "PERMISSIVE"}
 
 
+def chart_requests(regions: DataFrame, max_results: int = 50) -> DataFrame:
+    """One chart request per region code: what an extraction run asks for."""
+    return regions.select(
+        F.lit("videos").alias("endpoint"),
+        F.col("code").alias("request_key"),
+        F.lit("mostPopular").alias("chart"),
+        F.lit(max_results).alias("max_results"),
+    )
+
+
+def channel_requests(batches: DataFrame) -> DataFrame:
+    """One channel request per batch of at most fifty comma-joined ids."""
+    return batches.select("load_date", "batch_no", F.lit("channels").alias("endpoint"), F.col("ids").alias("request_key"))
+
+
 def ok_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     """Successful captures of one endpoint."""
     return responses.where((F.col("endpoint") == endpoint) & (F.col("status") == 200))
