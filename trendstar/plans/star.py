@@ -141,9 +141,17 @@ def chart_view(
     category = F.broadcast(
         categories.select(F.col("id").alias("_cid"), "category_name", "assignable").dropDuplicates(["_cid"])
     )
-    minute = dim_date.select("date_id", "date_published", "hours", "minutes").dropDuplicates(["date_id"])
+    # The current chart holds one row per slot; both dimensions grow without
+    # bound, so they are first cut down to the keys the chart uses (small key
+    # sets that adaptive execution broadcasts).
+    minute = (
+        dim_date.join(current.select("date_id").distinct(), "date_id", "left_semi")
+        .select("date_id", "date_published", "hours", "minutes")
+        .dropDuplicates(["date_id"])
+    )
     channel = (
         dim_channel.where(F.col("is_current") == 1)
+        .join(current.select("channel_id").distinct(), "channel_id", "left_semi")
         .groupBy("channel_id")
         .agg(F.max(F.struct("start_date", "channel_name", "country_of_origin", "subscriber_count")).alias("_c"))
         .select(
