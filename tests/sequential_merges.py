@@ -33,6 +33,8 @@ def simulate(videos: list[dict], channels: list[dict]):
     fact: list[dict] = []
     current_by_slot: dict[tuple, list[dict]] = defaultdict(list)
     changes = []
+    actions = []
+    displacements = []
     v_by_day = defaultdict(list)
     for v in videos:
         v_by_day[v["load_date"]].append(v)
@@ -54,9 +56,11 @@ def simulate(videos: list[dict], channels: list[dict]):
             s.pop("extracted_at")
             if cid not in known_channel:
                 insert = True
+                actions.append((d, cid, 2))
             else:
                 o = open_by_channel[cid]
                 insert = _differs(o, s)
+                actions.append((d, cid, 1 if insert else 0))
                 if insert:
                     o["end_date"], o["is_current"] = d, 0
                     ch_exp += 1
@@ -108,9 +112,14 @@ def simulate(videos: list[dict], channels: list[dict]):
             for f in cur:
                 f["is_current"] = 0
                 f_exp += 1
+                displacements.append(
+                    (d, f["region_code"], f["rank"], f["video_id"], f["category_id"], p["video_id"], p["category_id"])
+                )
             row = dict(p, is_current=1)
             fact.append(row)
             current_by_slot[slot] = [row]
             f_ins += 1
         changes.append((d, ch_ins, ch_exp, min_ins, f_ins, f_exp))
+    simulate.actions = actions
+    simulate.displacements = displacements
     return dim_channel, minute_rows, fact, changes

@@ -23,7 +23,8 @@ def _bag(rows, cols):
 def expected(spark, sf001):
     videos = [r.asDict() for r in clean_videos(tables.chart_rows(spark, sf001)).collect()]
     channels = [r.asDict() for r in clean_channels(tables.channel_snapshots(spark, sf001)).collect()]
-    return simulate(videos, channels)
+    out = simulate(videos, channels)
+    return (*out, simulate.actions, simulate.displacements)
 
 
 @pytest.fixture(scope="module")
@@ -32,13 +33,18 @@ def backfill(spark, sf001):
 
 
 def test_backfill_matches_day_by_day_rules(backfill, expected):
-    dim_channel, minutes, fact, changes = expected
+    dim_channel, minutes, fact, changes, actions, displacements = expected
     st = backfill.state()
     assert _bag(st.dim_channel.collect(), DIM_CHANNEL_COLUMNS) == _bag(dim_channel, DIM_CHANNEL_COLUMNS)
     assert _bag(st.dim_video_date.collect(), DIM_VIDEO_DATE_COLUMNS) == _bag(minutes, DIM_VIDEO_DATE_COLUMNS)
     assert _bag(st.fact_video.collect(), FACT_VIDEO_COLUMNS) == _bag(fact, FACT_VIDEO_COLUMNS)
     got = sorted(tuple(r) for r in backfill.committed("changes").select(*CHANGE_COLUMNS).collect())
     assert got == sorted(changes)
+    got_actions = Counter(tuple(r) for r in backfill.committed("actions").select("load_date", "channel_id", "action").collect())
+    assert got_actions == Counter(actions)
+    cols = ["load_date", "region_code", "rank", "video_id", "category_id", "new_video_id", "new_category_id"]
+    got_disp = Counter(tuple(r) for r in backfill.committed("displacements").select(*cols).collect())
+    assert got_disp == Counter(displacements)
 
 
 def test_history_laws_hold(backfill):
@@ -71,3 +77,66 @@ def test_row_counts_cover_staging_and_star(spark, sf001, backfill):
     assert counts["dim_video_date"][1] is None
     st = backfill.state()
     assert counts["fact_video"] == (st.fact_video.count(), st.fact_video.where(F.col("is_current") == 1).count())
+
+
+def test_version_as_of_matches_interval_lookup(spark, backfill):
+    from trendstar.plans.star import placements_with_version
+
+    videos = backfill.video_data()
+    dim = backfill.state().dim_channel
+    def order(t):
+        return tuple((x is None, x if x is not None else 0) for x in t)
+
+    got = sorted(
+        ((r["load_date"], r["run_label"], r["region_code"], r["rank"], r["video_id"], r["channel_id"], r["version_start"])
+         for r in placements_with_version(videos, dim).collect()),
+        key=order,
+    )
+    versions = {}
+    for v in dim.collect():
+        versions.setdefault(v["channel_id"], []).append((v["start_date"], v["end_date"]))
+    want = []
+    for r in videos.collect():
+        match = [s for s, e in versions.get(r["channel_id"], []) if s <= r["load_date"] < e]
+        want.append((r["load_date"], r["run_label"], r["region_code"], r["rank"], r["video_id"], r["channel_id"],
+                     match[0] if match else None))
+    assert got == sorted(want, key=order)
+
+
+def test_daily_schedule_stages_and_merges_one_day_at_a_time(spark, sf001, backfill):
+    wh = Warehouse(spark, new_run_dir(spark, "warehouse-daily"))
+    rows, snaps = tables.chart_rows(spark, sf001), tables.channel_snapshots(spark, sf001)
+    days = backfill.staged_days()
+    for d in days[:4]:
+        wh.stage_day(rows, snaps, d)
+        wh.run(days_per_commit=1)
+    wh.stage(clean_videos(rows), clean_channels(snaps))
+    wh.run(days_per_commit=len(days))
+    a, b = wh.state(), backfill.state()
+    assert _bag(a.fact_video.collect(), FACT_VIDEO_COLUMNS) == _bag(b.fact_video.collect(), FACT_VIDEO_COLUMNS)
+    assert _bag(a.dim_channel.collect(), DIM_CHANNEL_COLUMNS) == _bag(b.dim_channel.collect(), DIM_CHANNEL_COLUMNS)
+
+
+def test_current_chart_view_from_day_by_day_tables(spark, sf001, backfill, expected):
+    from trendstar.plans.star import chart_view
+
+    dim_channel, minutes, fact, *_ = expected
+    regions = {r["code"]: r["name"] for r in tables.region_lookup(spark, sf001).collect()}
+    cats = {r["id"]: (r["category_name"], r["assignable"]) for r in tables.category_lookup(spark, sf001).collect()}
+    by_id = {m["date_id"]: m for m in minutes}
+    open_version = {c["channel_id"]: c for c in dim_channel if c["is_current"] == 1}
+    want = Counter()
+    for f in fact:
+        if f["is_current"] != 1:
+            continue
+        m = by_id.get(f["date_id"], {})
+        c = open_version.get(f["channel_id"], {})
+        name, assignable = cats.get(str(f["category_id"]), (None, None))
+        want[(f["region_code"], regions.get(f["region_code"]), f["rank"], f["video_id"], f["category_id"], name,
+              assignable, m.get("date_published"), m.get("hours"), m.get("minutes"), f["channel_id"],
+              c.get("channel_name"), c.get("country_of_origin"), c.get("subscriber_count"), f["view_count"],
+              f["like_count"], f["comment_count"])] += 1
+    st = backfill.state()
+    view = chart_view(st.fact_video, st.dim_video_date, st.dim_channel, tables.region_lookup(spark, sf001),
+                      tables.category_lookup(spark, sf001))
+    assert Counter(tuple(r) for r in view.collect()) == want

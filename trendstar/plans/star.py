@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendstar import tables
+from trendstar.operators.asof import asof_lookup
 from trendstar.plans.warehouse import CHANGE_COLUMNS, Warehouse, build_warehouse
 
 
@@ -183,6 +184,34 @@ def current_chart_view(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def placements_with_version(videos: DataFrame, dim_channel: DataFrame) -> DataFrame:
+    """Staged chart rows with the channel version valid on their landing day.
+
+    The version is the one with the greatest ``start_date`` not after the day
+    (an as-of lookup on distinct channel-day probes), kept only if its
+    validity ``[start_date, end_date)`` covers the day.
+    """
+    versions = dim_channel.select(
+        "channel_id", F.col("start_date").alias("version_start"), "end_date", "channel_name",
+        "subscriber_count", F.col("view_count").alias("channel_views"),
+    )
+    looked = asof_lookup(
+        videos, versions, "channel_id", "load_date", "version_start",
+        ["end_date", "channel_name", "subscriber_count", "channel_views"],
+    )
+    valid = F.col("end_date") > F.col("load_date")
+    return looked.select(
+        "load_date", "run_label", "region_code", "rank", "video_id", "channel_id",
+        *[F.when(valid, F.col(c)).alias(c) for c in ("version_start", "channel_name", "subscriber_count", "channel_views")],
+    )
+
+
+def channel_version_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Each staged chart row with its channel's history version on the landing day."""
+    wh = _loaded(spark, root)
+    return placements_with_version(wh.video_data(), wh.state().dim_channel)
+
+
 def row_counts(wh: Warehouse) -> DataFrame:
     st = wh.state()
 

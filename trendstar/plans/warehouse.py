@@ -84,6 +84,21 @@ class Warehouse:
             .parquet(self.path("channel_data"))
         )
 
+    def stage_day(self, chart_rows: DataFrame, snapshots: DataFrame, day: dt.date) -> None:
+        """Stage one landing day: the chart rows that landed that UTC day and
+        the channel snapshots of that day.  The landing filter is a range on
+        ``landed_at`` (and an equality on ``load_date``), which the Parquet
+        scan can use to skip row groups."""
+        start = dt.datetime.combine(day, dt.time())
+        end = start + dt.timedelta(days=1)
+        landed = chart_rows.where(
+            (F.col("landed_at") >= F.lit(start).cast("timestamp")) & (F.col("landed_at") < F.lit(end).cast("timestamp"))
+        )
+        self.stage(
+            clean_videos(landed),
+            clean_channels(snapshots.where(F.col("load_date") == F.lit(day).cast("date"))),
+        )
+
     def _read(self, name: str, schema) -> DataFrame:
         try:
             return self.spark.read.parquet(self.path(name))
