@@ -1,7 +1,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from trendstar.operators.asof import asof_lookup
 from trendstar.operators.sketches import bottom_k, jaccard_from_bottom_k

@@ -1,7 +1,6 @@
 import datetime as dt
 import tempfile
 
-from pyspark.sql import functions as F
 
 from trendstar.sources.landing import write_landing
 from trendstar.streaming import jobs

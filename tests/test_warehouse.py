@@ -1,6 +1,5 @@
 """The set-based warehouse merges against a day-by-day statement of the rules."""
 
-import datetime as dt
 from collections import Counter
 
 import pytest

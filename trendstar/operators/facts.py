@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendstar.operators.dedup import keep_latest_run
-from trendstar.operators.dimensions import MINUTE_KEY
 from trendstar.schemas import FACT_VIDEO_COLUMNS, VIDEO_COLUMNS
 
 SLOT = ["region_code", "rank"]

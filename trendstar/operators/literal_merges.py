@@ -22,10 +22,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendstar.functions.time import OPEN_END_DATE
+from trendstar.functions.time import OPEN_END_DATE, calendar_parts
 from trendstar.operators.dimensions import MINUTE_KEY, number_in_buckets
 from trendstar.schemas import DIM_CHANNEL_COLUMNS, DIM_VIDEO_DATE_COLUMNS, FACT_VIDEO_COLUMNS
-from trendstar.functions.time import calendar_parts
 
 
 def literal_channel_merge(dim: DataFrame, staged: DataFrame) -> DataFrame:
