@@ -59,6 +59,11 @@ def test_daily_commits_equal_backfill_and_resume(spark, sf001, backfill):
     # first a few single-day commits, then the rest in one commit: a resumed schedule
     for d in days[:3]:
         wh.load([d])
+    # a backfill commits every day: its state as of day 3 is the state of a
+    # load that stopped there
+    early, partial = backfill.state(as_of=days[2]), wh.state()
+    for name, cols in [("dim_channel", DIM_CHANNEL_COLUMNS), ("dim_video_date", DIM_VIDEO_DATE_COLUMNS), ("fact_video", FACT_VIDEO_COLUMNS)]:
+        assert _bag(getattr(early, name).collect(), cols) == _bag(getattr(partial, name).collect(), cols), name
     wh.load(days[:3])  # repeating finished days changes nothing
     wh.run(days_per_commit=len(days))
     a, b = wh.state(), backfill.state()
@@ -139,3 +144,13 @@ def test_current_chart_view_from_day_by_day_tables(spark, sf001, backfill, expec
     view = chart_view(st.fact_video, st.dim_video_date, st.dim_channel, tables.region_lookup(spark, sf001),
                       tables.category_lookup(spark, sf001))
     assert Counter(tuple(r) for r in view.collect()) == want
+
+
+def test_catalog_views_match_state(spark, backfill):
+    from trendstar.plans.warehouse import register_tables
+
+    register_tables(backfill)
+    st = backfill.state()
+    for name, cols in [("dim_channel", DIM_CHANNEL_COLUMNS), ("dim_video_date", DIM_VIDEO_DATE_COLUMNS), ("fact_video", FACT_VIDEO_COLUMNS)]:
+        assert _bag(spark.sql(f"SELECT * FROM star.{name}").collect(), cols) == _bag(getattr(st, name).collect(), cols)
+    assert spark.sql("SELECT count(*) FROM staging.video_data").first()[0] == backfill.video_data().count()

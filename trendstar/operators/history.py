@@ -67,6 +67,7 @@ class ChannelMerge:
     actions: DataFrame  # (start_date, channel_id, action): 2 new, 1 changed, 0 unchanged
     inserted: DataFrame  # the versions added
     scanned: DataFrame  # per channel, the days that open a version (shared by the others)
+    first_change: DataFrame  # (channel_id, _close): the day an open version from before is closed
 
 
 _SCAN = """
@@ -146,4 +147,5 @@ def merge_channel_history(dimension: DataFrame, staged: DataFrame) -> ChannelMer
         actions=actions,
         inserted=inserted,
         scanned=scanned,
+        first_change=first_change,
     )

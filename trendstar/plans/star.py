@@ -37,16 +37,16 @@ def fresh_load(spark: SparkSession, root: str, days_per_commit: int | None = Non
     return wh
 
 
-def daily_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
+def daily_warehouse_load(spark: SparkSession, root: str, days_per_batch: int | None = None) -> DataFrame:
     """Run the channel, publish-minute and chart-fact merges for every landing
-    day in order, committing after each day, and report what each day changed."""
-    wh = fresh_load(spark, root, days_per_commit=1)
-    return wh.committed("changes").select(*CHANGE_COLUMNS)
-
+    day in order, committing every day, and report what each day changed.
 
-def daily_warehouse_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """The same per-day change report, with all days merged in one commit."""
-    wh = fresh_load(spark, root)
+    By default all days are merged set-based in one batch (each day still
+    gets its own committed partitions and marker); ``days_per_batch=1`` runs
+    the days one by one as the daily schedule does.  Both give the same
+    tables and report.
+    """
+    wh = fresh_load(spark, root, days_per_commit=days_per_batch)
     return wh.committed("changes").select(*CHANGE_COLUMNS)
 
 

@@ -2,24 +2,25 @@
 
 Layout below a warehouse folder ``base``::
 
-    video_data/load_date=D/          staged (cleaned) chart rows of day D
-    channel_data/load_date=D/        staged (cleaned) channel rows of day D
-    dim_channel/commit=C/is_current=0|1/
-    dim_video_date/commit=C/
-    fact_video/commit=C/is_current=0|1/
-    changes/commit=C/                per-day change counts of commit C
-    actions/commit=C/                per staged channel: 2 new, 1 changed, 0 unchanged
-    displacements/commit=C/          facts expired in commit C and their successors
-    _commits/commit=C/               marker, written last
-
-A commit covers one or more consecutive landing days and is named by its last
-day C.  ``is_current=0`` partitions hold the rows that a commit closed or
-expired; ``is_current=1`` of commit C is the whole open set after C.  The
-state after commit C is therefore every ``is_current=0`` partition up to C
-plus the open set of C, and the minute partitions up to C.  A load only reads
-committed partitions and only writes partitions of the commit it makes, so it
-never overwrites what it reads; a failed commit leaves no marker and is redone
-on the next run, which resumes after the last marker.
+    video_data/load_date=D/                 staged (cleaned) chart rows of day D
+    channel_data/load_date=D/               staged (cleaned) channel rows of day D
+    dim_channel_versions/batch=B/commit=D/  channel versions opened on day D
+    dim_channel_closures/batch=B/commit=D/  (channel_id, start_date, end_date=D) closed on D
+    dim_video_date/batch=B/commit=D/        publish minutes added on day D
+    fact_video_rows/batch=B/commit=D/       placements appended on day D
+    fact_video_closures/batch=B/commit=D/   (region_code, rank, inserted_on, closed_on=D)
+    changes|actions|displacements/batch=B/commit=D/   per-day reports
+    _commits/batch=B/                       one marker row per day of batch B, written last
+
+The star tables are logs of what each day opened and closed.  A load merges
+one or more consecutive days (a batch) set-based and writes every day's
+partitions of each table in one job, then the batch's markers.  The state as
+of a committed day C is every row opened up to C, with the closures up to C
+applied; so every day is committed and readable on its own, whether the
+batch held one day or a whole backfill.  Only batches named by a marker are
+read: a failed batch leaves no marker and is ignored, and the next run
+resumes after the last committed day.  Nothing that a load reads is
+rewritten, and closed history is never rewritten at all.
 """
 
 from __future__ import annotations
@@ -29,12 +30,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from trendstar import schemas, tables
+from trendstar.functions.time import OPEN_END_DATE
 from trendstar.operators.clean import clean_channels, clean_videos
 from trendstar.operators.dimensions import merge_publish_minutes, minute_dimension
-from trendstar.operators.facts import key_placements, merge_chart_fact, stage_videos
+from trendstar.operators.facts import SLOT, key_placements, merge_chart_fact, stage_videos
 from trendstar.operators.history import merge_channel_history, stage_channels
 from trendstar.session import new_run_dir, use_utc
 
@@ -42,7 +45,31 @@ CHANGE_COLUMNS = [
     "load_date", "channels_inserted", "channels_expired", "minutes_inserted",
     "facts_inserted", "facts_expired",
 ]
-COMMIT_SCHEMA = "last_day DATE, max_date_id BIGINT, committed_at TIMESTAMP"
+COMMIT_SCHEMA = "day DATE, batch STRING, committed_at TIMESTAMP"
+VERSION_COLUMNS = [c for c in schemas.DIM_CHANNEL_COLUMNS if c not in ("end_date", "is_current")]
+ROW_COLUMNS = [c for c in schemas.FACT_VIDEO_COLUMNS if c != "is_current"]
+
+
+def _with(schema: StructType, *names: str) -> StructType:
+    return StructType(schema.fields + [StructField(n, DateType(), True) for n in names])
+
+
+EVENT_SCHEMAS = {
+    "dim_channel_versions": _with(
+        StructType([f for f in schemas.DIM_CHANNEL.fields if f.name in VERSION_COLUMNS]), "commit"
+    ),
+    "dim_channel_closures": StructType(
+        [StructField("channel_id", schemas.DIM_CHANNEL["channel_id"].dataType, True)]
+        + [StructField(n, DateType(), True) for n in ("start_date", "end_date", "commit")]
+    ),
+    "dim_video_date": _with(schemas.DIM_VIDEO_DATE, "commit"),
+    "fact_video_rows": _with(StructType([f for f in schemas.FACT_VIDEO.fields if f.name in ROW_COLUMNS]), "commit"),
+    "fact_video_closures": StructType(
+        [StructField("region_code", schemas.FACT_VIDEO["region_code"].dataType, True),
+         StructField("rank", schemas.FACT_VIDEO["rank"].dataType, True)]
+        + [StructField(n, DateType(), True) for n in ("inserted_on", "closed_on", "commit")]
+    ),
+}
 
 
 @dataclass
@@ -52,6 +79,7 @@ class WarehouseState:
     dim_channel: DataFrame
     dim_video_date: DataFrame
     fact_video: DataFrame
+    fact_inserted_on: DataFrame  # current fact rows' slots with the day they were appended
 
 
 class Warehouse:
@@ -119,56 +147,77 @@ class Warehouse:
     # -------------------------------------------------------------- state
 
     def commits(self) -> DataFrame:
+        """One row per committed day: (day, batch, committed_at)."""
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).json(self.path("_commits"))
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def state(self) -> WarehouseState:
-        last = self.commits().agg(F.max("last_day").alias("d"), F.max("max_date_id").alias("m")).first()
-        last_day, max_id = (last["d"], last["m"] or 0) if last else (None, 0)
-        if last_day is None:
-            empty = self.spark.createDataFrame
-            return WarehouseState(
-                None, 0, empty([], schemas.DIM_CHANNEL), empty([], schemas.DIM_VIDEO_DATE),
-                empty([], schemas.FACT_VIDEO),
-            )
-        upto = F.col("commit") <= F.lit(last_day)
-        latest = F.col("commit") == F.lit(last_day)
-
-        def versioned(name: str, columns: list[str]) -> DataFrame:
+    def committed_days(self) -> tuple[dt.date | None, list[str]]:
+        """The last committed day and the committed batches (a short list)."""
+        rows = self.commits().groupBy("batch").agg(F.max("day").alias("d")).collect()
+        if not rows:
+            return None, []
+        return max(r["d"] for r in rows), sorted(r["batch"] for r in rows)
+
+    def _events(self, name: str, batches: list[str], upto: dt.date | None) -> DataFrame:
+        schema = EVENT_SCHEMAS.get(name)
+        empty = self.spark.createDataFrame([], schema) if schema is not None else None
+        if not batches or upto is None:
+            return empty
+        try:
             df = self.spark.read.parquet(self.path(name))
-            keep = (upto & (F.col("is_current") == 0)) | (latest & (F.col("is_current") == 1))
-            return df.where(keep).select(*columns)
-
-        minutes = self.spark.read.parquet(self.path("dim_video_date")).where(upto)
+        except AnalysisException:
+            return empty
+        return df.where(F.col("batch").isin(batches) & (F.col("commit") <= F.lit(upto))).drop("batch")
+
+    def state(self, as_of: dt.date | None = None) -> WarehouseState:
+        """The star tables as of a committed day (the last one by default)."""
+        last, batches = self.committed_days()
+        upto = last if as_of is None or (last is not None and as_of > last) else as_of
+        open_end = F.lit(OPEN_END_DATE).cast("date")
+        versions = self._events("dim_channel_versions", batches, upto)
+        closures = self._events("dim_channel_closures", batches, upto).drop("commit")
+        dim_channel = versions.drop("commit").join(closures, ["channel_id", "start_date"], "left").select(
+            *VERSION_COLUMNS,
+            F.coalesce("end_date", open_end).alias("end_date"),
+            F.when(F.col("end_date").isNull(), 1).otherwise(0).alias("is_current"),
+        ).select(*schemas.DIM_CHANNEL_COLUMNS)
+        minutes = self._events("dim_video_date", batches, upto)
+        rows = self._events("fact_video_rows", batches, upto).withColumnRenamed("commit", "inserted_on")
+        closed = self._events("fact_video_closures", batches, upto).drop("commit")
+        fact = rows.join(closed, [*SLOT, "inserted_on"], "left")
+        max_id = minutes.agg(F.max("date_id")).first()[0] if upto is not None else None
         return WarehouseState(
-            last_day,
-            int(max_id),
-            versioned("dim_channel", schemas.DIM_CHANNEL_COLUMNS),
+            upto,
+            int(max_id or 0),
+            dim_channel,
             minutes.select(*schemas.DIM_VIDEO_DATE_COLUMNS),
-            versioned("fact_video", schemas.FACT_VIDEO_COLUMNS),
+            fact.select(
+                *ROW_COLUMNS,
+                F.when(F.col("closed_on").isNull(), 1).otherwise(0).alias("is_current"),
+            ).select(*schemas.FACT_VIDEO_COLUMNS),
+            fact.where(F.col("closed_on").isNull()).select(*SLOT, "inserted_on"),
         )
 
     def committed(self, name: str) -> DataFrame:
-        """Rows of a per-commit table (changes, actions, displacements) of committed loads."""
-        last = self.commits().agg(F.max("last_day")).first()[0]
-        df = self.spark.read.parquet(self.path(name))
-        return df.where(F.col("commit") <= F.lit(last)).drop("commit")
+        """Rows of a per-day report (changes, actions, displacements) of committed days."""
+        last, batches = self.committed_days()
+        df = self._events(name, batches, last)
+        if df is None:
+            raise ValueError(f"no committed rows of {name}")
+        return df.drop("commit")
 
     # -------------------------------------------------------------- load
 
     def load(self, days: list[dt.date]) -> None:
-        """Merge the staged rows of ``days`` (ascending, after the last commit)
-        into the star tables as one commit."""
+        """Merge the staged rows of ``days`` (ascending, after the last
+        committed day) into the star tables as one batch."""
+        st = self.state()
+        days = [d for d in days if st.last_day is None or d > st.last_day]
         if not days:
             return
-        st = self.state()
-        if st.last_day is not None:
-            days = [d for d in days if d > st.last_day]
-            if not days:
-                return
-        commit = days[-1]
+        batch = f"b{days[0]:%Y%m%d}-{days[-1]:%Y%m%d}"
         in_batch = F.col("load_date").isin(days)
         cached: list[DataFrame] = []
 
@@ -181,30 +230,41 @@ class Warehouse:
 
         channels = merge_channel_history(st.dim_channel, staged_c)
         keep(channels.scanned)
-        channel_rows = keep(channels.open_versions.unionByName(channels.closed))
+        inserted = keep(channels.inserted)
         actions = keep(channels.actions.withColumnRenamed("start_date", "load_date"))
+        open_before = st.dim_channel.where(F.col("is_current") == 1).select("channel_id", "start_date")
+        channel_closures = open_before.join(channels.first_change, "channel_id").select(
+            "channel_id", "start_date", F.col("_close").alias("end_date")
+        ).unionByName(
+            inserted.where(F.col("is_current") == 0).select("channel_id", "start_date", "end_date")
+        )
         minutes = merge_publish_minutes(st.dim_video_date, staged_v, st.max_date_id)
         minutes_added = keep(minutes.added)
         all_minutes = st.dim_video_date.unionByName(minute_dimension(minutes_added))
         facts = merge_chart_fact(st.fact_video, key_placements(staged_v, all_minutes))
-        keep(facts.inserts)
-        fact_rows = keep(facts.current.unionByName(facts.closed))
+        inserts = keep(facts.inserts)
+        first_insert = inserts.groupBy(*SLOT).agg(F.min("load_date").alias("closed_on"))
+        fact_closures = st.fact_inserted_on.join(first_insert, SLOT).unionByName(
+            inserts.where(F.col("_next_day").isNotNull()).select(
+                *SLOT, F.col("load_date").alias("inserted_on"), F.col("_next_day").alias("closed_on")
+            )
+        )
 
-        def write(df: DataFrame, name: str, by_current: bool = False) -> None:
-            out = df.withColumn("commit", F.lit(commit))
-            parts = ["commit", "is_current"] if by_current else ["commit"]
+        def write(df: DataFrame, name: str, day_col: str) -> None:
             (
-                out.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*parts)
-                .parquet(self.path(name))
+                df.withColumn("commit", F.col(day_col))
+                .write.mode("overwrite")
+                .partitionBy("commit")
+                .parquet(f"{self.path(name)}/batch={batch}")
             )
 
-        write(channel_rows, "dim_channel", True)
-        write(minute_dimension(minutes_added), "dim_video_date")
-        write(fact_rows, "fact_video", True)
-        write(actions, "actions")
-        write(facts.displacements, "displacements")
+        write(inserted.select(*VERSION_COLUMNS), "dim_channel_versions", "start_date")
+        write(channel_closures, "dim_channel_closures", "end_date")
+        write(minutes_added.select(*schemas.DIM_VIDEO_DATE_COLUMNS, "first_day"), "dim_video_date", "first_day")
+        write(inserts.select(*ROW_COLUMNS, "load_date"), "fact_video_rows", "load_date")
+        write(fact_closures, "fact_video_closures", "closed_on")
+        write(actions, "actions", "load_date")
+        write(facts.displacements, "displacements", "load_date")
 
         day_list = self.spark.createDataFrame([(d,) for d in days], "load_date DATE")
         ch_counts = actions.groupBy("load_date").agg(
@@ -220,23 +280,21 @@ class Warehouse:
                 *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in CHANGE_COLUMNS[1:]],
             )
         )
-        write(changes, "changes")
-        max_id = minutes_added.agg(F.max("date_id")).first()[0]
+        write(changes, "changes", "load_date")
         for df in cached:
             df.unpersist()
-        marker = self.spark.createDataFrame(
-            [(commit, int(max_id) if max_id is not None else st.max_date_id, dt.datetime.now(dt.timezone.utc))],
-            COMMIT_SCHEMA,
-        )
-        marker.coalesce(1).write.mode("overwrite").json(f"{self.path('_commits')}/commit={commit}")
+        now = dt.datetime.now(dt.timezone.utc)
+        marker = self.spark.createDataFrame([(d, batch, now) for d in days], COMMIT_SCHEMA)
+        marker.coalesce(1).write.mode("overwrite").json(f"{self.path('_commits')}/batch={batch}")
 
     def run(self, days_per_commit: int = 1) -> None:
-        """Merge every staged day after the last commit, in order."""
-        days = self.staged_days()
-        st_last = self.commits().agg(F.max("last_day")).first()[0]
-        pending = [d for d in days if st_last is None or d > st_last]
-        for i in range(0, len(pending), max(1, days_per_commit)):
-            self.load(pending[i : i + days_per_commit])
+        """Merge every staged day after the last committed day, in order,
+        ``days_per_commit`` days per batch."""
+        last, _ = self.committed_days()
+        pending = [d for d in self.staged_days() if last is None or d > last]
+        step = max(1, days_per_commit)
+        for i in range(0, len(pending), step):
+            self.load(pending[i : i + step])
 
 
 def register_tables(wh: Warehouse, staging_db: str = "staging", star_db: str = "star") -> None:
@@ -244,8 +302,9 @@ def register_tables(wh: Warehouse, staging_db: str = "staging", star_db: str = "
 
     The staging tables become ``staging.video_data`` and
     ``staging.channel_data``; the star tables become views
-    ``star.dim_channel``, ``star.dim_video_date`` and ``star.fact_video`` over
-    the committed partitions as of the last commit.
+    ``star.dim_channel``, ``star.dim_video_date`` and ``star.fact_video`` that
+    apply the committed closures to the committed rows as of the last
+    committed day.
     """
     spark = wh.spark
     for db in (staging_db, star_db):
@@ -254,31 +313,46 @@ def register_tables(wh: Warehouse, staging_db: str = "staging", star_db: str = "
         spark.sql(f"DROP TABLE IF EXISTS {staging_db}.{name}")
         spark.sql(f"CREATE TABLE {staging_db}.{name} USING parquet LOCATION '{wh.path(name)}'")
         spark.sql(f"MSCK REPAIR TABLE {staging_db}.{name}")
-    last = wh.commits().agg(F.max("last_day")).first()[0]
+    last, batches = wh.committed_days()
     if last is None:
         return
-    columns = {
-        "dim_channel": schemas.DIM_CHANNEL_COLUMNS,
-        "dim_video_date": schemas.DIM_VIDEO_DATE_COLUMNS,
-        "fact_video": schemas.FACT_VIDEO_COLUMNS,
-    }
-    for name, cols in columns.items():
-        if name == "dim_video_date":
-            keep = f"`commit` <= DATE'{last}'"
-        else:
-            keep = f"(`commit` <= DATE'{last}' AND is_current = 0) OR (`commit` = DATE'{last}' AND is_current = 1)"
-        spark.sql(
-            f"CREATE OR REPLACE VIEW {star_db}.{name} AS SELECT {', '.join(cols)} "
-            f"FROM parquet.`{wh.path(name)}` WHERE {keep}"
-        )
+
+    def events(name: str) -> str:
+        try:
+            spark.read.parquet(wh.path(name))
+        except AnalysisException:
+            schema = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in EVENT_SCHEMAS[name].fields)
+            return f"(SELECT {schema} WHERE false)"
+        names = ", ".join(f"'{b}'" for b in batches)
+        return f"(SELECT * FROM parquet.`{wh.path(name)}` WHERE batch IN ({names}) AND `commit` <= DATE'{last}')"
+
+    versions = ", ".join(f"v.{c}" for c in VERSION_COLUMNS)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {star_db}.dim_channel AS SELECT {versions}, "
+        f"coalesce(c.end_date, DATE'{OPEN_END_DATE}') AS end_date, "
+        f"CASE WHEN c.end_date IS NULL THEN 1 ELSE 0 END AS is_current "
+        f"FROM {events('dim_channel_versions')} v LEFT JOIN {events('dim_channel_closures')} c "
+        f"ON v.channel_id = c.channel_id AND v.start_date = c.start_date"
+    )
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {star_db}.dim_video_date AS SELECT {', '.join(schemas.DIM_VIDEO_DATE_COLUMNS)} "
+        f"FROM {events('dim_video_date')} m"
+    )
+    rows = ", ".join(f"r.{c}" for c in ROW_COLUMNS)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {star_db}.fact_video AS SELECT {rows}, "
+        f"CASE WHEN c.closed_on IS NULL THEN 1 ELSE 0 END AS is_current "
+        f"FROM {events('fact_video_rows')} r LEFT JOIN {events('fact_video_closures')} c "
+        f"ON r.region_code = c.region_code AND r.rank = c.rank AND r.`commit` = c.inserted_on"
+    )
 
 
 def build_warehouse(spark: SparkSession, root: str, days_per_commit: int | None = None) -> Warehouse:
     """Stage every landed day and load the star schema below a fresh folder.
 
-    ``days_per_commit=None`` merges all days in one commit (a backfill); ``1``
-    commits after each day, as a daily schedule does.  Both give the same
-    tables.
+    ``days_per_commit=None`` merges all days in one batch (a backfill); ``1``
+    runs one batch per day, as a daily schedule does.  Either way every day is
+    committed on its own and the tables are the same.
     """
     use_utc(spark)
     wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
