@@ -251,8 +251,12 @@ class Warehouse:
         )
 
         def write(df: DataFrame, name: str, day_col: str) -> None:
+            # Event rows are few next to the landed data (one fact row per
+            # slot and day, one version per changed channel), so each day's
+            # rows are gathered into one file per day partition.
             (
                 df.withColumn("commit", F.col(day_col))
+                .repartition("commit")
                 .write.mode("overwrite")
                 .partitionBy("commit")
                 .parquet(f"{self.path(name)}/batch={batch}")
