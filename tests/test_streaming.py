@@ -73,3 +73,41 @@ def test_channel_changes_compare_with_last_emitted(spark):
         jobs.channel_change_stream(spark, f"{base}/src", src_schema, f"{base}/table", f"{base}/ck")
     got = sorted((r["view_count"], r["change"]) for r in spark.read.parquet(f"{base}/table").collect())
     assert got == [(10, "new"), (11, "changed")]
+
+
+def test_landing_ingest_can_move_consumed_files_aside(spark):
+    import os
+
+    base = tempfile.mkdtemp(prefix="ingest-archive-")
+    t = dt.datetime(2024, 9, 1, 8)
+    write_landing(spark.createDataFrame([_row("2024-09-01_07-50-00", t, "a")], ROWS), f"{base}/landing")
+    jobs.ingest_landing(spark, f"{base}/landing", f"{base}/table", f"{base}/ck", archive_dir=f"{base}/archive")
+    write_landing(spark.createDataFrame([_row("2024-09-02_07-50-00", t, "b")], ROWS), f"{base}/landing")
+    jobs.ingest_landing(spark, f"{base}/landing", f"{base}/table", f"{base}/ck", archive_dir=f"{base}/archive")
+    assert sorted(r["video_id"] for r in jobs.read_ingested(spark, f"{base}/table").collect()) == ["a", "b"]
+    archived = [f for _, _, files in os.walk(f"{base}/archive") for f in files if f.endswith(".csv")]
+    assert archived
+
+
+def test_hourly_counts_drop_runs_more_than_a_week_behind_earlier_landings(spark):
+    base = tempfile.mkdtemp(prefix="hourly-")
+    schema = spark.createDataFrame([], ROWS).schema
+    t = dt.datetime(2024, 9, 20)
+    feeds = [
+        [_row("2024-09-10_00-00-00", t, "a")],
+        [_row("2024-09-03_00-00-00", t + dt.timedelta(hours=1), "b")],  # exactly seven days behind: kept
+        [
+            _row("2024-09-02_23-59-59", t + dt.timedelta(hours=2), "c"),  # more than seven days behind: dropped
+            _row("2024-09-11_00-00-00", t + dt.timedelta(hours=2), "d"),  # same landing: not earlier than c
+            _row("2024-09-20_00-00-00", t + dt.timedelta(hours=3), "e"),
+            _row("2024-09-04_00-00-00", t + dt.timedelta(hours=3), "f"),  # same landing as e; 09-11 is the bound
+        ],
+    ]
+    for rows in feeds:
+        spark.createDataFrame(rows, ROWS).write.mode("append").parquet(f"{base}/src")
+        jobs.hourly_count_stream(spark, f"{base}/src", schema, f"{base}/out", f"{base}/ck")
+    got = sorted((str(r["window_start"]), r["rows"], r["charts"]) for r in jobs.hourly_counts(spark, f"{base}/out").collect())
+    assert got == [
+        ("2024-09-03 00:00:00", 1, 1), ("2024-09-04 00:00:00", 1, 1), ("2024-09-10 00:00:00", 1, 1),
+        ("2024-09-11 00:00:00", 1, 1), ("2024-09-20 00:00:00", 1, 1),
+    ]

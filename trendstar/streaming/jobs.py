@@ -47,9 +47,24 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 # ---------------------------------------------------------------- landing ingestion
 
-def ingest_landing(spark: SparkSession, landing: str, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Clean each landed chart file exactly once into a Parquet table by day."""
-    stream = spark.readStream.schema(LANDING_FILE_SCHEMA).options(**READ_OPTIONS).option("mode", "FAILFAST").csv(landing)
+def ingest_landing(
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    checkpoint: str,
+    once: bool = True,
+    archive_dir: str | None = None,
+) -> StreamingQuery:
+    """Clean each landed chart file exactly once into a Parquet table by day.
+
+    With ``archive_dir`` the file source moves each consumed file there once
+    its batch is committed; by default landed files stay where they are and
+    the checkpoint alone records what was consumed.
+    """
+    reader = spark.readStream.schema(LANDING_FILE_SCHEMA).options(**READ_OPTIONS).option("mode", "FAILFAST")
+    if archive_dir is not None:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
+    stream = reader.csv(landing)
     cleaned = clean_videos(stream)
     writer = cleaned.writeStream.format("parquet").option("path", table).partitionBy("load_date").outputMode("append")
     return _run(writer, checkpoint, once)
