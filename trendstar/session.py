@@ -6,7 +6,6 @@ instants are UTC, and local publish times are derived with an explicit zone.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -40,23 +39,18 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that write tables or cut lineage put their output below it.  When the
-    setting is absent (a local session) a fresh folder is created and set, so
-    that checkpoints and written tables land in one place.
+    setting is absent (a local session without it) a fresh folder is created
+    and made the context's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="trendstar-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A folder of its own for one run of job ``name`` below the shared root."""
-    path = f"{shared_root(spark)}/{name}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A folder name of its own for one run of job ``name`` below the shared
+    root; Spark's writers create it."""
+    return f"{shared_root(spark)}/{name}/{uuid.uuid4().hex}"
