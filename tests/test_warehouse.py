@@ -154,3 +154,16 @@ def test_catalog_views_match_state(spark, backfill):
     for name, cols in [("dim_channel", DIM_CHANNEL_COLUMNS), ("dim_video_date", DIM_VIDEO_DATE_COLUMNS), ("fact_video", FACT_VIDEO_COLUMNS)]:
         assert _bag(spark.sql(f"SELECT * FROM star.{name}").collect(), cols) == _bag(getattr(st, name).collect(), cols)
     assert spark.sql("SELECT count(*) FROM staging.video_data").first()[0] == backfill.video_data().count()
+
+
+def test_slot_tenure_follows_displacements(backfill):
+    from trendstar.plans.star import tenure
+
+    rows = tenure(backfill).collect()
+    current = [r for r in rows if r["holds_now"]]
+    assert len(current) == backfill.state().fact_video.where("is_current = 1").count()
+    assert all(r["days_held"] >= 1 for r in rows if not r["holds_now"])
+    expired = {(r["region_code"], r["rank"], r["video_id"], r["category_id"], r["closed_on"]) for r in rows if not r["holds_now"]}
+    shown = {(r["region_code"], r["rank"], r["video_id"], r["category_id"], r["load_date"])
+             for r in backfill.committed("displacements").collect()}
+    assert expired == shown

@@ -212,6 +212,24 @@ def channel_version_as_of(spark: SparkSession, root: str) -> DataFrame:
     return placements_with_version(wh.video_data(), wh.state().dim_channel)
 
 
+def tenure(wh: Warehouse) -> DataFrame:
+    """How many days each placement held its chart slot."""
+    last = wh.committed_days()[0]
+    history = wh.fact_history()
+    until = F.coalesce(F.col("closed_on"), F.lit(last).cast("date"))
+    return history.select(
+        "region_code", "rank", "video_id", "category_id", "inserted_on", "closed_on",
+        F.datediff(until, F.col("inserted_on")).alias("days_held"),
+        F.col("closed_on").isNull().alias("holds_now"),
+    )
+
+
+def slot_tenure(spark: SparkSession, root: str) -> DataFrame:
+    """Per chart placement: the day it took its slot, the day it lost it, and
+    the days it held it (up to the last loaded day for current placements)."""
+    return tenure(_loaded(spark, root))
+
+
 def row_counts(wh: Warehouse) -> DataFrame:
     st = wh.state()
 

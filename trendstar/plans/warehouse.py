@@ -200,6 +200,14 @@ class Warehouse:
             fact.where(F.col("closed_on").isNull()).select(*SLOT, "inserted_on"),
         )
 
+    def fact_history(self) -> DataFrame:
+        """Every fact row with the day it was appended (``inserted_on``) and the
+        day it was expired (``closed_on``, null while current), as committed."""
+        last, batches = self.committed_days()
+        rows = self._events("fact_video_rows", batches, last).withColumnRenamed("commit", "inserted_on")
+        closed = self._events("fact_video_closures", batches, last).drop("commit")
+        return rows.join(closed, [*SLOT, "inserted_on"], "left")
+
     def committed(self, name: str) -> DataFrame:
         """Rows of a per-day report (changes, actions, displacements) of committed days."""
         last, batches = self.committed_days()
