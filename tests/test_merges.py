@@ -106,3 +106,24 @@ def test_minute_ids_are_stable_and_grow_by_day(spark):
         assert ids == {(10, 5): 1, (9, 0): 2}
         row = dim_date.where(F.col("date_id") == 1).first()
         assert (row["year"], row["month"], row["week"], row["day"]) == (2024, 10, 40, 1)
+
+
+def test_conflicting_latest_snapshots_fail_or_are_quarantined(spark):
+    import pytest
+
+    from trendstar.operators.history import channel_conflicts, stage_channels
+    from trendstar.schemas import CHANNELS
+
+    at = dt.datetime(2024, 10, 29, 8)
+    rows = [
+        ("a", "n", None, "IN", 10, 1, 1, D1, OPEN, 1, at),
+        ("a", "n", None, "IN", 10, 1, 1, D1, OPEN, 1, at),  # exact repeat: counts once
+        ("b", "n", None, "IN", 10, 1, 1, D1, OPEN, 1, at),
+        ("b", "n", None, "IN", 11, 1, 1, D1, OPEN, 1, at),  # made-up conflict at the same instant
+        ("b", "n", None, "IN", 9, 1, 1, D1, OPEN, 1, at - dt.timedelta(hours=1)),
+    ]
+    df = spark.createDataFrame(rows, CHANNELS)
+    with pytest.raises(Exception, match="conflicting channel snapshots for b"):
+        stage_channels(df).collect()
+    assert sorted(r["channel_id"] for r in stage_channels(df, "quarantine").collect()) == ["a"]
+    assert [tuple(r) for r in channel_conflicts(df).collect()] == [("b", D1, 2)]

@@ -167,3 +167,15 @@ def test_slot_tenure_follows_displacements(backfill):
     shown = {(r["region_code"], r["rank"], r["video_id"], r["category_id"], r["load_date"])
              for r in backfill.committed("displacements").collect()}
     assert expired == shown
+
+
+def test_quarantine_lets_a_dirty_load_finish(spark, data_root):
+    odd = f"{data_root}/odd"
+    wh = build_warehouse(spark, odd, on_conflict="quarantine")
+    st = wh.state()
+    report = {r["check_name"]: r["violations"] for r in integrity(st.dim_channel, st.fact_video, st.dim_video_date).collect()}
+    assert set(report.values()) == {0}
+    conflicts = wh.committed("channel_conflicts")
+    assert conflicts.count() > 0
+    staged = st.dim_channel.join(conflicts, ["channel_id", "start_date"], "left_semi")
+    assert staged.count() == 0

@@ -27,19 +27,20 @@ from trendstar.schemas import DIM_CHANNEL_COLUMNS
 TRACKED = ("view_count", "subscriber_count", "video_count")
 
 
-def stage_channels(channels: DataFrame) -> DataFrame:
+def stage_channels(channels: DataFrame, on_conflict: str = "fail") -> DataFrame:
     """One staged row per (channel_id, start_date): the latest extraction.
 
-    Identical rows count once; two different rows sharing the latest
-    ``extracted_at`` fail the job, naming the channel and day.
+    Identical rows count once.  Two different rows sharing the latest
+    ``extracted_at`` are a conflict: with ``on_conflict="fail"`` the job
+    fails, naming the channel and day; with ``"quarantine"`` that channel is
+    left out of that day (see ``channel_conflicts`` to list them).
     """
-    key = ["channel_id", "start_date"]
-    rows = channels.select(*DIM_CHANNEL_COLUMNS, "extracted_at").distinct()
-    w = Window.partitionBy(*key)
-    latest = rows.withColumn("_max", F.max("extracted_at").over(w)).where(
-        F.col("extracted_at").eqNullSafe(F.col("_max"))
-    )
-    n = F.count(F.lit(1)).over(w)
+    if on_conflict not in ("fail", "quarantine"):
+        raise ValueError(f"unknown conflict policy {on_conflict!r}")
+    latest = _latest_extractions(channels)
+    n = F.col("_n")
+    if on_conflict == "quarantine":
+        return latest.where(n == 1).select(*DIM_CHANNEL_COLUMNS)
     checked = latest.withColumn(
         "_check",
         F.when(
@@ -57,6 +58,26 @@ def stage_channels(channels: DataFrame) -> DataFrame:
     return checked.where(F.col("_check").isNull()).select(*DIM_CHANNEL_COLUMNS)
 
 
+def _latest_extractions(channels: DataFrame) -> DataFrame:
+    key = ["channel_id", "start_date"]
+    rows = channels.select(*DIM_CHANNEL_COLUMNS, "extracted_at").distinct()
+    w = Window.partitionBy(*key)
+    return (
+        rows.withColumn("_max", F.max("extracted_at").over(w))
+        .where(F.col("extracted_at").eqNullSafe(F.col("_max")))
+        .withColumn("_n", F.count(F.lit(1)).over(w))
+    )
+
+
+def channel_conflicts(channels: DataFrame) -> DataFrame:
+    """(channel_id, start_date, versions): channel-days whose latest extraction
+    holds differing rows."""
+    latest = _latest_extractions(channels)
+    return latest.where(F.col("_n") > 1).groupBy("channel_id", "start_date").agg(
+        F.count(F.lit(1)).alias("versions")
+    )
+
+
 @dataclass
 class ChannelMerge:
     """Result of merging staged channel days into the history."""

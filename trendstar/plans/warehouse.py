@@ -38,7 +38,7 @@ from trendstar.functions.time import OPEN_END_DATE
 from trendstar.operators.clean import clean_channels, clean_videos
 from trendstar.operators.dimensions import merge_publish_minutes, minute_dimension
 from trendstar.operators.facts import SLOT, key_placements, merge_chart_fact, stage_videos
-from trendstar.operators.history import merge_channel_history, stage_channels
+from trendstar.operators.history import channel_conflicts, merge_channel_history, stage_channels
 from trendstar.session import new_run_dir, use_utc
 
 CHANGE_COLUMNS = [
@@ -85,9 +85,13 @@ class WarehouseState:
 class Warehouse:
     """Staging tables and the star schema kept below one folder."""
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, on_conflict: str = "fail"):
+        """``on_conflict`` decides what a channel-day with differing latest
+        snapshots does: ``"fail"`` stops the load, ``"quarantine"`` leaves the
+        channel out of that day and records it in ``channel_conflicts``."""
         self.spark = spark
         self.base = base.rstrip("/")
+        self.on_conflict = on_conflict
 
     def path(self, name: str) -> str:
         return f"{self.base}/{name}"
@@ -233,7 +237,8 @@ class Warehouse:
             cached.append(df.persist())
             return cached[-1]
 
-        staged_c = keep(stage_channels(self.channel_data().where(in_batch).drop("load_date")))
+        day_channels = self.channel_data().where(in_batch).drop("load_date")
+        staged_c = keep(stage_channels(day_channels, self.on_conflict))
         staged_v = keep(stage_videos(self.video_data().where(in_batch)))
 
         channels = merge_channel_history(st.dim_channel, staged_c)
@@ -293,6 +298,8 @@ class Warehouse:
             )
         )
         write(changes, "changes", "load_date")
+        if self.on_conflict == "quarantine":
+            write(channel_conflicts(day_channels), "channel_conflicts", "start_date")
         for df in cached:
             df.unpersist()
         now = dt.datetime.now(dt.timezone.utc)
@@ -359,7 +366,9 @@ def register_tables(wh: Warehouse, staging_db: str = "staging", star_db: str = "
     )
 
 
-def build_warehouse(spark: SparkSession, root: str, days_per_commit: int | None = None) -> Warehouse:
+def build_warehouse(
+    spark: SparkSession, root: str, days_per_commit: int | None = None, on_conflict: str = "fail"
+) -> Warehouse:
     """Stage every landed day and load the star schema below a fresh folder.
 
     ``days_per_commit=None`` merges all days in one batch (a backfill); ``1``
@@ -367,7 +376,7 @@ def build_warehouse(spark: SparkSession, root: str, days_per_commit: int | None
     committed on its own and the tables are the same.
     """
     use_utc(spark)
-    wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
+    wh = Warehouse(spark, new_run_dir(spark, "warehouse"), on_conflict)
     wh.stage(
         clean_videos(tables.chart_rows(spark, root)),
         clean_channels(tables.channel_snapshots(spark, root)),
