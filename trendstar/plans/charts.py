@@ -687,3 +687,49 @@ WITH r AS (
 ), g AS (SELECT from_band, to_band, count(*) AS moves FROM m GROUP BY ALL)
 SELECT from_band, to_band, moves, moves / sum(moves) OVER (PARTITION BY from_band) AS share FROM g
 """
+
+
+def trend_lag(chart_rows: DataFrame) -> DataFrame:
+    """Hours from a video's first regional entry to its entry in each later region.
+
+    Entries are each (region, video)'s first run; per video the first entry
+    is the least (run, region).  A window per video orders its entries, so a
+    video is held with one row per region, never one row per chart row.
+    """
+    entries = run_video_ranks(chart_rows).groupBy("video_id", "region_code").agg(
+        F.min("run_label").alias("entry_run")
+    )
+    w = Window.partitionBy("video_id")
+    first = F.min(F.struct("entry_run", "region_code")).over(w)
+    out = entries.withColumn("_first", first).where(
+        F.col("region_code") != F.col("_first.region_code")
+    )
+    hours = (F.unix_micros(run_time("entry_run")) - F.unix_micros(run_time(F.col("_first.entry_run")))) / F.lit(3600e6)
+    return out.select(
+        "video_id",
+        F.col("_first.region_code").alias("first_region"),
+        F.col("_first.entry_run").alias("first_run"),
+        "region_code",
+        "entry_run",
+        hours.alias("hours_after_first"),
+    )
+
+
+def region_trend_lag(spark: SparkSession, root: str) -> DataFrame:
+    """For videos charting in several regions, hours between the first region's
+    entry and each later region's entry."""
+    use_utc(spark)
+    return trend_lag(tables.chart_rows(spark, root))
+
+
+REGION_TREND_LAG_SQL = """
+WITH e AS (
+  SELECT video_id, region_code, min(run_label) AS entry_run FROM chart_rows WHERE video_id IS NOT NULL GROUP BY ALL
+), f AS (
+  SELECT video_id, arg_min(region_code, (entry_run, region_code)) AS first_region, min(entry_run) AS first_run
+  FROM e GROUP BY video_id
+)
+SELECT e.video_id, f.first_region, f.first_run, e.region_code, e.entry_run,
+       (epoch_us(strptime(e.entry_run, '%Y-%m-%d_%H-%M-%S')) - epoch_us(strptime(f.first_run, '%Y-%m-%d_%H-%M-%S'))) / 3600e6 AS hours_after_first
+FROM e JOIN f USING (video_id) WHERE e.region_code <> f.first_region
+"""
