@@ -1,10 +1,12 @@
 """Jobs over the loaded star schema: the merges' results, the current chart,
 load checks and history inspection.
 
-Each job stages every landed day and loads the warehouse below a fresh folder
-under the shared root (see ``build_warehouse``), then reads the committed
-tables.  The merges are set-based over the days of a commit, so one commit for
-all days gives the same tables as one commit per day.
+The first job of a session for a given input stages every landed day and
+loads the warehouse below a fresh folder under the shared root (see
+``build_warehouse``); later jobs of that session read the same committed
+tables.  The merges are set-based over the days of a batch, and every day is
+committed on its own, so one batch for all days gives the same tables as one
+batch per day.
 """
 
 from __future__ import annotations
