@@ -327,7 +327,7 @@ def register_tables(wh: Warehouse, staging_db: str = "staging", star_db: str = "
     """
     spark = wh.spark
     for db in (staging_db, star_db):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{wh.path('_catalog')}/{db}'")
     for name in ("video_data", "channel_data"):
         spark.sql(f"DROP TABLE IF EXISTS {staging_db}.{name}")
         spark.sql(f"CREATE TABLE {staging_db}.{name} USING parquet LOCATION '{wh.path(name)}'")
