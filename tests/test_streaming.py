@@ -41,7 +41,7 @@ def test_dedup_keeps_first_landing_within_a_week(spark):
     for b in batches:
         spark.createDataFrame(b, ROWS).write.mode("append").parquet(f"{base}/src")
         jobs.dedup_landing_stream(spark, f"{base}/src", schema, f"{base}/table", f"{base}/ck")
-    got = sorted((r["video_id"], r["landed_at"]) for r in spark.read.parquet(f"{base}/table").collect())
+    got = sorted((r["video_id"], r["landed_at"]) for r in jobs.read_deduped(spark, f"{base}/table", ["video_id", "landed_at"]).collect())
     assert got == [("a", t), ("a", t + dt.timedelta(days=14, seconds=1)), ("b", t)]
 
 

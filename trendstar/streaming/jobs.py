@@ -91,44 +91,67 @@ def flatten_response_stream(
 
 # ---------------------------------------------------------------- deduplication
 
-DEDUP_WINDOW = pd.Timedelta(days=7)
-
-
-def _utc(t) -> pd.Timestamp:
-    t = pd.Timestamp(t)
-    return t.tz_localize("UTC") if t.tzinfo is None else t.tz_convert("UTC")
-
-
-def _dedup_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a copy only if the latest earlier copy landed more than the window before it."""
-    last = pd.Timestamp(state.get[0], unit="us", tz="UTC") if state.exists else None
-    for pdf in batches:
-        pdf = pdf.sort_values("landed_at", kind="stable")
-        keep = []
-        for t in pdf["landed_at"]:
-            t = _utc(t)
-            keep.append(last is None or t - last > DEDUP_WINDOW)
-            last = t if last is None or t > last else last
-        kept = pdf[keep]
-        if len(kept):
-            yield kept
-    if last is not None:
-        state.update((int(last.value // 1000),))
+DEDUP_DAYS = 7
+
+
+def _copy_key() -> F.Column:
+    """A key equal exactly for rows equal in every column but ``landed_at``
+    (nulls equal): the JSON text of the values, whose field set is fixed."""
+    return F.to_json(F.struct(*[F.col(c) for c in CHART_VALUE_COLUMNS]))
 
 
 def dedup_landing_stream(
     spark: SparkSession, source: str, schema, table: str, checkpoint: str, once: bool = True
 ) -> StreamingQuery:
     """Drop chart rows whose copy (all columns but ``landed_at``) landed earlier
-    and at most seven days before; equal-instant copies keep one."""
+    and at most seven days before; equal-instant copies keep one.
+
+    Rows arrive in landing order.  Each micro-batch orders every copy group by
+    landing time (a window over the batch, seeded with the group's last
+    landing from earlier batches) and keeps a row when the gap to the previous
+    copy exceeds seven days.  The carried state is one row per copy key seen
+    in the last seven days, written as a new version per batch id; older keys
+    can no longer suppress anything and are dropped.  Kept rows are written
+    per batch id, so a replayed batch overwrites its own output.
+    """
     stream = spark.readStream.schema(schema).parquet(source)
-    keys = [F.col(c) for c in CHART_VALUE_COLUMNS]
-    out_schema = stream.schema
-    deduped = stream.groupBy(*keys).applyInPandasWithState(
-        _dedup_state, out_schema, "last_us LONG", "append", GroupStateTimeout.NoTimeout
-    )
-    writer = deduped.writeStream.format("parquet").option("path", table).outputMode("append")
-    return _run(writer, checkpoint, once)
+    columns = [f.name for f in schema.fields]
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("_key", _copy_key())
+        state = _dedup_state_before(spark, f"{table}/_state", batch_id)
+        firsts = rows.dropDuplicates(["_key", "landed_at"])
+        seeded = firsts.join(state, "_key", "left")
+        w = Window.partitionBy("_key").orderBy("landed_at")
+        prev = F.coalesce(F.lag("landed_at").over(w), F.col("_last"))
+        kept = seeded.withColumn("_prev", prev).where(
+            F.col("_prev").isNull() | (F.col("landed_at") > F.col("_prev") + F.expr(f"INTERVAL {DEDUP_DAYS} DAYS"))
+        )
+        _batch_write(kept.select(*columns), table, batch_id)
+        high = rows.agg(F.max("landed_at")).first()[0]
+        latest = rows.groupBy("_key").agg(F.max("landed_at").alias("_last")).unionByName(state)
+        new_state = latest.groupBy("_key").agg(F.max("_last").alias("_last"))
+        if high is not None:
+            new_state = new_state.where(F.col("_last") >= F.lit(high) - F.expr(f"INTERVAL {DEDUP_DAYS} DAYS"))
+        new_state.write.mode("overwrite").parquet(f"{table}/_state/version={batch_id:012d}")
+
+    return _run(stream.writeStream.foreachBatch(per_batch), checkpoint, once)
+
+
+def _dedup_state_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    empty = spark.createDataFrame([], "_key STRING, _last TIMESTAMP")
+    try:
+        versions = spark.read.parquet(path).select("version").distinct().where(F.col("version") < batch_id)
+    except AnalysisException:
+        return empty
+    last = versions.agg(F.max("version")).first()[0]
+    if last is None:
+        return empty
+    return spark.read.parquet(f"{path}/version={last:012d}").select("_key", "_last")
+
+
+def read_deduped(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
+    return read_batches(spark, table, "run_label STRING").select(*columns)
 
 
 # ---------------------------------------------------------------- latest chart
