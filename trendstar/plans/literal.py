@@ -1,6 +1,8 @@
 """The warehouse loaded day by day with the literal statement merges.
 
-Days run in ascending order from empty tables.  The minute dimension is
+Days run in ascending order from empty tables.  A day's staged videos are
+all its landed runs; a day's staged channels are each channel's last
+extraction of the day, exact repeats kept.  The minute dimension is
 computed for all days at once (under plain equality it depends on nothing
 but the staged minutes); channel history and fact run one day at a time and
 are checkpointed into the shared checkpoint folder after every day, so plans
@@ -11,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendstar import schemas, tables
@@ -37,7 +39,16 @@ def literal_load(spark: SparkSession, root: str) -> LiteralTables:
     use_utc(spark)
     shared_root(spark)
     videos = clean_videos(tables.chart_rows(spark, root)).checkpoint()
-    channels = clean_channels(tables.channel_snapshots(spark, root)).drop("extracted_at").checkpoint()
+    # A day's channel folder holds the day's last extraction (a later run of
+    # the day replaces the folder), exact repeats included.
+    cleaned = clean_channels(tables.channel_snapshots(spark, root))
+    last_run = F.max("extracted_at").over(Window.partitionBy("channel_id", "start_date"))
+    channels = (
+        cleaned.withColumn("_last", last_run)
+        .where(F.col("extracted_at") == F.col("_last"))
+        .drop("_last", "extracted_at")
+        .checkpoint()
+    )
     days = sorted(
         r[0] for r in videos.select("load_date").union(channels.select("start_date")).distinct().collect()
     )
