@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendstar import tables
-from trendstar.session import shared_root, use_utc
+from trendstar.operators.graph import connected_components
+from trendstar.session import use_utc
 
 LINK_JACCARD = 0.1
 
@@ -35,34 +36,6 @@ def region_jaccard(chart_rows: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(node, component): each node labelled with the least node of its component.
-
-    Min-label propagation: every round each node takes the least label among
-    itself and its neighbours, until no label changes.  Each round's labels
-    are checkpointed into the shared checkpoint folder, so the plan does not
-    grow with the number of rounds and a lost executor recomputes one round.
-    """
-    spark = nodes.sparkSession
-    shared_root(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
-        )
-        new = (
-            labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("_old"))
-            .checkpoint()
-        )
-        changed = new.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new.drop("_old")
-        if not changed:
-            break
-    return labels.withColumnRenamed("label", "component")
-
-
 def clusters(chart_rows: DataFrame, threshold: float = LINK_JACCARD) -> DataFrame:
     regions = chart_rows.select(F.col("region_code").alias("node")).distinct()
     links = region_jaccard(chart_rows).where(F.col("jaccard") >= threshold).select(

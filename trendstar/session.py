@@ -14,13 +14,12 @@ from pyspark.sql import SparkSession
 LOCAL_ZONE = "Asia/Kolkata"
 
 
-def build_session(master: str = "local[*]", app: str = "trendstar", shuffle_partitions: int = 8) -> SparkSession:
+def build_session(master: str = "local[*]", app: str = "trendstar") -> SparkSession:
     """A session configured the way every job here expects it."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -38,12 +37,14 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that write tables or cut lineage put their output below it.  When the
-    setting is absent (a local session without it) a fresh folder is created
-    and made the context's checkpoint folder.
+    Jobs that write tables or cut lineage put their output below it.  A local
+    session without the setting gets a fresh folder.  On a cluster the setting
+    is required, since executors do not see each other's disks.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="trendstar-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
