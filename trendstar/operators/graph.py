@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendstar.session import shared_root
+from trendstar.session import stored
 
 
 def _downhill(edges: DataFrame) -> DataFrame:
@@ -35,18 +35,17 @@ def component_roots(edges: DataFrame) -> DataFrame:
     can be reached.  Each pass links nodes to smaller ones until every
     component is a star around its least node, which takes a number of passes
     in the order of the logarithm of the node count.  The edge table never
-    grows, no group is gathered in one task, and each pass is checkpointed
-    into the shared checkpoint folder.
+    grows, no group is gathered in one task, and each pass is written to the
+    shared folder.
     """
-    shared_root(edges.sparkSession)
-    links = _downhill(edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).dropna()).checkpoint()
+    links = stored(_downhill(edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).dropna()), "links")
     seen = None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == seen or not state[0]:
             return links.select(F.col("u").alias("node"), F.col("v").alias("component"))
         seen = state
-        links = _small_star(_large_star(links)).checkpoint()
+        links = stored(_small_star(_large_star(links)), "links")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LOCAL_ZONE = "Asia/Kolkata"
 
@@ -55,3 +55,15 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder name of its own for one run of job ``name`` below the shared
     root; Spark's writers create it."""
     return f"{shared_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written once below the shared root and read back.
+
+    Cuts the lineage of a table that several later steps read, so that a lost
+    executor costs a read and not the work before it.  Its size is then known
+    when Spark picks join strategies.
+    """
+    path = new_run_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
