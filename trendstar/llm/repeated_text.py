@@ -29,7 +29,7 @@ from trendstar.llm.groups import whole_groups
 from trendstar.tables import read_table
 
 LENGTH = 100
-ANCHOR = 32
+ANCHOR = 24
 #: Passages that share an anchor in one shard, about.
 SHARD_ROWS = 20_000
 #: Bytes hashed at a time; longer texts are cut with an overlap.
@@ -37,15 +37,21 @@ SEGMENT = 1 << 22
 LAST = (1 << 63) - 1
 
 
+def _hashes(text: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` bytes from each place on, from the hashes of halves."""
+    if size == 1:
+        return text.astype(np.uint64) + np.uint64(1)
+    half = size // 2
+    part, power = _hashes(text, half), lambda n: np.uint64(pow(0x9E3779B97F4A7C15, n, 2**64))
+    whole = part[:-half] * power(half) + part[half:]
+    return whole if size == 2 * half else whole[:-1] * power(1) + text[size - 1 :] + np.uint64(1)
+
+
 def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(hash, first, last): each anchor and the range of passage starts it stands for."""
     if len(text) < LENGTH:
         return tuple(np.zeros(0, np.int64) for _ in range(3))
-    hashes = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)
-    step, power = 1, 0x9E3779B97F4A7C15
-    while step < ANCHOR:
-        hashes = hashes[:-step] * np.uint64(power) + hashes[step:]
-        power, step = power * power % 2**64, 2 * step
+    hashes = _hashes(np.frombuffer(text, np.uint8), ANCHOR)
     hashes ^= hashes >> np.uint64(29)
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
     places = np.arange(len(hashes), dtype=np.uint64)
@@ -61,6 +67,15 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes[at[first]].view(np.int64), first, np.append(first[1:], starts) - 1
 
 
+def text_anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``anchors`` of a text of any length."""
+    parts = []
+    for start in range(0, max(1, len(text) - LENGTH + 1), SEGMENT):
+        found = anchors(text[start : start + SEGMENT + LENGTH - 1])
+        parts.append((found[0], found[1] + start, found[2] + start))
+    return parts[0] if len(parts) == 1 else tuple(map(np.concatenate, zip(*parts)))
+
+
 def same_passages(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Ranks of the passages at ``starts``: equal for equal bytes, in the order of the bytes."""
     padded = np.append(text, np.zeros(8, np.uint8)).astype(np.uint64)
@@ -119,13 +134,16 @@ def _shard(table: pa.Table) -> pa.RecordBatch:
     for at in order.tolist():
         earliest.setdefault(bodies[at], at)
     heads = np.array(sorted(earliest.values()))
-    sizes = np.array([len(bodies[k]) for k in heads])
+    # One text around an anchor holds each of its passages once.
+    _, group, several = np.unique(table["anchor"].to_numpy()[heads], return_inverse=True, return_counts=True)
+    heads = heads[(several[group] > 1) | (shards[heads] > 1)]
+    sizes = np.array([len(bodies[k]) for k in heads], np.int64)
     text = np.frombuffer(b"".join([bodies[k] for k in heads]), np.uint8)
     counts = sizes - LENGTH + 1
     row = np.repeat(heads, counts)
     within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
     starts = np.repeat(np.cumsum(sizes) - sizes, counts) + within
-    rank = same_passages(text, starts)
+    rank = same_passages(text, starts) if len(starts) else starts
     first = np.full(len(text) + 1, len(key), np.int64)
     np.minimum.at(first, rank, place[row])
     later = first[rank] != place[row]
@@ -150,34 +168,43 @@ def _shard(table: pa.Table) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "mark", "begin", "end", "covered", "a", "b"])
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress texts before they are shuffled."""
+    for batch in batches:
+        texts = [x.as_py().encode("utf-8", "surrogatepass") for x in batch["text"]]
+        packed = pa.array([pa.compress(t, "zstd", asbytes=True) for t in texts], pa.binary())
+        columns = [batch["key"], batch["mark"], pa.array(map(len, texts), pa.int64()), packed]
+        yield pa.RecordBatch.from_arrays(columns, ["key", "mark", "size", "packed"])
+
+
+def _texts(batch: pa.RecordBatch) -> Iterator[bytes]:
+    for size, packed in zip(batch["size"].to_pylist(), batch["packed"]):
+        yield pa.decompress(packed.as_buffer(), size, "zstd", asbytes=True)
+
+
 def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        row, hashes, first, last = [], [], [], []
-        for at, value in enumerate(batch["text"]):
-            text = value.as_py().encode("utf-8", "surrogatepass")
-            for start in range(0, max(1, len(text) - LENGTH + 1), SEGMENT):
-                found = anchors(text[start : start + SEGMENT + LENGTH - 1])
-                row.append(np.full(len(found[0]), at))
-                hashes.append(found[0])
-                first.append(found[1] + start)
-                last.append(found[2] + start)
-        if not row:
-            continue
-        own = pa.array(np.concatenate(row))
-        columns = [batch["key"].take(own), batch["mark"].take(own)]
-        columns += [pa.array(np.concatenate(x).astype(np.int64)) for x in (hashes, first, last)]
-        yield pa.RecordBatch.from_arrays(columns, ["key", "mark", "anchor", "first", "last"])
+        found = [text_anchors(x.as_py().encode("utf-8", "surrogatepass"))[0] for x in batch["text"]]
+        if found:
+            own = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
+            yield pa.RecordBatch.from_arrays([batch["key"].take(own), pa.array(np.concatenate(found))], ["key", "anchor"])
 
 
 def _cut_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text around each repeated anchor of a document."""
     for batch in batches:
-        for at in range(batch.num_rows):
-            text = batch["text"][at].as_py().encode("utf-8", "surrogatepass")
+        for at, text in enumerate(_texts(batch)):
             parts = batch["parts"][at].values
-            first, last = parts.field("first").to_pylist(), parts.field("last").to_pylist()
-            bodies = [text[a : b + LENGTH] for a, b in zip(first, last)]
+            repeated, shards = parts.field("anchor").to_numpy(), parts.field("shards").to_numpy()
+            order = np.argsort(repeated)
+            repeated, shards = repeated[order], shards[order]
+            anchor, first, last = text_anchors(text)
+            place = np.minimum(np.searchsorted(repeated, anchor), len(repeated) - 1)
+            met = repeated[place] == anchor
+            anchor, first, last, place = anchor[met], first[met], last[met], place[met]
+            bodies = [text[a:b] for a, b in zip(first.tolist(), (last + LENGTH).tolist())]
             own = pa.array(np.full(len(bodies), at))
-            columns = [batch["key"].take(own), batch["mark"].take(own), parts.field("anchor"), parts.field("shards"), parts.field("first"), pa.array(bodies, pa.binary())]
+            columns = [batch["key"].take(own), batch["mark"].take(own), *map(pa.array, (anchor, shards[place], first)), pa.array(bodies, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["key", "mark", "anchor", "shards", "first", "body"])
 
 
@@ -189,10 +216,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for value, parts in zip(batch["text"], batch["parts"]):
-            text = value.as_py().encode("utf-8", "surrogatepass")
+        for text, mark, parts in zip(_texts(batch), batch["mark"].to_pylist(), batch["parts"]):
             kept, spans, at = [], [], 0
-            for part in sorted((p["begin"], p["end"]) for p in parts.as_py() or []):
+            for part in sorted((p["begin"], p["end"]) for p in parts.as_py() or [] if p["mark"] == mark):
                 if spans and part[0] <= spans[-1][1]:
                     spans[-1][1] = max(spans[-1][1], part[1])
                 else:
@@ -220,14 +246,15 @@ def without_repeats(documents: DataFrame) -> DataFrame:
         F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("key"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     )
     rows = rows.select("key", F.xxhash64("text").alias("mark"), "text")
-    found = rows.mapInArrow(_find_anchors, "key long, mark long, anchor long, first long, last long")
+    found = rows.select("key", "text").mapInArrow(_find_anchors, "key long, anchor long").repartition("anchor")
     repeated = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     parts = (
         found.join(repeated, "anchor")
-        .groupBy("key", "mark")
-        .agg(F.collect_set(F.struct("anchor", F.ceil(F.col("n") / SHARD_ROWS).alias("shards"), "first", "last")).alias("parts"))
+        .groupBy("key")
+        .agg(F.collect_set(F.struct("anchor", F.ceil(F.col("n") / SHARD_ROWS).alias("shards"))).alias("parts"))
     )
-    bodies = rows.join(parts.hint("shuffle_hash"), ["key", "mark"]).select("key", "mark", "text", "parts")
+    texts = rows.mapInArrow(_packed, "key long, mark long, size long, packed binary").repartition("key")
+    bodies = texts.join(parts.hint("shuffle_hash"), "key").select("key", "mark", "size", "packed", "parts")
     dealt = (
         bodies.mapInArrow(_cut_bodies, "key long, mark long, anchor long, shards long, first long, body binary")
         .withColumn("shard", F.pmod(F.xxhash64("key", "first"), "shards"))
@@ -237,8 +264,8 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     compared = dealt.mapInArrow(_compare, "key long, mark long, begin long, end long, covered boolean, a long, b long")
     order = F.row_number().over(Window.partitionBy("a", "b").orderBy(F.desc("covered"), "key", "mark", "begin"))
     covered = compared.withColumn("_n", order).where("covered or _n > 1")
-    removed = covered.groupBy("key", "mark").agg(F.collect_set(F.struct("begin", "end")).alias("parts"))
-    rest = rows.join(removed.hint("shuffle_hash"), ["key", "mark"], "left").select("key", "text", "parts")
+    removed = covered.groupBy("key").agg(F.collect_set(F.struct("mark", "begin", "end")).alias("parts"))
+    rest = texts.join(removed.hint("shuffle_hash"), "key", "left").select("key", "mark", "size", "packed", "parts")
     done = rest.mapInArrow(_keep_rest, "key long, n_bytes long, spans array<array<long>>, kept binary")
     return done.select(F.when(F.col("key") != LAST, F.col("key")).alias("doc_id"), "n_bytes", "spans", "kept")
 
