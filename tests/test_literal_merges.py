@@ -4,75 +4,25 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from trendstar.operators.literal_merges import literal_channel_merge, literal_fact_merge, literal_minute_merge
-from trendstar.schemas import DIM_CHANNEL, DIM_VIDEO_DATE, FACT_VIDEO, VIDEOS
+from trendstar.operators.literal_merges import literal_minute_merge
+from trendstar.schemas import DIM_VIDEO_DATE, VIDEOS
 
 D1, D2, D3 = dt.date(2024, 10, 29), dt.date(2024, 10, 30), dt.date(2024, 10, 31)
 OPEN = dt.date(9999, 12, 31)
 
 
-def _channel(cid, day, views, name="n"):
-    return (cid, name, None, "IN", views, 1, 1, day, OPEN, 1)
-
-
-def test_channel_history_as_written(spark):
-    loads = [
-        [_channel("same", D1, 10), _channel("one", D1, 10), _channel("two", D1, 10), _channel("rename", D1, 10),
-         _channel("nullc", D1, 10)],
-        [_channel("same", D2, 10), _channel("one", D2, 20), _channel("two", D2, 20),
-         _channel("rename", D2, 10, name="new"), _channel("nullc", D2, None), _channel("late", D2, 10)],
-        [_channel("same", D3, 10), _channel("one", D3, 20), _channel("two", D3, 30)],
-    ]
-    dim = spark.createDataFrame([], DIM_CHANNEL)
-    for load in loads:
-        dim = spark.createDataFrame(literal_channel_merge(dim, spark.createDataFrame(load, DIM_CHANNEL)).collect(), DIM_CHANNEL)
-    got = sorted((r["channel_id"], r["view_count"], r["start_date"], r["end_date"], r["is_current"]) for r in dim.collect())
-    assert got == sorted([
-        ("same", 10, D1, OPEN, 1),
-        ("one", 10, D1, D2, 0), ("one", 20, D2, OPEN, 1),
-        ("two", 10, D1, D3, 0), ("two", 20, D2, D3, 0), ("two", 30, D3, OPEN, 1),
-        ("rename", 10, D1, OPEN, 1), ("nullc", 10, D1, OPEN, 1), ("late", 10, D2, OPEN, 1),
-    ])
-
-
 def _video(day, video, category=10, views=10, publish=(dt.date(2024, 10, 1), 10, 5), rank=1):
     return (day, f"{day}_00-00-00", *publish, "R1", rank, 1, category, "C1", video, views, 1, 1)
 
 
-def _facts(spark, loads):
+def _minutes(spark, loads):
     dim_date = spark.createDataFrame([], DIM_VIDEO_DATE)
-    fact = spark.createDataFrame([], FACT_VIDEO)
     max_id = 0
     for load in loads:
-        staged = spark.createDataFrame(load, VIDEOS)
-        added = literal_minute_merge(dim_date, staged, max_id)
+        added = literal_minute_merge(dim_date, spark.createDataFrame(load, VIDEOS), max_id)
         dim_date = spark.createDataFrame(dim_date.unionByName(added).collect(), DIM_VIDEO_DATE)
         max_id = dim_date.agg(F.max("date_id")).first()[0] or 0
-        fact = spark.createDataFrame(literal_fact_merge(fact, staged, dim_date).collect(), FACT_VIDEO)
-    return fact, dim_date
-
-
-def test_chart_fact_as_written(spark):
-    cases = {
-        "holds": ([_video(D1, "A", views=10)], [_video(D2, "A", views=20)], [_video(D3, "A", views=30)],
-                  [("A", 10, 10, 1, False)]),
-        "displaced": ([_video(D1, "A")], [_video(D2, "B")], [_video(D3, "B")],
-                      [("A", 10, 10, 0, False), ("B", 10, 10, 1, False)]),
-        "returns": ([_video(D1, "A")], [_video(D2, "B")], [_video(D3, "A")],
-                    [("A", 10, 10, 0, False), ("B", 10, 10, 0, False)]),
-        "category": ([_video(D1, "A", category=1)], [_video(D2, "A", category=2)], [_video(D3, "A", category=2)],
-                     [("A", 1, 10, 1, False), ("A", 2, 10, 1, False)]),
-        "vanishes": ([_video(D1, "A")], [], [], [("A", 10, 10, 1, False)]),
-        "null_publish": ([_video(D1, "A", publish=(None, None, None))], [_video(D2, "A", publish=(None, None, None))],
-                         [_video(D3, "A", publish=(None, None, None))], [("A", 10, 10, 1, True)] * 3),
-        "duplicate": ([_video(D1, "A"), _video(D1, "A")], [_video(D2, "A")], [_video(D3, "A")],
-                      [("A", 10, 10, 1, False)] * 2),
-    }
-    for name, (l1, l2, l3, want) in cases.items():
-        fact, _ = _facts(spark, [l1, l2, l3])
-        got = sorted((r["video_id"], r["category_id"], r["view_count"], r["is_current"], r["date_id"] is None)
-                     for r in fact.collect())
-        assert got == sorted(want), name
+    return dim_date
 
 
 def test_minutes_as_written_keep_ids_and_repeat_null_minutes(spark):
@@ -80,7 +30,7 @@ def test_minutes_as_written_keep_ids_and_repeat_null_minutes(spark):
     second = [_video(D2, "A", rank=1), _video(D2, "C", rank=2, publish=(dt.date(2024, 10, 1), 9, 0)),
               _video(D2, "D", rank=3, publish=(None, None, None))]
     third = [_video(D3, "D", rank=3, publish=(None, None, None))]
-    _, dim_date = _facts(spark, [first, second, third])
+    dim_date = _minutes(spark, [first, second, third])
     rows = sorted((r["date_id"], r["hours"], r["minutes"]) for r in dim_date.collect())
     assert rows == [(1, 10, 5), (2, 9, 0), (3, None, None), (4, None, None)]
 
@@ -94,6 +44,6 @@ def test_minutes_all_days_equal_day_by_day(spark):
          _video(D2, "D", rank=3, publish=(None, None, None))],
         [_video(D3, "D", rank=3, publish=(dt.date(2024, 9, 1), None, None))],
     ]
-    _, day_by_day = _facts(spark, loads)
+    day_by_day = _minutes(spark, loads)
     together = literal_minutes_all_days(spark.createDataFrame([r for load in loads for r in load], VIDEOS))
     assert sorted(map(tuple, together.collect()), key=str) == sorted(map(tuple, day_by_day.collect()), key=str)

@@ -52,7 +52,7 @@ def test_latest_chart_ignores_older_runs_arriving_late(spark):
     for b in [[_row("2024-09-02_00-00-00", t, "new")], [_row("2024-09-01_00-00-00", t, "old", rank="2")]]:
         spark.createDataFrame(b, ROWS).write.mode("append").parquet(f"{base}/src")
         jobs.latest_chart_stream(spark, f"{base}/src", schema, f"{base}/out", f"{base}/ck")
-    got = [tuple(r) for r in jobs.latest_chart_version(spark, f"{base}/out").collect()]
+    got = [tuple(r) for r in jobs.latest_chart(spark, f"{base}/out").collect()]
     assert got == [("XG", "2024-09-02_00-00-00", 1, "new", "UC1", 5)]
 
 

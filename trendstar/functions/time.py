@@ -25,8 +25,12 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_instant(text: Column | str) -> Column:
-    """ISO-8601 instant or bare date (midnight) read as UTC; junk gives null."""
-    return _col(text).try_cast("timestamp")
+    """ISO-8601 instant or bare date (midnight) read as UTC; junk gives null.
+
+    The date must be complete: a time alone is junk, not that time today.
+    """
+    c = _col(text)
+    return F.when(c.rlike(r"^\s*\d{4}-\d{1,2}-\d{1,2}"), c.try_cast("timestamp"))
 
 
 def to_local_time(ts: Column | str, zone: str = LOCAL_ZONE) -> Column:

@@ -1,20 +1,7 @@
-"""Merges that follow plain warehouse ``UPDATE ... FROM`` and
-``INSERT ... SELECT`` statements, flaws included.
+"""The publish-minute merge as a plain ``INSERT ... SELECT`` statement does it.
 
-They reproduce tables loaded by such statements, to compare with the
-corrected merges:
-
-* channel expiry has no open-version guard, so a second change rewrites the
-  end date of every older version;
-* a channel whose versions are all closed is never reopened;
-* a fact matches placements among all facts, current or not, so a video
-  returning to a slot it lost gets no current row;
-* a changed category, channel or minute in the same slot is appended without
-  expiring the old row;
-* null keys never match, so a null publish minute is added on every load;
-* duplicate staged rows are all inserted.
-
-Each function applies one day.
+Null parts never match under plain equality, so a minute with a null part is
+added again by every load that stages it.
 """
 
 from __future__ import annotations
@@ -22,44 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendstar.functions.time import OPEN_END_DATE, calendar_parts
+from trendstar.functions.time import calendar_parts
 from trendstar.operators.dimensions import MINUTE_KEY, number_in_buckets
-from trendstar.schemas import DIM_CHANNEL_COLUMNS, DIM_VIDEO_DATE_COLUMNS, FACT_VIDEO_COLUMNS
-
-
-def literal_channel_merge(dim: DataFrame, staged: DataFrame) -> DataFrame:
-    """One day's staged channel rows applied to the history."""
-    d = dim.select(
-        F.col("channel_id").alias("_d_id"), F.col("is_current").alias("_d_cur"),
-        F.col("view_count").alias("_d_v"), F.col("subscriber_count").alias("_d_s"),
-        F.col("video_count").alias("_d_c"),
-    )
-    matched = staged.join(d, staged["channel_id"] == d["_d_id"], "left")
-    differs = (
-        F.coalesce(F.col("view_count") != F.col("_d_v"), F.lit(False))
-        | F.coalesce(F.col("subscriber_count") != F.col("_d_s"), F.lit(False))
-        | F.coalesce(F.col("video_count") != F.col("_d_c"), F.lit(False))
-    )
-    classified = matched.withColumn(
-        "action",
-        F.when(F.col("_d_id").isNotNull() & (F.col("_d_cur") == 1) & differs, 1)
-        .when(F.col("_d_id").isNull(), 2)
-        .otherwise(0),
-    )
-    closing = classified.where(F.col("action") == 1).groupBy("channel_id").agg(
-        F.max("start_date").alias("_close")
-    )
-    updated = dim.join(closing, "channel_id", "left").select(
-        *[c for c in DIM_CHANNEL_COLUMNS if c not in ("end_date", "is_current")],
-        F.coalesce("_close", "end_date").alias("end_date"),
-        F.when(F.col("_close").isNotNull(), 0).otherwise(F.col("is_current")).alias("is_current"),
-    ).select(*DIM_CHANNEL_COLUMNS)
-    inserted = classified.where(F.col("action").isin(1, 2)).select(
-        *[c for c in DIM_CHANNEL_COLUMNS if c not in ("end_date", "is_current")],
-        F.lit(OPEN_END_DATE).cast("date").alias("end_date"),
-        F.lit(1).alias("is_current"),
-    ).select(*DIM_CHANNEL_COLUMNS)
-    return updated.unionByName(inserted)
+from trendstar.schemas import DIM_VIDEO_DATE_COLUMNS
 
 
 def literal_minute_merge(dim_date: DataFrame, staged_videos: DataFrame, max_id: int) -> DataFrame:
@@ -107,31 +59,3 @@ def literal_minutes_all_days(staged_videos: DataFrame) -> DataFrame:
         "date_id", "date_published", *[parts[p].alias(p) for p in ("year", "month", "week", "day")],
         "hours", "minutes",
     ).select(*DIM_VIDEO_DATE_COLUMNS)
-
-
-def literal_fact_merge(fact: DataFrame, staged_videos: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """One day's staged chart rows applied to the fact."""
-    minutes = dim_date.select(
-        "date_id", F.col("date_published").alias("_dp"), F.col("hours").alias("_h"), F.col("minutes").alias("_m")
-    )
-    keyed = staged_videos.join(
-        minutes,
-        (F.col("date_published") == F.col("_dp"))
-        & (F.col("publish_time_hours") == F.col("_h"))
-        & (F.col("publish_time_minutes") == F.col("_m")),
-        "left",
-    ).select(
-        "video_id", "category_id", "date_id", "channel_id", "region_code", "view_count", "like_count",
-        "comment_count", "rank", "is_current",
-    )
-    six = ["video_id", "category_id", "date_id", "channel_id", "region_code", "rank"]
-    old = fact.select(*[F.col(c).alias(f"_f_{c}") for c in six])
-    new_rows = keyed.join(old, [keyed[c] == old[f"_f_{c}"] for c in six], "left_anti")
-    slot_videos = keyed.groupBy("region_code", "rank").agg(F.collect_set("video_id").alias("_staged"))
-    expired = fact.join(slot_videos, ["region_code", "rank"], "left").select(
-        *[c for c in FACT_VIDEO_COLUMNS if c != "is_current"],
-        F.when(
-            F.coalesce(F.size(F.filter("_staged", lambda v: v != F.col("video_id"))), F.lit(0)) > 0, 0
-        ).otherwise(F.col("is_current")).alias("is_current"),
-    ).select(*FACT_VIDEO_COLUMNS)
-    return expired.unionByName(new_rows.select(*FACT_VIDEO_COLUMNS))

@@ -14,13 +14,11 @@ BOTTOM_K = 4096
 
 
 def hll_distinct(col: str, lg_k: int = 14) -> Column:
-    """Distinct-count estimate from a HyperLogLog sketch (2^lg_k registers)."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+    """Distinct-count estimate from a HyperLogLog sketch (2^lg_k registers).
 
-
-def exact_below(col: str, estimate: Column, exact_up_to: int = 2048) -> Column:
-    """Use an exact count when the sketch says the set is small."""
-    return F.when(estimate < exact_up_to, F.countDistinct(col)).otherwise(estimate)
+    The sketch skips empty text, so values are given a prefix.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(col)), lg_k))
 
 
 def quantiles(col: str, qs: list[float], accuracy: int = 10000) -> Column:
@@ -36,6 +34,10 @@ def bottom_k(df: DataFrame, group: str, item: str, k: int = BOTTOM_K) -> DataFra
     sketch then holds the whole set).
     """
     hashed = df.select(group, F.xxhash64(F.col(item)).alias("h")).distinct()
+    # Ranking within sixteen parts first leaves at most 16 k rows of a group.
+    part = Window.partitionBy(group, "_part").orderBy("h")
+    near = hashed.withColumn("_part", F.pmod("h", F.lit(16))).withColumn("_pos", F.row_number().over(part))
+    hashed = near.where(F.col("_pos") <= k).select(group, "h")
     w = Window.partitionBy(group).orderBy("h")
     kept = hashed.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= k)
     kth = kept.groupBy(group).agg(F.max(F.when(F.col("pos") == k, F.col("h"))).alias("kth"))

@@ -1,81 +1,17 @@
-"""The warehouse loaded day by day with the literal statement merges.
-
-Days run in ascending order from empty tables.  A day's staged videos are
-all its landed runs; a day's staged channels are each channel's last
-extraction of the day, exact repeats kept.  The minute dimension is
-computed for all days at once (under plain equality it depends on nothing
-but the staged minutes); channel history and fact run one day at a time and
-are checkpointed into the shared checkpoint folder after every day, so plans
-stay one day deep and a lost executor recomputes at most one day.
-"""
+"""The publish-minute dimension as a plain insert statement leaves it."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-
-from trendstar import schemas, tables
-from trendstar.operators.clean import clean_channels, clean_videos
-from trendstar.operators.literal_merges import literal_channel_merge, literal_fact_merge, literal_minutes_all_days
-from trendstar.session import shared_root, use_utc
-
-
-@dataclass
-class LiteralTables:
-    dim_channel: DataFrame
-    dim_video_date: DataFrame
-    fact_video: DataFrame
-
-
-_LOADED: dict[tuple[str, str], LiteralTables] = {}
+from pyspark.sql import DataFrame, SparkSession
 
-
-def literal_load(spark: SparkSession, root: str) -> LiteralTables:
-    key = (spark.sparkContext.applicationId, root)
-    if key in _LOADED:
-        return _LOADED[key]
-    use_utc(spark)
-    shared_root(spark)
-    videos = clean_videos(tables.chart_rows(spark, root)).checkpoint()
-    # A day's channel folder holds the day's last extraction (a later run of
-    # the day replaces the folder), exact repeats included.
-    cleaned = clean_channels(tables.channel_snapshots(spark, root))
-    last_run = F.max("extracted_at").over(Window.partitionBy("channel_id", "start_date"))
-    channels = (
-        cleaned.withColumn("_last", last_run)
-        .where(F.col("extracted_at") == F.col("_last"))
-        .drop("_last", "extracted_at")
-        .checkpoint()
-    )
-    days = sorted(
-        r[0] for r in videos.select("load_date").union(channels.select("start_date")).distinct().collect()
-    )
-    dim = spark.createDataFrame([], schemas.DIM_CHANNEL)
-    dim_date = literal_minutes_all_days(videos).checkpoint()
-    fact = spark.createDataFrame([], schemas.FACT_VIDEO)
-    for d in days:
-        day = F.lit(d).cast("date")
-        # Each day's tables refer to the previous day's twice (matched and
-        # updated), so they are checkpointed every day to keep plans flat.
-        dim = literal_channel_merge(dim, channels.where(F.col("start_date") == day)).checkpoint()
-        fact = literal_fact_merge(fact, videos.where(F.col("load_date") == day), dim_date).checkpoint()
-    out = LiteralTables(dim, dim_date, fact)
-    _LOADED[key] = out
-    return out
-
-
-def merge_channel_history_as_written(spark: SparkSession, root: str) -> DataFrame:
-    """Channel history as the literal update statements leave it."""
-    return literal_load(spark, root).dim_channel
+from trendstar import tables
+from trendstar.operators.clean import clean_videos
+from trendstar.operators.literal_merges import literal_minutes_all_days
+from trendstar.session import stored, use_utc
 
 
 def merge_publish_minutes_as_written(spark: SparkSession, root: str) -> DataFrame:
-    """Publish-minute dimension as the literal insert statement leaves it."""
-    return literal_load(spark, root).dim_video_date
-
-
-def merge_chart_fact_as_written(spark: SparkSession, root: str) -> DataFrame:
-    """Chart fact as the literal update and insert statements leave it."""
-    return literal_load(spark, root).fact_video
+    """Publish minutes under plain equality: a minute with a null part is added
+    again on every day that stages it."""
+    use_utc(spark)
+    return literal_minutes_all_days(stored(clean_videos(tables.chart_rows(spark, root)), "cleaned_videos"))

@@ -12,7 +12,7 @@ from trendstar.operators.dedup import (
     SNAPSHOT_VALUE_COLUMNS,
     latest_snapshot_per_day,
 )
-from trendstar.session import use_utc
+from trendstar.session import new_run_dir, stored, use_utc
 
 
 def latest_runs(chart_rows: DataFrame) -> DataFrame:
@@ -86,28 +86,25 @@ def quarantine(chart_rows: DataFrame, regions: DataFrame, categories: DataFrame)
     return rows.withColumn("reasons", reasons).drop("_code", "_known_region", "_cat", "_known_category")
 
 
+def split_quarantine(chart_rows: DataFrame, regions: DataFrame, categories: DataFrame, out: str) -> DataFrame:
+    """Write valid rows below ``<out>/valid`` and the others, with every reason,
+    below ``<out>/quarantined``; returns the quarantined rows."""
+    checked = stored(quarantine(chart_rows, regions, categories), "checked_chart_rows")
+    checked.where(F.size("reasons") == 0).drop("reasons").write.parquet(f"{out}/valid")
+    checked.where(F.size("reasons") > 0).write.parquet(f"{out}/quarantined")
+    return checked.sparkSession.read.schema(checked.schema).parquet(f"{out}/quarantined")
+
+
 def quarantine_chart_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Landed chart rows that break at least one rule, with every reason."""
+    """Landed chart rows that break at least one rule, with every reason; valid
+    and quarantined rows are written to tables of their own."""
     use_utc(spark)
-    q = quarantine(
-        tables.chart_rows(spark, root), tables.region_lookup(spark, root), tables.category_lookup(spark, root)
-    )
-    return q.where(F.size("reasons") > 0).select(
+    rows = tables.chart_rows(spark, root), tables.region_lookup(spark, root), tables.category_lookup(spark, root)
+    return split_quarantine(*rows, new_run_dir(spark, "quarantine")).select(
         "run_label", "region_code", "rank", "video_id", "reasons"
     )
 
 
-def split_quarantine(spark: SparkSession, root: str, valid_path: str, quarantine_path: str) -> None:
-    """Write valid rows and quarantined rows (whole original row plus reasons)
-    to separate tables."""
-    q = quarantine(
-        tables.chart_rows(spark, root), tables.region_lookup(spark, root), tables.category_lookup(spark, root)
-    ).persist()
-    q.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(valid_path)
-    q.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine_path)
-    q.unpersist()
-
-
 QUARANTINE_CHART_ROWS_SQL = """
 WITH c AS (
   SELECT c.*, r.code IS NOT NULL AS kr, k.id IS NOT NULL AS kc,
@@ -147,7 +144,7 @@ def daily_quality(chart_rows: DataFrame) -> DataFrame:
     is_int = v.rlike(r"^\s*[+-]?\d+\s*$") & v.try_cast("bigint").isNotNull()
     parses = F.when(F.col("column_name") == "publish_date", parse_instant(v).isNotNull()).otherwise(is_int)
     is_id = F.col("column_name").isin("channel_id", "video_id")
-    junk = F.when(is_id, F.lit(False)).otherwise(v.isNotNull() & (v != "") & ~parses)
+    junk = v.isNotNull() & (v != "") & ~parses
     zero = F.when(~is_id, is_int & (v.try_cast("bigint") == 0))
     return stacked.groupBy("load_date", "column_name").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -178,8 +175,7 @@ u AS (
 SELECT load_date, column_name, count(*) AS rows,
   count(CASE WHEN v IS NULL THEN 1 END) AS null_count,
   count(CASE WHEN v = '' THEN 1 END) AS empty_count,
-  count(CASE WHEN column_name IN ('channel_id', 'video_id') THEN NULL
-             WHEN column_name = 'publish_date' AND v <> '' AND try_cast(v AS TIMESTAMP) IS NULL THEN 1
+  count(CASE WHEN column_name = 'publish_date' AND v <> '' AND try_cast(v AS TIMESTAMP) IS NULL THEN 1
              WHEN column_name NOT IN ('publish_date') AND v <> '' AND NOT is_int THEN 1 END) AS junk_count,
   CASE WHEN column_name IN ('channel_id', 'video_id') THEN NULL
        ELSE count(CASE WHEN is_int AND try_cast(v AS BIGINT) = 0 THEN 1 END) END AS zero_count
@@ -385,7 +381,9 @@ def counter_anomalies(snapshots: DataFrame) -> DataFrame:
         F.coalesce(F.col("view_count") < F.col("_pv"), F.lit(False)).alias("views_down"),
         F.coalesce(F.col("subscriber_count") < F.col("_ps"), F.lit(False)).alias("subs_down"),
         F.coalesce(
-            (F.col("subscriber_count") - F.col("_ps")) >= F.col("_ps") * 0.5, F.lit(False)
+            (F.col("subscriber_count") > F.col("_ps"))
+            & ((F.col("subscriber_count") - F.col("_ps")) >= F.col("_ps") * 0.5),
+            F.lit(False),
         ).alias("subs_jump"),
     )
     return flags.where(F.col("views_down") | F.col("subs_down") | F.col("subs_jump"))
@@ -405,7 +403,7 @@ p AS (SELECT channel_id, load_date, view_count, subscriber_count,
       FROM l WINDOW w AS (PARTITION BY channel_id ORDER BY load_date)),
 f AS (SELECT channel_id, load_date, prev_date, coalesce(view_count < pv, false) AS views_down,
              coalesce(subscriber_count < ps, false) AS subs_down,
-             coalesce(subscriber_count - ps >= ps * 0.5, false) AS subs_jump
+             coalesce(subscriber_count > ps AND subscriber_count - ps >= ps * 0.5, false) AS subs_jump
       FROM p WHERE prev_date IS NOT NULL)
 SELECT * FROM f WHERE views_down OR subs_down OR subs_jump
 """

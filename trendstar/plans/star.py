@@ -19,23 +19,34 @@ from trendstar.operators.asof import asof_lookup
 from trendstar.plans.warehouse import CHANGE_COLUMNS, Warehouse, build_warehouse
 
 
-# Warehouses loaded in this application, by input folder: the reports of one
-# session read the tables that its first load of that input committed.
-_LOADED: dict[tuple[str, str], Warehouse] = {}
+# Warehouses loaded in this application, by input folder and the state of its
+# files: the reports of one session read the tables that its first load of that
+# input committed, until the input changes.
+_LOADED: dict[tuple, Warehouse] = {}
+
+
+def _input_state(spark: SparkSession, root: str) -> tuple:
+    """Changes when a file of the loaded tables is added, removed or replaced."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    names = tables.CHART_ROWS, tables.CHANNEL_SNAPSHOTS
+    return tuple(
+        tuple(sorted(r[0] for r in tables.read_table(spark, root, name).select(file).distinct().collect())) for name in names
+    )
 
 
-def _loaded(spark: SparkSession, root: str, days_per_commit: int | None = None) -> Warehouse:
-    key = (spark.sparkContext.applicationId, root)
-    if key not in _LOADED:
-        _LOADED[key] = build_warehouse(spark, root, days_per_commit)
+def _tables(spark: SparkSession, root: str, days_per_commit: int | None = None, fresh: bool = False) -> Warehouse:
+    """The loaded warehouse, with channels left out on days where their snapshots conflict."""
+    key = (spark.sparkContext.applicationId, root, _input_state(spark, root))
+    if fresh or key not in _LOADED:
+        _LOADED[key] = build_warehouse(spark, root, days_per_commit, on_conflict="quarantine")
     return _LOADED[key]
 
 
-def fresh_load(spark: SparkSession, root: str, days_per_commit: int | None = None) -> Warehouse:
-    """Load the warehouse from the landed tables into a new folder, even if
-    this session loaded the same input before."""
-    wh = build_warehouse(spark, root, days_per_commit)
-    _LOADED[(spark.sparkContext.applicationId, root)] = wh
+def _loaded(spark: SparkSession, root: str, days_per_commit: int | None = None, fresh: bool = False) -> Warehouse:
+    """The loaded warehouse for jobs on channels, which conflicting snapshots stop."""
+    wh = _tables(spark, root, days_per_commit, fresh)
+    if bad := wh.committed("channel_conflicts").agg(F.min("start_date")).first()[0]:
+        raise ValueError(f"conflicting channel snapshots on {bad}; earlier days are committed")
     return wh
 
 
@@ -48,7 +59,7 @@ def daily_warehouse_load(spark: SparkSession, root: str, days_per_batch: int | N
     the days one by one as the daily schedule does.  Both give the same
     tables and report.
     """
-    wh = fresh_load(spark, root, days_per_commit=days_per_batch)
+    wh = _loaded(spark, root, days_per_batch, fresh=True)
     return wh.committed("changes").select(*CHANGE_COLUMNS)
 
 
@@ -59,12 +70,12 @@ def merge_channel_history(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_publish_minutes(spark: SparkSession, root: str) -> DataFrame:
     """The publish-minute dimension after all days."""
-    return _loaded(spark, root).state().dim_video_date
+    return _tables(spark, root).state().dim_video_date
 
 
 def merge_chart_fact(spark: SparkSession, root: str) -> DataFrame:
     """The chart-placement fact after all days."""
-    return _loaded(spark, root).state().fact_video
+    return _tables(spark, root).state().fact_video
 
 
 def classify_channel_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +85,7 @@ def classify_channel_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def chart_displacements(spark: SparkSession, root: str) -> DataFrame:
     """Every placement expired by the fact merge and what took its slot."""
-    return _loaded(spark, root).committed("displacements").select(
+    return _tables(spark, root).committed("displacements").select(
         "load_date", "region_code", "rank", "video_id", "category_id", "new_video_id", "new_category_id"
     )
 
@@ -229,7 +240,7 @@ def tenure(wh: Warehouse) -> DataFrame:
 def slot_tenure(spark: SparkSession, root: str) -> DataFrame:
     """Per chart placement: the day it took its slot, the day it lost it, and
     the days it held it (up to the last loaded day for current placements)."""
-    return tenure(_loaded(spark, root))
+    return tenure(_tables(spark, root))
 
 
 def row_counts(wh: Warehouse) -> DataFrame:

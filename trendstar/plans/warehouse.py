@@ -26,6 +26,7 @@ rewritten, and closed history is never rewritten at all.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -229,7 +230,9 @@ class Warehouse:
         days = [d for d in days if st.last_day is None or d > st.last_day]
         if not days:
             return
-        batch = f"b{days[0]:%Y%m%d}-{days[-1]:%Y%m%d}"
+        # Every attempt has a name of its own, so that nothing an attempt left
+        # behind before its marker can join a later one.
+        batch = f"b{days[0]:%Y%m%d}-{days[-1]:%Y%m%d}-{uuid.uuid4().hex[:12]}"
         in_batch = F.col("load_date").isin(days)
         cached: list[DataFrame] = []
 
@@ -264,12 +267,11 @@ class Warehouse:
         )
 
         def write(df: DataFrame, name: str, day_col: str) -> None:
-            # Event rows are few next to the landed data (one fact row per
-            # slot and day, one version per changed channel), so each day's
-            # rows are gathered into one file per day partition.
+            # Days are gathered into few files, and a large day is spread over
+            # several tasks.
             (
                 df.withColumn("commit", F.col(day_col))
-                .repartition("commit")
+                .hint("rebalance", "commit")
                 .write.mode("overwrite")
                 .partitionBy("commit")
                 .parquet(f"{self.path(name)}/batch={batch}")
@@ -308,12 +310,22 @@ class Warehouse:
 
     def run(self, days_per_commit: int = 1) -> None:
         """Merge every staged day after the last committed day, in order,
-        ``days_per_commit`` days per batch."""
+        ``days_per_commit`` days per batch.
+
+        With ``on_conflict="fail"``, the days before the first one with
+        conflicting channel snapshots are committed before the load fails."""
         last, _ = self.committed_days()
         pending = [d for d in self.staged_days() if last is None or d > last]
+        bad = None
+        if self.on_conflict == "fail" and pending:
+            staged = self.channel_data().where(F.col("load_date").isin(pending)).drop("load_date")
+            bad = channel_conflicts(staged).agg(F.min("start_date")).first()[0]
+            pending = [d for d in pending if bad is None or d < bad]
         step = max(1, days_per_commit)
         for i in range(0, len(pending), step):
             self.load(pending[i : i + step])
+        if bad is not None:
+            raise ValueError(f"conflicting channel snapshots on {bad}; earlier days are committed")
 
 
 def register_tables(wh: Warehouse, staging_db: str = "staging", star_db: str = "star") -> None:

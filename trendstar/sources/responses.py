@@ -86,9 +86,11 @@ def decoded_items(responses: DataFrame, item: StructType) -> DataFrame:
     """One row per body item with its 1-based position: ``pos`` and ``item``.
 
     Items are counted in body order whatever they hold; a body that is not
-    JSON, or lacks ``items``, yields no rows.
+    JSON, or lacks ``items``, yields no rows.  The body is parsed as the one
+    element of an array, since text after a JSON value is otherwise ignored.
     """
-    body = F.from_json(F.col("body"), _body(item), JSON_OPTIONS)
+    whole = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), ArrayType(_body(item)), JSON_OPTIONS)
+    body = F.when(F.size(whole) == 1, whole[0])
     return responses.select("*", F.posexplode(body["items"]).alias("_pos", "item")).withColumn(
         "pos", (F.col("_pos") + 1).cast("int")
     ).drop("_pos")

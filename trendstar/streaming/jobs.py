@@ -156,52 +156,50 @@ def read_deduped(spark: SparkSession, table: str, columns: list[str]) -> DataFra
 
 # ---------------------------------------------------------------- latest chart
 
-LATEST_CHART_SCHEMA = "region_code STRING, run_label STRING, rank INT, video_id STRING, channel_id STRING, view_count BIGINT"
-
-
 def latest_chart_stream(
     spark: SparkSession, source: str, schema, out: str, checkpoint: str, once: bool = True
 ) -> StreamingQuery:
     """Keep, per region, the rows of the greatest run label seen so far.
 
     Each micro-batch writes a new version of the (small) chart table: the
-    previous version merged with the batch, region by region.  A version is
-    named by its batch id, so a replayed batch rewrites the same version.
+    previous version merged with the batch.  All columns but ``landed_at`` are
+    kept, so that only rows that repeat in full count once.  A version is named
+    by its batch id, so a replayed batch rewrites the same version.
     """
     stream = spark.readStream.schema(schema).parquet(source)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "region_code", "run_label", F.col("rank").try_cast("int").alias("rank"), "video_id", "channel_id",
-            F.col("view_count").try_cast("bigint").alias("view_count"),
-        )
-        previous = latest_chart_version(spark, out, before=batch_id)
-        merged = rows.unionByName(previous)
-        w = Window.partitionBy("region_code")
-        latest = (
-            merged.withColumn("_max", F.max("run_label").over(w))
-            .where(F.col("run_label") == F.col("_max"))
-            .drop("_max")
-            .distinct()
-        )
+        merged = batch.drop("landed_at")
+        if (previous := latest_chart_version(spark, out, before=batch_id)) is not None:
+            merged = merged.unionByName(previous)
+        newest = merged.groupBy("region_code").agg(F.max("run_label").alias("run_label"))
+        latest = merged.join(newest, ["region_code", "run_label"], "left_semi").distinct()
         latest.write.mode("overwrite").parquet(f"{out}/version={batch_id:012d}")
 
     return _run(stream.writeStream.foreachBatch(per_batch), checkpoint, once)
 
 
-def latest_chart_version(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
-    """The newest complete chart table (optionally older than batch ``before``)."""
+def latest_chart_version(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
+    """The newest complete chart table (optionally older than batch ``before``), if any."""
     try:
         versions = spark.read.parquet(out).select("version").distinct()
     except AnalysisException:
-        return spark.createDataFrame([], LATEST_CHART_SCHEMA)
+        return None
     if before is not None:
         versions = versions.where(F.col("version") < before)
     last = versions.agg(F.max("version")).first()[0]
-    if last is None:
-        return spark.createDataFrame([], LATEST_CHART_SCHEMA)
-    return spark.read.parquet(f"{out}/version={last:012d}").select(
-        "region_code", "run_label", "rank", "video_id", "channel_id", "view_count"
+    return None if last is None else spark.read.parquet(f"{out}/version={last:012d}")
+
+
+def latest_chart(spark: SparkSession, out: str) -> DataFrame:
+    """The latest chart of every region, typed."""
+    rows = latest_chart_version(spark, out)
+    if rows is None:
+        schema = "region_code STRING, run_label STRING, rank INT, video_id STRING, channel_id STRING, view_count BIGINT"
+        return spark.createDataFrame([], schema)
+    return rows.select(
+        "region_code", "run_label", F.col("rank").try_cast("int").alias("rank"), "video_id", "channel_id",
+        F.col("view_count").try_cast("bigint").alias("view_count"),
     )
 
 
