@@ -3,22 +3,24 @@
 A passage is any string of ``LENGTH`` bytes.  Sorting every suffix of a corpus
 would move far more than the corpus, so suffixes are first dealt to shards by
 content.  Each passage has an anchor, the part of ``ANCHOR`` bytes with the
-least hash, and equal passages have equal anchors.  Anchors that occur once
-prove the passages around them unique.  For the others, the surrounding text
-goes to the shard of its anchor.
+least hash, and equal passages have equal anchors.  The passages that share an
+anchor make up its surroundings.  Only digests of these are shuffled at first:
+surroundings that occurred before are repeats as a whole, and an anchor that
+always has the same surroundings needs no further look.  What is left, the
+first of each of an anchor's different surroundings, goes to its shard as text.
 
 A shard sorts its suffixes by prefix doubling: ranks by the first eight bytes
 are refined with the ranks further on, and only suffixes that still tie are
 sorted again.  Since only prefixes of ``LENGTH`` bytes matter, refinement stops
 there, and suffixes of equal rank are the equal passages.  The earliest of them
-stays.  An anchor with very many occurrences is spread over several shards,
-whose earliest passages are then merged by digest.
+stays.  An anchor with very many different surroundings is spread over several
+shards, whose earliest passages are then merged by digest.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,8 @@ from trendstar.llm.groups import whole_groups
 from trendstar.tables import read_table
 
 LENGTH = 100
-ANCHOR = 24
-#: Passages that share an anchor in one shard, about.
+ANCHOR = 32
+#: Different surroundings of one anchor in one shard.
 SHARD_ROWS = 20_000
 #: Bytes hashed at a time; longer texts are cut with an overlap.
 SEGMENT = 1 << 22
@@ -47,11 +49,12 @@ def _hashes(text: np.ndarray, size: int) -> np.ndarray:
     return whole if size == 2 * half else whole[:-1] * power(1) + text[size - 1 :] + np.uint64(1)
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, first, last): each anchor and the range of passage starts it stands for."""
+def anchors(text: bytes) -> tuple[np.ndarray, ...]:
+    """(hash, digest, first, last): each anchor, what surrounds it, and the range of passage starts it stands for."""
     if len(text) < LENGTH:
-        return tuple(np.zeros(0, np.int64) for _ in range(3))
+        return tuple(np.zeros(0, np.int64) for _ in range(4))
     hashes = _hashes(np.frombuffer(text, np.uint8), ANCHOR)
+    wide = hashes[:-ANCHOR] * np.uint64(0xD6E8FEB86659FD93) + hashes[ANCHOR:]
     hashes ^= hashes >> np.uint64(29)
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
     places = np.arange(len(hashes), dtype=np.uint64)
@@ -64,15 +67,21 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     least = np.minimum(least[:starts], least[span - width :][:starts])
     at = (least & np.uint64(0xFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.diff(at, prepend=-1))
-    return hashes[at[first]].view(np.int64), first, np.append(first[1:], starts) - 1
+    last = np.append(first[1:], starts) - 1
+    # Three parts of 2 * ANCHOR bytes cover the surroundings, which have fewer than 2 * LENGTH - ANCHOR.
+    tail = last + LENGTH - 2 * ANCHOR
+    digest = hashes[at[first]]
+    for part in (wide[first], wide[(first + tail) // 2], wide[tail], (tail - first).astype(np.uint64)):
+        digest = (digest ^ digest >> np.uint64(31)) * np.uint64(0x94D049BB133111EB) + part
+    return hashes[at[first]].view(np.int64), digest.view(np.int64), first, last
 
 
-def text_anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def text_anchors(text: bytes) -> tuple[np.ndarray, ...]:
     """``anchors`` of a text of any length."""
     parts = []
     for start in range(0, max(1, len(text) - LENGTH + 1), SEGMENT):
-        found = anchors(text[start : start + SEGMENT + LENGTH - 1])
-        parts.append((found[0], found[1] + start, found[2] + start))
+        anchor, digest, first, last = anchors(text[start : start + SEGMENT + LENGTH - 1])
+        parts.append((anchor, digest, first + start, last + start))
     return parts[0] if len(parts) == 1 else tuple(map(np.concatenate, zip(*parts)))
 
 
@@ -122,23 +131,127 @@ def _runs(row: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return row[at], start[at], start[np.append(at[1:], len(row)) - 1]
 
 
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before it; the first does."""
+    new = np.zeros(len(columns[0]), bool)
+    new[:1] = True
+    for column in columns:
+        new[1:] |= column[1:] != column[:-1]
+    return new
+
+
+def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's anchors.  Of equal surroundings in a batch, all but the first are known repeats."""
+    for batch in batches:
+        found = [text_anchors(text)[:2] for text in batch["text"].to_pylist()]
+        if not found:
+            continue
+        own = np.repeat(np.arange(len(found)), [len(x[0]) for x in found])
+        anchor, digest = map(np.concatenate, zip(*found))
+        key, mark = batch["key"].to_numpy()[own], batch["mark"].to_numpy()[own]
+        order = np.lexsort((mark, key, digest, anchor))
+        columns = [x[order] for x in (key, mark, anchor, digest)]
+        once = _changes(*columns)
+        known = ~_changes(*columns[2:])
+        yield pa.RecordBatch.from_arrays([pa.array(x[once]) for x in (*columns, known)], ["key", "mark", "anchor", "digest", "known"])
+
+
+def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tell repeated surroundings (shard -1) from those to compare as text (shard 0, or 1 and up if spread).
+
+    Rows come sorted by anchor, digest and document.  At most ``SHARD_ROWS``
+    rows of an anchor are held until its number of surroundings is known.
+    """
+    names = ["key", "mark", "anchor", "digest"]
+    before = np.zeros((4, 0), np.int64)
+    held = np.zeros((4, 0), np.int64)
+    spread, sent = None, 0
+
+    def rows(found: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
+        columns = [found[0], found[1], found[3], shard.astype(np.int32)]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "mark", "digest", "shard"])
+
+    for batch in batches:
+        every = np.stack([batch[c].to_numpy() for c in names])
+        known = batch["known"].to_numpy(zero_copy_only=False)
+        yield rows(every[:, known], np.full(known.sum(), -1))
+        fresh = np.concatenate([before, every[:, ~known]], axis=1)
+        if not fresh.shape[1]:
+            continue
+        head, once = _changes(fresh[2], fresh[3]), _changes(*fresh)
+        head[: before.shape[1]] = once[: before.shape[1]] = False
+        if before.shape[1] and fresh.shape[1] > 1:
+            head[1] = (fresh[2:, 1] != fresh[2:, 0]).any()
+        before = fresh[:, -1:]
+        copies = fresh[:, once & ~head]
+        yield rows(copies, np.full(copies.shape[1], -1))
+        held = np.concatenate([held, fresh[:, head]], axis=1)
+        if spread is not None:
+            more = held[2] == spread
+            yield rows(held[:, more], 1 + (sent + np.arange(more.sum())) // SHARD_ROWS)
+            sent += more.sum()
+            held = held[:, ~more]
+        last = held[2] == before[2, 0]
+        yield _several(held[:, ~last], rows)
+        held = held[:, last]
+        if held.shape[1] > SHARD_ROWS:
+            spread, sent = held[2, 0], held.shape[1]
+            yield rows(held, 1 + np.arange(sent) // SHARD_ROWS)
+            held = held[:, :0]
+    yield _several(held, rows)
+
+
+def _several(held: np.ndarray, rows: Callable[[np.ndarray, np.ndarray], pa.RecordBatch]) -> pa.RecordBatch:
+    """Rows of the anchors with several surroundings."""
+    group = np.cumsum(_changes(held[2])) - 1
+    found = held[:, np.bincount(group)[group] > 1] if len(group) else held
+    return rows(found, np.zeros(found.shape[1]))
+
+
+def _cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text around anchors to compare, and the parts of documents that are known repeats."""
+    for batch in batches:
+        for at, text in enumerate(batch["text"].to_pylist()):
+            anchor, digest, first, last = text_anchors(text)
+            shard = np.full(len(anchor), -2)
+            parts = batch["parts"][at].values
+            if parts is not None and len(parts):
+                told, shards = parts.field("digest").to_numpy(), parts.field("shard").to_numpy()
+                order = np.lexsort((shards, told))
+                told, shards = told[order], shards[order]
+                place = np.minimum(np.searchsorted(told, digest), len(told) - 1)
+                shard = np.where(told[place] == digest, shards[place], -2)
+            again = np.ones(len(anchor), bool)
+            again[np.unique(digest, return_index=True)[1]] = False
+            shard[again] = -1
+            repeats = _joined(first[shard == -1], last[shard == -1] + LENGTH)
+            compare = np.flatnonzero(shard >= 0)
+            begin = np.concatenate([repeats[0], first[compare]])
+            end = np.concatenate([repeats[1], last[compare] + LENGTH])
+            bodies = [None] * len(repeats[0]) + [text[a : b + LENGTH] for a, b in zip(first[compare].tolist(), last[compare].tolist())]
+            # Repeats need no partner; any number deals them out.
+            anchor = np.concatenate([repeats[0] ^ batch["mark"][at].as_py(), anchor[compare]])
+            shard = np.concatenate([np.full(len(repeats[0]), -1), shard[compare]]).astype(np.int32)
+            own = pa.array(np.full(len(bodies), at))
+            columns = [batch["key"].take(own), batch["mark"].take(own), *map(pa.array, (anchor, shard, begin, end)), pa.array(bodies, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "mark", "anchor", "shard", "begin", "end", "body"])
+
+
+def _joined(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges in order of both ends, with those that touch joined."""
+    new = np.append(True, begin[1:] > end[:-1])[: len(begin)]
+    return begin[new], end[np.append(new[1:], True)[: len(end)]]
+
+
 def _shard(table: pa.Table) -> pa.RecordBatch:
-    """Covered parts of the texts of whole groups, and digests where a group has other shards."""
-    bodies = table["body"].to_pylist()
-    key, mark, low, shards = (table[c].to_numpy() for c in ("key", "mark", "first", "shards"))
+    """Covered parts of the texts of whole groups, and digests where an anchor has other shards."""
+    key, mark, low, high, shard = (table[c].to_numpy() for c in ("key", "mark", "begin", "end", "shard"))
     order = np.lexsort((low, mark, key))
-    new = np.append(False, np.any([np.diff(x[order]) != 0 for x in (key, mark, low)], axis=0))
     place = np.empty(len(key), np.int64)
-    place[order] = np.cumsum(new)
-    earliest: dict[bytes, int] = {}
-    for at in order.tolist():
-        earliest.setdefault(bodies[at], at)
-    heads = np.array(sorted(earliest.values()))
-    # One text around an anchor holds each of its passages once.
-    _, group, several = np.unique(table["anchor"].to_numpy()[heads], return_inverse=True, return_counts=True)
-    heads = heads[(several[group] > 1) | (shards[heads] > 1)]
-    sizes = np.array([len(bodies[k]) for k in heads], np.int64)
-    text = np.frombuffer(b"".join([bodies[k] for k in heads]), np.uint8)
+    place[order] = np.cumsum(_changes(key[order], mark[order], low[order])) - 1
+    known, heads = np.flatnonzero(shard < 0), np.flatnonzero(shard >= 0)
+    sizes = (high - low)[heads]
+    text = np.frombuffer(b"".join(table["body"].take(pa.array(heads)).to_pylist()), np.uint8)
     counts = sizes - LENGTH + 1
     row = np.repeat(heads, counts)
     within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -147,14 +260,11 @@ def _shard(table: pa.Table) -> pa.RecordBatch:
     first = np.full(len(text) + 1, len(key), np.int64)
     np.minimum.at(first, rank, place[row])
     later = first[rank] != place[row]
-    copies = np.flatnonzero([place[at] != place[earliest[body]] for at, body in enumerate(bodies)])
     own, begin, end = _runs(row[later], (low[row] + within)[later])
-    own = np.concatenate([own, copies])
-    begin = np.concatenate([begin, low[copies]])
-    end = np.concatenate([end + LENGTH, [low[k] + len(bodies[k]) for k in copies]]).astype(np.int64)
+    own, begin, end = np.concatenate([own, known]), np.concatenate([begin, low[known]]), np.concatenate([end + LENGTH, high[known]])
     digest = key[own] * 31 + mark[own] + begin, end
     covered = np.ones(len(own), bool)
-    kept = np.flatnonzero(~later & (shards[row] > 1))
+    kept = np.flatnonzero(~later & (shard[row] > 0))
     if len(kept):
         data = text.tobytes()
         digests = b"".join([hashlib.blake2b(data[s : s + LENGTH], digest_size=16).digest() for s in starts[kept].tolist()])
@@ -168,46 +278,6 @@ def _shard(table: pa.Table) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "mark", "begin", "end", "covered", "a", "b"])
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compress texts before they are shuffled."""
-    for batch in batches:
-        texts = [x.as_py().encode("utf-8", "surrogatepass") for x in batch["text"]]
-        packed = pa.array([pa.compress(t, "zstd", asbytes=True) for t in texts], pa.binary())
-        columns = [batch["key"], batch["mark"], pa.array(map(len, texts), pa.int64()), packed]
-        yield pa.RecordBatch.from_arrays(columns, ["key", "mark", "size", "packed"])
-
-
-def _texts(batch: pa.RecordBatch) -> Iterator[bytes]:
-    for size, packed in zip(batch["size"].to_pylist(), batch["packed"]):
-        yield pa.decompress(packed.as_buffer(), size, "zstd", asbytes=True)
-
-
-def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [text_anchors(x.as_py().encode("utf-8", "surrogatepass"))[0] for x in batch["text"]]
-        if found:
-            own = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
-            yield pa.RecordBatch.from_arrays([batch["key"].take(own), pa.array(np.concatenate(found))], ["key", "anchor"])
-
-
-def _cut_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text around each repeated anchor of a document."""
-    for batch in batches:
-        for at, text in enumerate(_texts(batch)):
-            parts = batch["parts"][at].values
-            repeated, shards = parts.field("anchor").to_numpy(), parts.field("shards").to_numpy()
-            order = np.argsort(repeated)
-            repeated, shards = repeated[order], shards[order]
-            anchor, first, last = text_anchors(text)
-            place = np.minimum(np.searchsorted(repeated, anchor), len(repeated) - 1)
-            met = repeated[place] == anchor
-            anchor, first, last, place = anchor[met], first[met], last[met], place[met]
-            bodies = [text[a:b] for a, b in zip(first.tolist(), (last + LENGTH).tolist())]
-            own = pa.array(np.full(len(bodies), at))
-            columns = [batch["key"].take(own), batch["mark"].take(own), *map(pa.array, (anchor, shards[place], first)), pa.array(bodies, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "mark", "anchor", "shards", "first", "body"])
-
-
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table, _ in whole_groups(batches, ["anchor", "shard"]):
         yield _shard(table)
@@ -216,9 +286,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _keep_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for text, mark, parts in zip(_texts(batch), batch["mark"].to_pylist(), batch["parts"]):
+        for text, parts in zip(batch["text"].to_pylist(), batch["parts"].to_pylist()):
             kept, spans, at = [], [], 0
-            for part in sorted((p["begin"], p["end"]) for p in parts.as_py() or [] if p["mark"] == mark):
+            for part in sorted((p["begin"], p["end"]) for p in parts or []):
                 if spans and part[0] <= spans[-1][1]:
                     spans[-1][1] = max(spans[-1][1], part[1])
                 else:
@@ -242,30 +312,28 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     Documents that share a ``doc_id`` are ordered by a hash of their text, and
     repeated rows count as one document.  A null text is empty.
     """
-    rows = documents.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("key"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    )
-    rows = rows.select("key", F.xxhash64("text").alias("mark"), "text")
-    found = rows.select("key", "text").mapInArrow(_find_anchors, "key long, anchor long").repartition("anchor")
-    repeated = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("key"), F.xxhash64(text).alias("mark"), text.cast("binary").alias("text"))
+    found = rows.mapInArrow(_find_anchors, "key long, mark long, anchor long, digest long, known boolean")
+    # Known repeats only pass through, so that a frequent anchor's rows spread.
+    met = found.repartition(F.when(F.col("known"), F.col("mark")).otherwise(F.col("anchor"))).sortWithinPartitions("anchor", "digest", "key", "mark")
     parts = (
-        found.join(repeated, "anchor")
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("anchor", F.ceil(F.col("n") / SHARD_ROWS).alias("shards"))).alias("parts"))
+        met.mapInArrow(_settle, "key long, mark long, digest long, shard int")
+        .groupBy("key", "mark")
+        .agg(F.collect_list(F.struct("digest", "shard")).alias("parts"))
     )
-    texts = rows.mapInArrow(_packed, "key long, mark long, size long, packed binary").repartition("key")
-    bodies = texts.join(parts.hint("shuffle_hash"), "key").select("key", "mark", "size", "packed", "parts")
+    texts = rows.repartition("key", "mark")
     dealt = (
-        bodies.mapInArrow(_cut_bodies, "key long, mark long, anchor long, shards long, first long, body binary")
-        .withColumn("shard", F.pmod(F.xxhash64("key", "first"), "shards"))
+        texts.join(parts.hint("shuffle_hash"), ["key", "mark"], "left")
+        .mapInArrow(_cut_surroundings, "key long, mark long, anchor long, shard int, begin long, end long, body binary")
         .repartition("anchor", "shard")
         .sortWithinPartitions("anchor", "shard")
     )
     compared = dealt.mapInArrow(_compare, "key long, mark long, begin long, end long, covered boolean, a long, b long")
     order = F.row_number().over(Window.partitionBy("a", "b").orderBy(F.desc("covered"), "key", "mark", "begin"))
     covered = compared.withColumn("_n", order).where("covered or _n > 1")
-    removed = covered.groupBy("key").agg(F.collect_set(F.struct("mark", "begin", "end")).alias("parts"))
-    rest = texts.join(removed.hint("shuffle_hash"), "key", "left").select("key", "mark", "size", "packed", "parts")
+    removed = covered.groupBy("key", "mark").agg(F.collect_list(F.struct("begin", "end")).alias("parts"))
+    rest = texts.join(removed.hint("shuffle_hash"), ["key", "mark"], "left")
     done = rest.mapInArrow(_keep_rest, "key long, n_bytes long, spans array<array<long>>, kept binary")
     return done.select(F.when(F.col("key") != LAST, F.col("key")).alias("doc_id"), "n_bytes", "spans", "kept")
 
