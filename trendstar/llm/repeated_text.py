@@ -229,8 +229,7 @@ def _cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             begin = np.concatenate([repeats[0], first[compare]])
             end = np.concatenate([repeats[1], last[compare] + LENGTH])
             bodies = [None] * len(repeats[0]) + [text[a : b + LENGTH] for a, b in zip(first[compare].tolist(), last[compare].tolist())]
-            # Repeats need no partner; any number deals them out.
-            anchor = np.concatenate([repeats[0] ^ batch["mark"][at].as_py(), anchor[compare]])
+            anchor = np.concatenate([repeats[0], anchor[compare]])
             shard = np.concatenate([np.full(len(repeats[0]), -1), shard[compare]]).astype(np.int32)
             own = pa.array(np.full(len(bodies), at))
             columns = [batch["key"].take(own), batch["mark"].take(own), *map(pa.array, (anchor, shard, begin, end)), pa.array(bodies, pa.binary())]
@@ -316,7 +315,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("key"), F.xxhash64(text).alias("mark"), text.cast("binary").alias("text"))
     found = rows.mapInArrow(_find_anchors, "key long, mark long, anchor long, digest long, known boolean")
     # Known repeats only pass through, so that a frequent anchor's rows spread.
-    met = found.repartition(F.when(F.col("known"), F.col("mark")).otherwise(F.col("anchor"))).sortWithinPartitions("anchor", "digest", "key", "mark")
+    met = found.repartition(F.when(F.col("known"), F.xxhash64("key", "anchor")).otherwise(F.col("anchor"))).sortWithinPartitions("anchor", "digest", "key", "mark")
     parts = (
         met.mapInArrow(_settle, "key long, mark long, digest long, shard int")
         .groupBy("key", "mark")
@@ -326,6 +325,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     dealt = (
         texts.join(parts.hint("shuffle_hash"), ["key", "mark"], "left")
         .mapInArrow(_cut_surroundings, "key long, mark long, anchor long, shard int, begin long, end long, body binary")
+        .withColumn("anchor", F.when(F.col("shard") < 0, F.xxhash64("key", "mark", "begin")).otherwise(F.col("anchor")))
         .repartition("anchor", "shard")
         .sortWithinPartitions("anchor", "shard")
     )
