@@ -6,7 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from tests.compare import duck_rows
 from trendstar import tables
 from trendstar.plans import approx
-from trendstar.plans.reach import score_entries
+from trendstar.plans.reach import score_entries, with_channel_features
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -74,8 +74,21 @@ def test_region_similarity(spark, root):
 
 
 def test_top10_reach_model_ranks_held_out_entries(spark, root):
-    scored, train = score_entries(tables.chart_rows(spark, root))
+    scored, train = score_entries(tables.chart_rows(spark, root), tables.channel_snapshots(spark, root))
     assert train.count() > 0 and scored.count() > 0
     assert scored.where("p_top10 < 0 OR p_top10 > 1").count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_top10", labelCol="label").evaluate(scored)
     assert auc >= 0.75
+
+
+def test_channel_features_use_only_snapshots_extracted_by_the_entry(spark):
+    entries = spark.createDataFrame(
+        [("v1", "a", 1000), ("v2", "a", 3000), ("v3", "a", 10), ("v4", None, 1000)], "video_id string, channel_id string, entry_t long"
+    )
+    snapshots = spark.createDataFrame(
+        [("a", 500, "9", "5", "1"), ("a", 2000, "99", "x", None), (None, 1, "7", "7", "7")],
+        "channel_id string, t long, subscriber_count string, view_count string, video_count string",
+    ).selectExpr("*", "timestamp_seconds(t) AS extracted_at")
+    rows = with_channel_features(entries, snapshots).collect()
+    got = {r.video_id: (r.channel_known, round(10 ** (r.log_subscribers / 2.302585093)), round(2.718281828**r.log_channel_views)) for r in rows}
+    assert got == {"v1": (1.0, 10, 6), "v2": (1.0, 100, 1), "v3": (0.0, 1, 1), "v4": (0.0, 1, 1)}
