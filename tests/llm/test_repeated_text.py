@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from trendstar.llm import repeated_text as repeats
@@ -41,3 +42,26 @@ def test_no_documents_and_repeated_rows(spark):
     text = "".join(random.Random(1).choices("abcdef", k=300))
     rows = repeats.without_repeats(spark.createDataFrame([(1, text), (1, text), (2, text), (None, text)], schema)).collect()
     assert sorted((r.doc_id or 9, len(r.kept)) for r in rows) == [(1, 300), (1, 300), (2, 0), (9, 0)]
+
+
+def test_surroundings_spread_over_shards_and_batches(monkeypatch):
+    monkeypatch.setattr(repeats, "SHARD_ROWS", 3)
+    # (anchor, digest, key): one anchor with one digest, one with two, one with seven, some repeated.
+    rows = [(1, 1, k) for k in range(4)] + [(2, 1, 0), (2, 1, 5), (2, 2, 3)] + [(3, d, k) for d in range(7) for k in (1, 2)] + [(4, 1, 1)]
+    for size in (1, 2, 5, 100):
+        batches = [
+            pa.RecordBatch.from_pylist([{"key": k, "mark": 0, "anchor": a, "digest": 10 * a + d, "known": False} for a, d, k in rows[i : i + size]])
+            for i in range(0, len(rows), size)
+        ]
+        got = sorted((r["digest"], r["key"], r["shard"]) for b in repeats._settle(iter(batches)) for r in b.to_pylist())
+        copies = [(11, k, -1) for k in (1, 2, 3)] + [(21, 5, -1)] + [(30 + d, 2, -1) for d in range(7)]
+        # A group that ends within the batch is small enough for one shard.
+        spread = [(30 + d, 1, 0 if size == 100 else 1 + d // 3) for d in range(7)]
+        assert got == sorted([*copies, (21, 0, 0), (22, 3, 0), *spread])
+
+
+def test_texts_longer_than_a_segment(monkeypatch):
+    text = bytes(random.Random(3).choices(range(97, 123), k=2000))
+    monkeypatch.setattr(repeats, "SEGMENT", 300)
+    _, _, first, last = repeats.text_anchors(text)
+    assert [s for a, b in zip(first, last) for s in range(a, b + 1)] == list(range(1901))

@@ -160,7 +160,8 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tell repeated surroundings (shard -1) from those to compare as text (shard 0, or 1 and up if spread).
 
     Rows come sorted by anchor, digest and document.  At most ``SHARD_ROWS``
-    rows of an anchor are held until its number of surroundings is known.
+    rows of an anchor and one batch are held until it is known whether they
+    are few enough for one shard.
     """
     names = ["key", "mark", "anchor", "digest"]
     before = np.zeros((4, 0), np.int64)
