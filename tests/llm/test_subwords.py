@@ -57,3 +57,11 @@ def test_grams_do_not_depend_on_neighbouring_words():
     together = subwords.word_grams(["ab", "xyz", "ß"])
     alone = [subwords.word_grams([w])[1].tolist() for w in ("ab", "xyz", "ß")]
     assert [sorted(together[1][together[0] == k].tolist()) for k in range(3)] == [sorted(a) for a in alone]
+
+
+def test_repeated_words_count_once():
+    rng = random.Random(3)
+    texts = [_text(rng, "aa", 3 * (i % 2)) for i in range(300)]
+    model = subwords.train(texts, [i % 2 for i in range(300)], neutral=30)
+    once, often = model.probabilities(["kalo mitu", "kalo mitu " * 500])
+    assert (once == often).all() and once[1] < 0.7

@@ -1,8 +1,8 @@
 """A text classifier on averaged subword embeddings with a linear softmax.
 
 A word is the bag of its character n-grams, each hashed to one of a fixed
-number of embedding rows.  A text is the average of its words.  Embeddings and
-softmax are trained together by stochastic gradient descent in numpy.  After
+number of embedding rows.  A text is the average of its different words, so one
+that is repeated all over does not outweigh the rest.  Embeddings and softmax are trained together by stochastic gradient descent in numpy.  After
 training, the product of embeddings and softmax gives every n-gram its share
 of each class, so scoring a text is averaging the shares of its words.
 """
@@ -57,14 +57,13 @@ def word_grams(words: list[str], buckets: int = BUCKETS) -> tuple[np.ndarray, np
     return np.concatenate(owners), np.concatenate(found).astype(np.int64)
 
 
-def _bag(text: str | None, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """(bucket, weight) of a text; the weights of a text with words add up to one."""
-    words = words_of(text)
+def _bag(text: str | None, buckets: int, neutral: int) -> tuple[np.ndarray, np.ndarray]:
+    """(bucket, weight) of a text that also has ``neutral`` words without weight."""
+    words = list(dict.fromkeys(words_of(text)))
     if not words:
         return np.zeros(0, np.int64), np.zeros(0, np.float32)
-    distinct, counts = np.unique(np.array(words, object), return_counts=True)
-    word, bucket = word_grams(distinct.tolist(), buckets)
-    weight = (counts / np.bincount(word))[word] / len(words)
+    word, bucket = word_grams(words, buckets)
+    weight = (1 / np.bincount(word))[word] / (len(words) + neutral)
     sums = np.bincount(bucket, weight)
     own = np.flatnonzero(sums)
     return own.astype(np.uint32), sums[own].astype(np.float32)
@@ -72,11 +71,16 @@ def _bag(text: str | None, buckets: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class SubwordModel:
-    """Shares of each n-gram bucket in the class scores, and the classes."""
+    """Shares of each n-gram bucket in the class scores, and the classes.
+
+    ``neutral`` words that say nothing are added to every text, so that a text of
+    a few words needs stronger ones to leave the average.
+    """
 
     classes: list
     shares: np.ndarray
     bias: np.ndarray
+    neutral: int = 0
     _index: dict = field(default_factory=dict, repr=False)
     _table: np.ndarray | None = field(default=None, repr=False)
 
@@ -105,14 +109,14 @@ class SubwordModel:
         while start < len(texts):
             held, size, stop = [], 0, start
             while stop < len(texts) and size < 50_000:
-                held.append(words_of(texts[stop]))
+                held.append(list(dict.fromkeys(words_of(texts[stop]))))
                 size += len(held[-1])
                 stop += 1
             self._learn(set().union(*held))
             for at, words in enumerate(held, start):
                 if words:
                     rows = np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))
-                    out[at] += self._table[rows].mean(0, dtype=np.float64)
+                    out[at] += self._table[rows].sum(0, dtype=np.float64) / (len(words) + self.neutral)
             start = stop
         out = np.exp(out - out.max(1, keepdims=True))
         return out / out.sum(1, keepdims=True)
@@ -125,12 +129,13 @@ def train(
     rate: float = 0.5,
     batch: int = 32,
     buckets: int = BUCKETS,
+    neutral: int = 0,
     seed: int = 0,
 ) -> SubwordModel:
     """Fit embeddings and softmax together with Adagrad steps on small batches."""
     classes = sorted(set(labels))
     target = np.array([classes.index(x) for x in labels])
-    bags = [_bag(t, buckets) for t in texts]
+    bags = [_bag(t, buckets, neutral) for t in texts]
     rng = np.random.default_rng(seed)
     embed = rng.uniform(-1, 1, (buckets, DIMENSIONS)).astype(np.float32) / DIMENSIONS
     soft, bias = np.zeros((DIMENSIONS, len(classes)), np.float32), np.zeros(len(classes), np.float32)
@@ -165,7 +170,7 @@ def train(
             embed[seen] -= rate * slopes[0] / np.sqrt(past[0][seen])[:, None]
             soft -= rate * 0.2 * slopes[1] / np.sqrt(past[1])[:, None]
             bias -= rate * 0.2 * slopes[2] / np.sqrt(past[2])
-    return SubwordModel(classes, embed @ soft, bias.astype(np.float64))
+    return SubwordModel(classes, embed @ soft, bias.astype(np.float64), neutral)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -7,6 +7,7 @@ they score alike without being in the training texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from trendstar.tables import read_table
 #: Labelled documents to learn from; more are sampled down to about this many.
 TRAINING_ROWS = 16_000
 REJECT_FROM = 0.3
+#: Neutral words added to every text (see ``SubwordModel``).
+NEUTRAL_WORDS = 30
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> SubwordModel:
@@ -29,7 +32,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING
     """
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    return fit(texts.join(sampled(known, rows), "doc_id"), train)
+    return fit(texts.join(sampled(known, rows), "doc_id"), partial(train, neutral=NEUTRAL_WORDS))
 
 
 def _scores(model: SubwordModel, texts: pa.Array) -> np.ndarray:
