@@ -65,14 +65,20 @@ def test_channel_changes_compare_with_last_emitted(spark):
     batches = [
         [("c", "n", None, "IN", 10, 5, 1, d, t), ("c", "n", None, "IN", 10, 5, 1, d, t)],
         [("c", "n", None, "IN", 10, None, 1, d, t + dt.timedelta(hours=1))],
-        [("c", "n", None, "IN", 11, 5, 1, d, t + dt.timedelta(hours=2))],
+        [
+            ("c", "n", None, "IN", 11, 5, 1, d, t + dt.timedelta(hours=2)),
+            ("e", "n", None, "IN", 21, 5, 1, d, t + dt.timedelta(hours=1)),
+            ("e", "n", None, "IN", 20, 5, 1, d, t),
+            (None, "n", None, "IN", 30, 5, 1, d, t),
+        ],
+        [(None, "n", None, "IN", 30, 5, 1, d, t + dt.timedelta(hours=3))],
     ]
     src_schema = spark.createDataFrame([], schema).schema
     for b in batches:
         spark.createDataFrame(b, schema).write.mode("append").parquet(f"{base}/src")
         jobs.channel_change_stream(spark, f"{base}/src", src_schema, f"{base}/table", f"{base}/ck")
-    got = sorted((r["view_count"], r["change"]) for r in spark.read.parquet(f"{base}/table").collect())
-    assert got == [(10, "new"), (11, "changed")]
+    got = sorted((r["view_count"], r["change"]) for r in jobs.channel_changes(spark, f"{base}/table").collect())
+    assert got == [(10, "new"), (11, "changed"), (20, "new"), (21, "changed"), (30, "new")]
 
 
 def test_landing_ingest_can_move_consumed_files_aside(spark):

@@ -3,13 +3,9 @@ latest charts, channel change events, first sightings and hourly counts."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from trendstar.functions.time import run_time
@@ -119,7 +115,7 @@ def dedup_landing_stream(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("_key", _copy_key())
-        state = _dedup_state_before(spark, f"{table}/_state", batch_id)
+        state = _state_before(spark, f"{table}/_state", batch_id, "_key STRING, _last TIMESTAMP")
         firsts = rows.dropDuplicates(["_key", "landed_at"])
         seeded = firsts.join(state, "_key", "left")
         w = Window.partitionBy("_key").orderBy("landed_at")
@@ -138,8 +134,9 @@ def dedup_landing_stream(
     return _run(stream.writeStream.foreachBatch(per_batch), checkpoint, once)
 
 
-def _dedup_state_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    empty = spark.createDataFrame([], "_key STRING, _last TIMESTAMP")
+def _state_before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
+    """The state that the last batch before ``batch_id`` left, with the columns of ``schema``; empty if none."""
+    empty = spark.createDataFrame([], schema)
     try:
         versions = spark.read.parquet(path).select("version").distinct().where(F.col("version") < batch_id)
     except AnalysisException:
@@ -147,7 +144,7 @@ def _dedup_state_before(spark: SparkSession, path: str, batch_id: int) -> DataFr
     last = versions.agg(F.max("version")).first()[0]
     if last is None:
         return empty
-    return spark.read.parquet(f"{path}/version={last:012d}").select("_key", "_last")
+    return spark.read.parquet(f"{path}/version={last:012d}").select(*empty.columns)
 
 
 def read_deduped(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
@@ -212,46 +209,73 @@ CHANGE_SCHEMA = (
 TRACKED = ["view_count", "subscriber_count", "video_count"]
 
 
-def _changes_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    last = state.get if state.exists else None
-    frames = [b for b in batches]
-    if not frames:
-        return
-    pdf = pd.concat(frames).drop_duplicates()
-    pdf = pdf.assign(_v=pdf["view_count"].isna()).sort_values(
-        ["extracted_at", "load_date", "_v", "view_count"], ascending=[True, True, False, True], kind="stable"
-    )
-    out = []
-    for row in pdf.itertuples(index=False):
-        vals = tuple(None if pd.isna(getattr(row, c)) else int(getattr(row, c)) for c in TRACKED)
-        if last is None:
-            change = "new"
-        elif any(a is not None and b is not None and a != b for a, b in zip(vals, last[1:])):
-            change = "changed"
-        else:
-            continue
-        last = (True, *vals)
-        out.append((row.channel_id, row.load_date, row.extracted_at, *vals, change))
-    if last is not None:
-        state.update(last)
-    if out:
-        yield pd.DataFrame(out, columns=["channel_id", "load_date", "extracted_at", *TRACKED, "change"])
+_VALUES = "struct<view_count:bigint,subscriber_count:bigint,video_count:int>"
+_EVENT = (
+    "struct<load_date:date,extracted_at:timestamp,view_count:bigint,subscriber_count:bigint,"
+    "video_count:int,change:string>"
+)
+
+
+def _change_events(rows: Column, last: Column) -> Column:
+    """The events of one channel's ordered ``rows`` and its last emitted counters.
+
+    ``last`` is null if the channel is new.  A null counter never differs.
+    """
+
+    def follow(state: Column, row: Column) -> Column:
+        before = state["last"]
+        differs = F.lit(False)
+        for c in TRACKED:
+            differs = differs | F.coalesce(row[c] != before[c], F.lit(False))
+        change = F.when(before.isNull(), "new").when(differs, "changed")
+        event = F.struct(row["load_date"], row["extracted_at"], *[row[c] for c in TRACKED], change).cast(_EVENT)
+        emitted = F.struct(
+            F.struct(*[row[c] for c in TRACKED]).cast(_VALUES).alias("last"),
+            F.concat(state["events"], F.array(event)).alias("events"),
+        )
+        return F.when(change.isNull(), state).otherwise(emitted)
+
+    start = F.struct(last.cast(_VALUES).alias("last"), F.array().cast(f"array<{_EVENT}>").alias("events"))
+    return F.aggregate(rows, start, follow)
 
 
 def channel_change_stream(
     spark: SparkSession, source: str, schema, table: str, checkpoint: str, once: bool = True
 ) -> StreamingQuery:
     """Emit 'new' for a channel's first snapshot and 'changed' when a tracked
-    counter differs from the last emitted row (nulls never differ)."""
-    stream = spark.readStream.schema(schema).parquet(source).select(
-        "channel_id", "load_date", "extracted_at", *TRACKED
-    )
-    events = stream.groupBy("channel_id").applyInPandasWithState(
-        _changes_state, CHANGE_SCHEMA, "seen BOOLEAN, view_count LONG, subscriber_count LONG, video_count LONG",
-        "append", GroupStateTimeout.NoTimeout,
-    )
-    writer = events.writeStream.format("parquet").option("path", table).outputMode("append")
-    return _run(writer, checkpoint, once)
+    counter differs from the last emitted row (nulls never differ).
+
+    The carried state is one row per channel with its last emitted counters,
+    written as a new version per batch id; events are written per batch id, so
+    a replayed batch overwrites its own output.  Rows without a channel count
+    as one channel.
+    """
+    stream = spark.readStream.schema(schema).parquet(source)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        state = _state_before(spark, f"{table}/_state", batch_id, f"channel_id STRING, _last {_VALUES}")
+        columns = ["extracted_at", "load_date", *TRACKED]
+        rows = batch.select("channel_id", *columns).distinct()
+        channels = rows.groupBy("channel_id").agg(F.array_sort(F.collect_list(F.struct(*columns))).alias("_rows"))
+        known = state.withColumnRenamed("channel_id", "_known")
+        joined = channels.join(known, F.col("channel_id").eqNullSafe(F.col("_known")), "full")
+        scanned = joined.select(
+            F.coalesce("channel_id", "_known").alias("channel_id"),
+            _change_events(F.coalesce("_rows", F.array()), F.col("_last")).alias("_scan"),
+        )
+        version = f"{table}/_state/version={batch_id:012d}"
+        scanned.select("channel_id", F.col("_scan.last").alias("_last"), F.col("_scan.events").alias("_events")).write.mode(
+            "overwrite"
+        ).parquet(version)
+        events = spark.read.parquet(version).select("channel_id", F.explode("_events").alias("_e"))
+        _batch_write(events.select("channel_id", "_e.*"), table, batch_id)
+
+    return _run(stream.writeStream.foreachBatch(per_batch), checkpoint, once)
+
+
+def channel_changes(spark: SparkSession, table: str) -> DataFrame:
+    """All change events emitted so far."""
+    return read_batches(spark, table, CHANGE_SCHEMA)
 
 
 # ---------------------------------------------------------------- first sightings
