@@ -1,6 +1,7 @@
 import datetime as dt
 
 from trendstar.operators.numbering import batch_ids
+from trendstar.sources.responses import channel_requests, chart_requests
 
 
 def test_batch_counts_and_order(spark):
@@ -14,3 +15,12 @@ def test_batch_counts_and_order(spark):
         joined = ",".join(r["ids"] for r in rows)
         assert joined == ",".join(f"UC{i:04d}" for i in range(n))
         assert all(r["n_ids"] == 50 for r in rows[:-1])
+
+
+def test_requests_of_an_extraction_run(spark):
+    regions = spark.createDataFrame([("IN", "India"), ("US", "United States")], "code string, name string")
+    assert {tuple(r) for r in chart_requests(regions, 10).collect()} == {("videos", c, "mostPopular", 10) for c in ("IN", "US")}
+    day = dt.date(2024, 9, 1)
+    seen = spark.createDataFrame([(day, "b"), (day, "a"), (day, "b")], "load_date date, channel_id string")
+    request = channel_requests(batch_ids(seen, ["load_date"], "channel_id", 50)).first()
+    assert (request["load_date"], request["endpoint"], request["request_key"]) == (day, "channels", "a,b")

@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from trendstar.functions.time import calendar_parts, iso_week_year, run_day, run_time
+from trendstar.functions.time import calendar_parts, iso_week_year, run_day, run_time, run_labels
 from trendstar.operators.clean import local_publish
 
 # publish text -> (local date, hour, minute, year, ISO week)
@@ -42,3 +42,9 @@ def test_iso_week_year_and_run_labels(spark):
     assert (rows[1]["y"], rows[1]["w"]) == (2020, 53)
     assert rows[0]["rd"] == dt.date(2024, 12, 30)
     assert rows[0]["rt"] == dt.datetime(2024, 12, 30, 23, 59, 58)
+
+
+def test_run_labels_at_each_precision(spark):
+    at = spark.createDataFrame([(dt.datetime(2024, 9, 1, 7, 5, 3, 42),)], "t timestamp")
+    got = at.select(*[label.alias(name) for name, label in run_labels("t").items()]).first().asDict()
+    assert got == {"day": "2024-09-01", "second": "2024-09-01_07-05-03", "microsecond": "2024-09-01_07-05-03-000042"}
