@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from trendstar.tables import read_table
 
-#: Known sentences, normalised: lower case, words and numbers only.
+#: Known sentences, normalised: lower case, words and numbers only.  Where a
+#: notice has a colon or semicolon, each side of it is a sentence.
 SENTENCES = {
     "apache-named": "licensed under the apache license version 2 0",
     "apache-named-quoted": "licensed under the apache license version 2 0 the license",
@@ -33,7 +34,13 @@ SENTENCES = {
     "mit-as-is": "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement",
     "gpl3-named": "this work is licensed under the gnu general public license version 3",
     "gpl3-licensed": "licensed under the gnu general public license version 3",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl-free": "this program is free software",
+    "gpl3-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl2-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+    "gpl3-either": "either version 3 of the license or at your option any later version",
+    "gpl2-either": "either version 2 of the license or at your option any later version",
+    "gpl3-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "gpl2-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
     "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty",
     "gpl-see": "see the gnu general public license for more details",
@@ -62,9 +69,13 @@ RULES = (
     ("MIT", ("spdx-mit",)),
     ("GPL-3.0", ("gpl3-named",)),
     ("GPL-3.0", ("gpl3-licensed",)),
-    ("GPL-3.0", ("gpl-free", "gpl-hope", "gpl-see")),
+    ("GPL-3.0", ("gpl3-free", "gpl-hope", "gpl-see")),
+    ("GPL-3.0", ("gpl-free", "gpl3-terms", "gpl-hope", "gpl-see")),
+    ("GPL-3.0", ("gpl-free", "gpl-terms", "gpl3-either", "gpl-hope", "gpl-see")),
     ("GPL-3.0", ("spdx-gpl3",)),
     ("GPL-2.0", ("gpl2-free", "gpl-hope", "gpl-see")),
+    ("GPL-2.0", ("gpl-free", "gpl2-terms", "gpl-hope", "gpl-see")),
+    ("GPL-2.0", ("gpl-free", "gpl-terms", "gpl2-either", "gpl-hope", "gpl-see")),
     ("BSD", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("BSD", ("spdx-bsd3",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-4-named",)),
