@@ -57,6 +57,29 @@ def test_gnu_notices(spark):
     assert found(spark, [GPL3, GPL2, *mixed]) == [["GPL-3.0"], ["GPL-2.0"], ["GPL-2.0"], ["GPL-3.0"]]
 
 
+def test_named_licences(spark):
+    texts = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "Some words\nThis library is released under the ISC licence.": ["ISC"],
+        "The data is free to use and available under CC0 1.0 Universal.": ["CC0-1.0"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+        "Our code is licensed under the GNU Lesser General Public License v2.1 or later.": ["LGPL-2.1"],
+        "It is distributed under the terms of the GNU AGPLv3.": ["AGPL-3.0"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy": ["MPL-2.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "# SPDX-License-Identifier: GPL-2.0-only\nimport os": ["GPL-2.0"],
+        "/* SPDX-License-Identifier: GPL-3.0-or-later */": ["GPL-3.0"],
+        "// SPDX-License-Identifier: (BSD-2-Clause OR LGPL-2.1+)\n\nx": ["BSD", "LGPL-2.1"],
+        "Name: thing\nLicense: MIT\nAuthor: someone": ["MIT"],
+        "Licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": ["CC-BY-SA-3.0"],
+        "This project is not licensed under the MIT License.": [],
+        "The results are available in the appendix. They are subject to change.": [],
+        GPL2.replace("General", "Lesser General").replace("version 2 ", "version 2.1 "): ["LGPL-2.1"],
+    }
+    assert dict(zip(texts, found(spark, texts))) == texts
+
+
 def test_rules(spark):
     texts = {
         1: (APACHE, ["Apache-2.0"]),
