@@ -56,6 +56,30 @@ def test_terms_that_reveal_an_entity(spark):
     assert clean[500].text == "the end" and clean[501].text is None and len(clean) == len(rows)
 
 
+def _cleaned(spark, texts):
+    """Clean texts, among others that name nobody."""
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("bcdfgaeiou", k=6))
+    texts = [t.replace("...", " ".join(word() for _ in range(40))) for t in texts]
+    rows = list(enumerate(texts + [" ".join(word() for _ in range(30)) for _ in range(400)]))
+    clean = disclosure.sanitise_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    return [r.text for r in sorted(clean, key=lambda r: r.doc_id)]
+
+
+def test_copies_do_not_end_protection(spark):
+    # People and addresses are made up.
+    copy = "copied words with Quartermaster someone@example.com again"
+    clean = _cleaned(spark, ["... Quartermaster someone@example.com ..."] * 8 + [copy] * 41)
+    assert not any("Quartermaster" in t for t in clean)
+    assert clean[8] == "copied words with [TERM] [EMAIL] again"
+
+
+def test_terms_far_from_the_entity_and_short_ones(spark):
+    # People and addresses are made up.
+    clean = _cleaned(spark, ["Quartermaster 李明 ... someone@example.com"] * 8)
+    assert all(re.fullmatch(r"\[TERM\] \[TERM\] [a-z ]+ \[EMAIL\]", t) for t in clean[:8])
+
+
 def test_no_documents_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     assert disclosure.private_spans(spark.createDataFrame([], schema)).count() == 0

@@ -1,12 +1,11 @@
 """Personal data, and the terms that give it away.
 
 Emails, addresses of machines, card and phone numbers are found by their form.
-Each value found is a protected entity.  Words that stand near an entity are
+Each value found is a protected entity.  The words of its documents are
 compared with the whole corpus: the pointwise mutual information of a word and
 an entity says how much of the entity's own information the word reveals.  A
 word that reveals more than the allowed share is replaced in every document
-that names the entity.  Copies of one passage are no evidence, so the words
-around an entity must differ from document to document.
+that names the entity.  Copies of one text count once.
 
 Everything is a column expression or a join; no Python runs on executors.
 """
@@ -32,13 +31,14 @@ PATTERNS = {
 #: Signs without which a kind cannot occur.
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-#: Letters and signs on each side of an entity that count as near.
-NEAR = 80
 #: Share of an entity's information that a word may reveal.
 DISCLOSED_SHARE = 0.8
-#: Documents in which a word and an entity must meet.  At least a quarter of the
-#: words near the entity must be in no more than one of so many of its documents.
+#: Different texts in which a word and an entity must meet, if the entity is in so many documents.
 CONTEXTS = 3
+#: Texts are told apart by the least hashes of their runs of words.
+RUN_WORDS, RUNS = 4, 16
+#: Share of these runs that no other text of the entity may have.
+OWN_SHARE = 0.25
 SPAN = "array<struct<kind:string,start:int,end:int,hit:string>>"
 
 
@@ -100,6 +100,25 @@ def _row_key() -> Column:
     return F.struct(F.col("row.doc_id").cast("string").alias("id"), F.xxhash64("text").alias("a"), F.hash("text").alias("b"))
 
 
+def _text_key() -> Column:
+    return F.concat_ws(":", F.lit("text"), F.xxhash64("text"), F.hash("text"))
+
+
+def _entities() -> Column:
+    return F.array_distinct(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["hit"])))
+
+
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(text), r"\P{L}+"), "")
+
+
+def _runs(words: Column) -> Column:
+    """The least hashes of the runs of words of a text."""
+    last = F.greatest(F.size(words) - RUN_WORDS, F.lit(0))
+    hashes = F.transform(F.sequence(F.lit(0), last), lambda at: F.xxhash64(F.slice(words, at + 1, RUN_WORDS)))
+    return F.slice(F.array_sort(F.array_distinct(hashes)), 1, RUNS)
+
+
 def disclosing_terms(found: DataFrame, disclosed_share: float = DISCLOSED_SHARE, contexts: int = CONTEXTS) -> DataFrame:
     """(entity, term) pairs where the term reveals the entity.
 
@@ -108,35 +127,38 @@ def disclosing_terms(found: DataFrame, disclosed_share: float = DISCLOSED_SHARE,
     it if their pointwise mutual information reaches ``disclosed_share`` of it.
     """
     total = found.count()
-    named = found.where(F.size("spans") > 0).select(_row_key().alias("key"), "text", F.explode("spans").alias("span"))
-    # A word that the edge of the window cuts is left out.
-    before = F.regexp_replace(F.expr(f"substring(text, greatest(span.start - {NEAR}, 0), least(span.start, {NEAR} + 1))"), r"^\p{L}+", " ")
-    after = F.regexp_replace(F.expr(f"substring(text, span.end + 1, {NEAR} + 1)"), r"\p{L}+$", " ")
-    cut_before, cut_after = F.col("span.start") > NEAR, F.length("text") > F.col("span.end") + NEAR
-    plain = F.expr("substring(text, 1, span.start)"), F.expr("substring(text, span.end + 1)")
-    around = F.concat_ws(" ", F.when(cut_before, before).otherwise(plain[0]), F.when(cut_after, after).otherwise(plain[1]))
-    near = named.select(
-        "key",
-        F.concat_ws(":", "span.kind", "span.hit").alias("entity"),
-        F.array_distinct(F.regexp_extract_all(F.lower(around), F.lit(r"\p{L}{3,}"), F.lit(0))).alias("terms"),
-    )
-    near = stored(near, "entity_contexts")
-    entity_counts = near.groupBy("entity").agg(F.count_distinct("key").alias("with_entity"))
-    pairs = near.select("key", "entity", F.explode("terms").alias("term"))
-    together = pairs.groupBy("entity", "term").agg(F.count_distinct("key").alias("both"))
-    usual = together.groupBy("entity").agg(F.percentile("both", 0.25, F.col("both")).alias("usual"))
-    diverse = entity_counts.join(usual, "entity").where(F.col("with_entity") >= contexts * F.col("usual")).drop("usual")
-    together = stored(together.where(F.col("both") >= contexts).join(diverse, "entity"), "entity_terms")
-    words = F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))
-    known = together.select("term").distinct()
-    term_counts = found.select(F.explode(words).alias("term")).join(known, "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term"))
-    information = F.log2(F.lit(float(total)) / F.col("with_entity"))
-    shared = F.log2(F.lit(float(total)) * F.col("both") / (F.col("with_term") * F.col("with_entity")))
-    return (
-        together.join(term_counts, "term")
-        .where((information > 0) & (shared >= disclosed_share * information))
-        .select("entity", "term")
-    )
+    plain = F.regexp_replace(sanitised(F.col("text"), F.col("spans")), r"\[(?:EMAIL|IP|CARD|PHONE)\]", " ")
+    named = found.where(F.size("spans") > 0).select(_text_key().alias("key"), _entities().alias("entities"), _words(plain).alias("words"))
+    named = named.select("key", "entities", F.array_distinct("words").alias("terms"), _runs(F.col("words")).alias("runs"))
+    texts = named.groupBy("key").agg(*[F.first(c).alias(c) for c in ("entities", "terms", "runs")], F.count("*").alias("copies"))
+    texts = stored(texts, "entity_texts")
+
+    naming = texts.select("key", "copies", F.explode("entities").alias("entity"))
+    counts = naming.groupBy("entity").agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts"))
+    # No term in more documents than ``most`` can reveal the entity.
+    most = F.col("with_entity") * F.pow(F.lit(float(total)) / F.col("with_entity"), F.lit(1 - disclosed_share))
+    naming = stored(naming.join(counts.where(F.col("with_entity") < total), "entity").withColumn("most", most + 1e-6), "entity_names")
+    several = naming.where(F.col("texts") >= contexts).select("key", "entity", "with_entity", "most")
+
+    runs = several.join(texts.select("key", F.size("runs").alias("n"), F.explode("runs").alias("run")), "key")
+    own = runs.groupBy("entity", "run").agg(F.min("key").alias("key"), F.max("key").alias("other"), F.max("n").alias("n")).where("key = other")
+    different = own.groupBy("entity", "key").agg((F.count("*") >= OWN_SHARE * F.max("n")).alias("different"))
+    several = several.join(different, ["entity", "key"], "left")
+
+    limit = naming.agg(F.max("most")).first()[0] or 0.0
+    words = found.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
+    term_counts = words.groupBy("term").agg(F.count("*").alias("with_term")).where(F.col("with_term") <= limit)
+    terms = stored(texts.select("key", "copies", F.explode("terms").alias("term")).join(term_counts, "term"), "entity_terms")
+
+    def revealing(met: DataFrame, different: Column) -> DataFrame:
+        together = met.where(F.col("with_term") <= F.col("most")).groupBy("entity", "term", "with_term", "with_entity")
+        together = together.agg(F.sum("copies").alias("both"), F.count_if(different).alias("different"))
+        information = F.log2(F.lit(float(total)) / F.col("with_entity"))
+        shared = F.log2(F.lit(float(total)) * F.col("both") / (F.col("with_term") * F.col("with_entity")))
+        return together.where(shared >= disclosed_share * information)
+
+    beside = revealing(terms.join(several, "key"), F.col("different")).where(F.col("different") >= contexts)
+    return beside.select("entity", "term")
 
 
 def private_spans(documents: DataFrame) -> DataFrame:
@@ -148,9 +170,9 @@ def private_spans(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.struct("*").alias("row"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     found = rows.withColumn("spans", personal_data(F.col("text")))
     terms = disclosing_terms(found)
-    entities = found.where(F.size("spans") > 0).select(_row_key().alias("key"), F.explode("spans").alias("span"))
     own = (
-        entities.select("key", F.concat_ws(":", "span.kind", "span.hit").alias("entity"))
+        found.where(F.size("spans") > 0)
+        .select(_row_key().alias("key"), F.explode(_entities()).alias("entity"))
         .join(terms, "entity")
         .groupBy("key")
         .agg(F.concat_ws("|", F.array_sort(F.collect_set("term"))).alias("terms"))
@@ -158,7 +180,8 @@ def private_spans(documents: DataFrame) -> DataFrame:
     given = found.withColumn("key", _row_key()).join(stored(own, "document_terms"), "key", "left")
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("terms"), F.lit(r")(?!\p{L})"))
     extra = F.when(F.col("terms").isNotNull(), matches(F.col("text"), pattern, "term")).otherwise(F.array().cast(SPAN))
-    return given.select("row", "text", F.concat("spans", extra).alias("spans"))
+    inside = lambda term: F.exists("spans", lambda s: (s["start"] <= term["start"]) & (term["end"] <= s["end"]))
+    return given.select("row", "text", F.concat("spans", F.filter(extra, lambda term: ~inside(term))).alias("spans"))
 
 
 def sanitised(text: Column, spans: Column) -> Column:
