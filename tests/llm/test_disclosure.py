@@ -80,6 +80,14 @@ def test_terms_far_from_the_entity_and_short_ones(spark):
     assert all(re.fullmatch(r"\[TERM\] \[TERM\] [a-z ]+ \[EMAIL\]", t) for t in clean[:8])
 
 
+def test_entities_in_one_document(spark):
+    # People and addresses are made up.
+    texts = [f"... Quarterdeck ... clerk{i}@ship.example" for i in range(5)] + ["Zebulon wrote ... zebulon.x@example.org"]
+    clean = _cleaned(spark, texts)
+    assert not any("Quarterdeck" in t for t in clean)
+    assert re.fullmatch(r"\[TERM\] wrote [a-z ]+ \[EMAIL\]", clean[5])
+
+
 def test_no_documents_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     assert disclosure.private_spans(spark.createDataFrame([], schema)).count() == 0

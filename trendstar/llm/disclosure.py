@@ -5,7 +5,10 @@ Each value found is a protected entity.  The words of its documents are
 compared with the whole corpus: the pointwise mutual information of a word and
 an entity says how much of the entity's own information the word reveals.  A
 word that reveals more than the allowed share is replaced in every document
-that names the entity.  Copies of one text count once.
+that names the entity.  Copies of one text count once.  Few documents say little
+about an entity, so what it shares with others (mailbox, domain, first digits)
+is protected alike, and a rare word that stands in its mailbox or domain reveals
+it wherever it occurs.
 
 Everything is a column expression or a join; no Python runs on executors.
 """
@@ -105,7 +108,20 @@ def _text_key() -> Column:
 
 
 def _entities() -> Column:
-    return F.array_distinct(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["hit"])))
+    """Names of the entities of ``spans`` and of the parts they share with others."""
+
+    def names(span: Column) -> Column:
+        kind, hit = span["kind"], span["hit"]
+        digits = _digits(hit)
+        part = (
+            F.when(kind == "email", F.array(F.concat(F.lit("mailbox:"), F.substring_index(hit, "@", 1)), F.concat(F.lit("domain:"), F.lower(F.substring_index(hit, "@", -1)))))
+            .when(kind == "ip", F.array(F.concat(F.lit("network:"), F.substring_index(hit, ".", 3))))
+            .when(kind == "card", F.array(F.concat(F.lit("issuer:"), F.substring(digits, 1, 6))))
+            .otherwise(F.array(F.concat(F.lit("exchange:"), F.substring(digits, F.lit(1), F.length(digits) - 4))))
+        )
+        return F.concat(F.array(F.concat_ws(":", kind, hit)), part)
+
+    return F.array_distinct(F.flatten(F.transform("spans", names)))
 
 
 def _words(text: Column) -> Column:
@@ -125,6 +141,7 @@ def disclosing_terms(found: DataFrame, disclosed_share: float = DISCLOSED_SHARE,
     ``found`` has ``text`` and ``spans`` of every document.  The information of
     an entity is -log2 of the share of documents that name it.  A term reveals
     it if their pointwise mutual information reaches ``disclosed_share`` of it.
+    Parts that entities share count as entities.
     """
     total = found.count()
     plain = F.regexp_replace(sanitised(F.col("text"), F.col("spans")), r"\[(?:EMAIL|IP|CARD|PHONE)\]", " ")
@@ -158,7 +175,9 @@ def disclosing_terms(found: DataFrame, disclosed_share: float = DISCLOSED_SHARE,
         return together.where(shared >= disclosed_share * information)
 
     beside = revealing(terms.join(several, "key"), F.col("different")).where(F.col("different") >= contexts)
-    return beside.select("entity", "term")
+    spelt = naming.where("entity like 'email:%'").drop("copies").withColumn("term", F.explode(F.array_distinct(_words(F.substring("entity", 7, 1 << 30)))))
+    within = revealing(terms.join(spelt, ["key", "term"]), F.lit(True))
+    return beside.select("entity", "term").union(within.select("entity", "term")).distinct()
 
 
 def private_spans(documents: DataFrame) -> DataFrame:
