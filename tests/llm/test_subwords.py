@@ -65,3 +65,12 @@ def test_repeated_words_count_once():
     model = subwords.train(texts, [i % 2 for i in range(300)], neutral=30)
     once, often = model.probabilities(["kalo mitu", "kalo mitu " * 500])
     assert (once == often).all() and once[1] < 0.7
+
+
+def test_rare_labels_are_learned(spark):
+    rows = [(i, f"common words {i}", "en") for i in range(20_000)] + [(20_000 + i, f"seltene wörter {i}", "de") for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.train_languages(docs, rows=200).model.classes == ["de", "en"]
+    labelled = docs.withColumnRenamed("lang", "label")
+    counts = {r.label: r["count"] for r in subwords.sampled(labelled, 200, least=50).groupBy("label").count().collect()}
+    assert counts["de"] == 8 and 100 < counts["en"] < 300

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trendstar.llm.subwords import SubwordModel, fit, has_letter, held_out, sampled, train
 from trendstar.tables import read_table
 
-#: Documents to learn from; more are sampled down to about this many.
+#: Documents to learn from; more are sampled down to about this many, and some more of rare languages.
 TRAINING_ROWS = 5_000
 UNKNOWN = "und"
 #: Share of rightly recognised texts that may be rejected as unsure.

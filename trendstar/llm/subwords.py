@@ -24,6 +24,8 @@ WORDS = re.compile(r"[^\W\d_]+")
 N_GRAMS = (2, 3, 4, 5)
 BUCKETS = 1 << 16
 DIMENSIONS = 8
+#: Rows of each label to learn from, if there are so many.
+LEAST_ROWS = 400
 #: Words whose shares a worker remembers at a time.
 REMEMBERED = 300_000
 
@@ -178,10 +180,20 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
-def sampled(rows: DataFrame, most: int, key: str = "doc_id") -> DataFrame:
-    """About ``most`` rows, or all if there are fewer, picked by the hash of their key."""
-    share = most / max(rows.count(), 1)
-    return rows if share >= 1 else rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30)))
+def sampled(rows: DataFrame, most: int, key: str = "doc_id", least: int = LEAST_ROWS) -> DataFrame:
+    """About ``most`` rows, or all if there are fewer, picked by the hash of their key.
+
+    Of each ``label``, about ``least`` rows stay, or all if there are fewer, so
+    that rare labels are learned from large tables too.
+    """
+    counts = rows.groupBy("label").agg(F.count("*").alias("_rows"))
+    total = counts.agg(F.sum("_rows")).first()[0] or 0
+    if total <= most:
+        return rows
+    share = F.greatest(F.lit(most / total), F.lit(float(least)) / F.col("_rows"))
+    shares = counts.select("label", share.alias("_share"))
+    picked = F.pmod(F.xxhash64(key), F.lit(1 << 30)) < F.col("_share") * (1 << 30)
+    return rows.join(F.broadcast(shares), "label").where(picked).select(*rows.columns)
 
 
 def fit(sample: DataFrame, make: Callable[[list, list], object]) -> object:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trendstar.llm.subwords import SubwordModel, fit, held_out, sampled, train
 from trendstar.tables import read_table
 
-#: Labelled documents to learn from; more are sampled down to about this many.
+#: Labelled documents to learn from; more are sampled down to about this many, and some more of a rare label.
 TRAINING_ROWS = 16_000
 REJECT_FROM = 0.3
 #: Neutral words added to every text (see ``SubwordModel``).
