@@ -81,6 +81,27 @@ def test_channel_changes_compare_with_last_emitted(spark):
     assert got == [(10, "new"), (11, "changed"), (20, "new"), (21, "changed"), (30, "new")]
 
 
+def test_channel_changes_are_scanned_in_slices(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="slices-")
+    schema = "channel_id string, view_count bigint, subscriber_count bigint, video_count int, load_date date, extracted_at timestamp"
+    counts = [1, 1, None, 1, 2, None, 2, 3, 3, 3, 4, None, 4, 5]
+    t, d = dt.datetime(2024, 9, 1, 8), dt.date(2024, 9, 1)
+    rows = [(c, n, 5, 1, d, t + dt.timedelta(hours=i)) for c in ("c", None) for i, n in enumerate(counts)]
+    frame = spark.createDataFrame(rows, schema)
+    frame.write.parquet(f"{base}/src")
+    sizes, scan = [], jobs._scan_slice
+
+    def watched(part, state):
+        sizes.append(part.groupBy("channel_id").count().agg({"count": "max"}).first()[0])
+        return scan(part, state)
+
+    monkeypatch.setattr(jobs, "_scan_slice", watched)
+    jobs.channel_change_stream(spark, f"{base}/src", frame.schema, f"{base}/table", f"{base}/ck", slice_rows=4)
+    got = [(r.channel_id or "", r.view_count, r.change) for r in jobs.channel_changes(spark, f"{base}/table").collect()]
+    assert sorted(got) == [(c, n, "changed" if n > 1 else "new") for c in ("", "c") for n in range(1, 6)]
+    assert sizes == [4, 4, 3]
+
+
 def test_landing_ingest_can_move_consumed_files_aside(spark):
     import os
 

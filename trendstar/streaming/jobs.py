@@ -3,6 +3,8 @@ latest charts, channel change events, first sightings and hourly counts."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +14,7 @@ from trendstar.functions.time import run_time
 from trendstar.operators.clean import clean_videos
 from trendstar.operators.dedup import CHART_VALUE_COLUMNS
 from trendstar.schemas import VIDEO_COLUMNS
+from trendstar.session import stored
 from trendstar.sources import responses as R
 from trendstar.sources.landing import LANDING_FILE_SCHEMA, READ_OPTIONS
 
@@ -207,6 +210,8 @@ CHANGE_SCHEMA = (
     "subscriber_count BIGINT, video_count INT, change STRING"
 )
 TRACKED = ["view_count", "subscriber_count", "video_count"]
+#: Rows of one channel that are scanned at a time.
+SLICE_ROWS = 10_000
 
 
 _VALUES = "struct<view_count:bigint,subscriber_count:bigint,video_count:int>"
@@ -239,8 +244,21 @@ def _change_events(rows: Column, last: Column) -> Column:
     return F.aggregate(rows, start, follow)
 
 
+def _scan_slice(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """(channel_id, _last, _events) of every channel in ``rows`` or ``state``."""
+    columns = ["extracted_at", "load_date", *TRACKED]
+    channels = rows.groupBy("channel_id").agg(F.array_sort(F.collect_list(F.struct(*columns))).alias("_rows"))
+    known = state.withColumnRenamed("channel_id", "_known")
+    joined = channels.join(known, F.col("channel_id").eqNullSafe(F.col("_known")), "full")
+    scanned = joined.select(
+        F.coalesce("channel_id", "_known").alias("channel_id"),
+        _change_events(F.coalesce("_rows", F.array()), F.col("_last")).alias("_scan"),
+    )
+    return scanned.select("channel_id", F.col("_scan.last").alias("_last"), F.col("_scan.events").alias("_events"))
+
+
 def channel_change_stream(
-    spark: SparkSession, source: str, schema, table: str, checkpoint: str, once: bool = True
+    spark: SparkSession, source: str, schema, table: str, checkpoint: str, once: bool = True, slice_rows: int = SLICE_ROWS
 ) -> StreamingQuery:
     """Emit 'new' for a channel's first snapshot and 'changed' when a tracked
     counter differs from the last emitted row (nulls never differ).
@@ -248,27 +266,29 @@ def channel_change_stream(
     The carried state is one row per channel with its last emitted counters,
     written as a new version per batch id; events are written per batch id, so
     a replayed batch overwrites its own output.  Rows without a channel count
-    as one channel.
+    as one channel.  Rows that repeat the counters of the row before are left
+    out first; the others are scanned in slices of ``slice_rows`` per channel,
+    each starting from the counters that the slice before emitted last.
     """
     stream = spark.readStream.schema(schema).parquet(source)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         state = _state_before(spark, f"{table}/_state", batch_id, f"channel_id STRING, _last {_VALUES}")
         columns = ["extracted_at", "load_date", *TRACKED]
-        rows = batch.select("channel_id", *columns).distinct()
-        channels = rows.groupBy("channel_id").agg(F.array_sort(F.collect_list(F.struct(*columns))).alias("_rows"))
-        known = state.withColumnRenamed("channel_id", "_known")
-        joined = channels.join(known, F.col("channel_id").eqNullSafe(F.col("_known")), "full")
-        scanned = joined.select(
-            F.coalesce("channel_id", "_known").alias("channel_id"),
-            _change_events(F.coalesce("_rows", F.array()), F.col("_last")).alias("_scan"),
-        )
-        version = f"{table}/_state/version={batch_id:012d}"
-        scanned.select("channel_id", F.col("_scan.last").alias("_last"), F.col("_scan.events").alias("_events")).write.mode(
-            "overwrite"
-        ).parquet(version)
-        events = spark.read.parquet(version).select("channel_id", F.explode("_events").alias("_e"))
-        _batch_write(events.select("channel_id", "_e.*"), table, batch_id)
+        in_time = Window.partitionBy("channel_id").orderBy(*columns)
+        same = F.row_number().over(in_time) > 1
+        for c in TRACKED:
+            same = same & F.col(c).eqNullSafe(F.lag(c).over(in_time))
+        rows = batch.select("channel_id", *columns).distinct().withColumn("_same", same).where(~F.col("_same"))
+        place = F.row_number().over(in_time) - 1
+        rows = stored(rows.withColumn("_slice", F.floor(place / slice_rows)).drop("_same"), "channel_changes")
+        events = []
+        for part in range((rows.agg(F.max("_slice")).first()[0] or 0) + 1):
+            scanned = stored(_scan_slice(rows.where(F.col("_slice") == part), state), "channel_changes")
+            state = scanned.select("channel_id", "_last")
+            events.append(scanned.select("channel_id", F.explode("_events").alias("_e")).select("channel_id", "_e.*"))
+        state.write.mode("overwrite").parquet(f"{table}/_state/version={batch_id:012d}")
+        _batch_write(reduce(DataFrame.unionByName, events), table, batch_id)
 
     return _run(stream.writeStream.foreachBatch(per_batch), checkpoint, once)
 
