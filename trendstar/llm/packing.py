@@ -17,6 +17,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +36,20 @@ PARTNERS = 12
 STEPS = 150
 #: Pieces that are ranked in one group at most, if hashes are even.
 RANKED_TOGETHER = 1_000_000
-REMEMBERED = 200_000
+#: Words and parts of words that a worker remembers.
+REMEMBERED = 400_000
+REMEMBERED_PARTS = 1_000_000
 #: Letters that lower-case and normalise on their own: ASCII to Latin Extended-A.
 PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ſ]+)([.,]?)")
 
 
+def _forget(known: dict, most: int) -> None:
+    """Drop the older half of a full table."""
+    if len(known) >= most:
+        for key in list(islice(known, most // 2)):
+            del known[key]
+
+
 class WordIds(dict):
     """Token ids of each word between blanks, as little-endian 32-bit bytes.
 
@@ -53,7 +63,7 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.parts: dict[str, bytes] = {"": b""}
+        self.parts: dict[str, bytes] = {}
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in shown]
         self.signs = {b: 256 + k for k, b in enumerate(hidden)}
@@ -61,8 +71,7 @@ class WordIds(dict):
     def _part(self, part: str) -> bytes:
         ids = self.parts.get(part)
         if ids is None:
-            if len(self.parts) >= REMEMBERED:
-                self.parts = {"": b""}
+            _forget(self.parts, REMEMBERED_PARTS)
             signs = part.encode().decode("latin-1").translate(self.signs)
             ids = self.parts[part] = np.array([t.id for t in self.tokenizer.model.tokenize(signs)], "<u4").tobytes()
         return ids
@@ -70,11 +79,10 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         plain = PLAIN.fullmatch(word)
         if plain and len(lower := plain[1].lower()) == len(plain[1]):
-            ids = self._part(lower) + self._part(plain[2])
+            ids = self._part(lower) + self._part(plain[2]) if plain[2] else self._part(lower)
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self) >= REMEMBERED:
-            self.clear()
+        _forget(self, REMEMBERED)
         if len(word) < 100:
             self[word] = ids
         return ids

@@ -28,11 +28,12 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, rows: int = TRAINING
     """Learn from documents with a ``toxic`` label of 0 or 1 outside the held-out quarter.
 
     A document with several labels counts as toxic if one of them says so.
-    Without labelled documents, the model scores every text zero.
+    Without labelled documents, the model scores every text zero.  The sample of
+    labels is bounded and goes to every task, so that only its texts move.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    return fit(texts.join(sampled(known, rows), "doc_id"), partial(train, neutral=NEUTRAL_WORDS))
+    return fit(texts.join(F.broadcast(sampled(known, rows)), "doc_id"), partial(train, neutral=NEUTRAL_WORDS))
 
 
 def _scores(model: SubwordModel, texts: pa.Array) -> np.ndarray:
