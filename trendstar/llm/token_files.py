@@ -19,6 +19,7 @@ import os
 import re
 import struct
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from itertools import islice
@@ -59,8 +60,8 @@ class ChunkIds:
     """Encodes texts with a byte-level tokenizer, each different chunk once.
 
     The tokenizer cuts texts before a blank that has no other white space on one
-    of its sides, and merges nothing across a cut.  So a text is its first chunk
-    and others that each follow a blank, and what a chunk gives can be kept.
+    of its sides and before a single line end, and merges nothing across a cut.
+    So a text is its first chunk and others, and what a chunk gives can be kept.
     """
 
     def __init__(self, path: str):
@@ -70,35 +71,36 @@ class ChunkIds:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.first: dict[str, bytes] = {"": b""}
-        self.after_blank: dict[str, bytes] = {}
+        #: Chunks that follow a blank, unless they start with white space themselves.
+        self.others: dict[str, bytes] = {}
 
     def _chunks(self, text: str) -> tuple[str, list[str]]:
         if any(s in text for s in self.special):
             return text, []
         if BLANKS.search(text):
             first, *rest = WORD_STARTS.split(text)
-            return first, [x[1:] for x in rest]
-        first, *rest = text.split(" ")
+            return first, rest
+        first, *rest = text.replace("\n", " \n").split(" ")
         return first, rest
 
-    def _learn(self, known: dict[str, bytes], chunks: set[str], prefix: str) -> list[str]:
+    def _learn(self, known: dict[str, bytes], chunks: set[str], blank: str) -> list[str]:
         """Encode the unknown chunks; returns those too long to keep."""
         new = list(chunks - known.keys())
         if len(known) > REMEMBERED:
             for old in list(islice(known, 1, len(known) // 2)):
                 if old not in chunks:
                     del known[old]
-        found = self.tokenizer.encode_batch_fast([prefix + c for c in new], add_special_tokens=False)
-        known.update((c, np.array(e.ids, "<u4").tobytes()) for c, e in zip(new, found))
+        found = self.tokenizer.encode_batch_fast([c if c[:1] in (" ", "\n") else blank + c for c in new], add_special_tokens=False)
+        known.update((c, array("I", e.ids).tobytes()) for c, e in zip(new, found))
         return [c for c in new if len(c) > LONGEST]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
+        """Ids of each text as unsigned 32-bit integers."""
         cut = [self._chunks(t) for t in texts]
         long_first = self._learn(self.first, {first for first, _ in cut}, "")
-        long_after = self._learn(self.after_blank, set().union(*(rest for _, rest in cut)), " ")
-        ids = [self.first[first] + b"".join(map(self.after_blank.__getitem__, rest)) for first, rest in cut]
-        for known, chunks in ((self.first, long_first), (self.after_blank, long_after)):
+        long_others = self._learn(self.others, set().union(*(rest for _, rest in cut)), " ")
+        ids = [self.first[first] + b"".join(map(self.others.__getitem__, rest)) for first, rest in cut]
+        for known, chunks in ((self.first, long_first), (self.others, long_others)):
             for c in chunks:
                 del known[c]
         return ids
@@ -263,7 +265,9 @@ def document_token_files(spark: SparkSession, root: str, tokenizer_dir: str | No
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     index = write_token_files(read_table(spark, root, "documents"), new_run_dir(spark, "token_files"), path)
-    return read_token_files(index).join(file_starts(index), ["part", "volume"]).select(
-        "doc_id", (F.col("start") + F.col("before")).alias("start"),
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"),
+    found = read_token_files(index).select(
+        "doc_id", "part", "volume", "before", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+    return found.join(file_starts(index), ["part", "volume"]).select(
+        "doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32"
     )
