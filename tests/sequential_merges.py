@@ -92,10 +92,11 @@ def simulate(videos: list[dict], channels: list[dict]):
                 )
             )
             min_ins += 1
-        # chart fact: one placement per slot and day (smallest placement, largest counters)
+        # chart fact: one row per slot and day (least by video, category, minute and channel, largest counters)
         by_slot: dict[tuple, list[dict]] = defaultdict(list)
         for v in staged:
             p = dict(
+                published=(v["date_published"], v["publish_time_hours"], v["publish_time_minutes"]),
                 video_id=v["video_id"], category_id=v["category_id"],
                 date_id=minutes[(v["date_published"], v["publish_time_hours"], v["publish_time_minutes"])],
                 channel_id=v["channel_id"], region_code=v["region_code"], rank=v["rank"],
@@ -103,9 +104,9 @@ def simulate(videos: list[dict], channels: list[dict]):
             )
             by_slot[(v["region_code"], v["rank"])].append(p)
         for slot, ps in by_slot.items():
-            ps.sort(key=lambda p: tuple(_nulls_last(p[c]) for c in PLACEMENT)
+            ps.sort(key=lambda p: tuple(_nulls_last(x) for x in (p["video_id"], p["category_id"], *p["published"], p["channel_id"]))
                     + tuple((p[c] is None, -(p[c] or 0)) for c in ("view_count", "like_count", "comment_count")))
-            p = ps[0]
+            p = {k: x for k, x in ps[0].items() if k != "published"}
             cur = current_by_slot[slot]
             if any(all(f[c] == p[c] for c in PLACEMENT) for f in cur):
                 continue

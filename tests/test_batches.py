@@ -19,7 +19,7 @@ def test_batch_counts_and_order(spark):
 
 def test_requests_of_an_extraction_run(spark):
     regions = spark.createDataFrame([("IN", "India"), ("US", "United States")], "code string, name string")
-    assert {tuple(r) for r in chart_requests(regions, 10).collect()} == {("videos", c, "mostPopular", 10) for c in ("IN", "US")}
+    assert {tuple(r) for r in chart_requests(regions, 10).collect()} == {(c, "snippet,statistics", "mostPopular", 10) for c in ("IN", "US")}
     day = dt.date(2024, 9, 1)
     seen = spark.createDataFrame([(day, "b"), (day, "a"), (day, "b")], "load_date date, channel_id string")
     request = channel_requests(batch_ids(seen, ["load_date"], "channel_id", 50)).first()

@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 
-MODULES = ["charts", "quality", "ingest", "channels", "regions", "approx"]
+MODULES = ["charts", "quality", "ingest", "channels", "regions", "approx", "channel_series", "requests"]
 # Ties between differing snapshots at one instant make these two pick
 # arbitrarily on the odd tables (see the merge notes); they are checked on
 # clean data only.

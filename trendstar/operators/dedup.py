@@ -64,7 +64,7 @@ def latest_snapshot_per_day(snapshots: DataFrame, report_conflicts: bool = False
         .withColumn(
             "_pick",
             F.row_number().over(
-                w.orderBy(*[F.col(c).desc_nulls_first() for c in value_cols])
+                w.orderBy(*[F.col(c).desc_nulls_last() for c in value_cols])
             ),
         )
         .where(F.col("_pick") == 1)

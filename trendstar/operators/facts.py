@@ -35,13 +35,22 @@ def stage_videos(videos: DataFrame) -> DataFrame:
     return latest.distinct()
 
 
-def key_placements(staged_videos: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Staged rows with the ``date_id`` of their publish minute, one per slot and day.
+def one_row_per_slot(staged_videos: DataFrame) -> DataFrame:
+    """Staged rows with one row per slot and day.
 
-    A slot staged twice on one day (the same run listing a rank twice) keeps
-    one placement: the smallest by video, category, minute and channel, with
-    its largest counters.
+    A run can list a rank twice.  The least row by video, category, publish
+    minute and channel counts, then the one with the greatest counters; nulls
+    come last.
     """
+    least = ["video_id", "category_id", "date_published", "publish_time_hours", "publish_time_minutes", "channel_id"]
+    w = Window.partitionBy("load_date", *SLOT).orderBy(
+        *[F.col(c).asc_nulls_last() for c in least], *[F.col(c).desc_nulls_last() for c in COUNTERS]
+    )
+    return staged_videos.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
+
+
+def key_placements(staged_videos: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """The row of each slot and day with the ``date_id`` of its publish minute."""
     minutes = dim_date.select(
         F.col("date_id"),
         F.col("date_published").alias("_dp"),
@@ -53,14 +62,7 @@ def key_placements(staged_videos: DataFrame, dim_date: DataFrame) -> DataFrame:
         F.col("publish_time_hours").eqNullSafe(F.col("_h")),
         F.col("publish_time_minutes").eqNullSafe(F.col("_m")),
     ]
-    keyed = staged_videos.join(minutes, cond, "left").select(
-        "load_date", *SLOT, *PLACEMENT, *COUNTERS
-    )
-    w = Window.partitionBy("load_date", *SLOT).orderBy(
-        *[F.col(c).asc_nulls_last() for c in PLACEMENT],
-        *[F.col(c).desc_nulls_last() for c in COUNTERS],
-    )
-    return keyed.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
+    return one_row_per_slot(staged_videos).join(minutes, cond, "left").select("load_date", *SLOT, *PLACEMENT, *COUNTERS)
 
 
 def _same_placement(prefix_a: str, prefix_b: str) -> F.Column:

@@ -78,6 +78,11 @@ def channel_conflicts(channels: DataFrame) -> DataFrame:
     )
 
 
+def conflicting_snapshots(channels: DataFrame) -> DataFrame:
+    """Every row, repeats included, of the channel-days that ``channel_conflicts`` lists."""
+    return channels.join(channel_conflicts(channels), ["channel_id", "start_date"], "left_semi").select(*channels.columns)
+
+
 @dataclass
 class ChannelMerge:
     """Result of merging staged channel days into the history."""

@@ -733,3 +733,48 @@ SELECT e.video_id, f.first_region, f.first_run, e.region_code, e.entry_run,
        (epoch_us(strptime(e.entry_run, '%Y-%m-%d_%H-%M-%S')) - epoch_us(strptime(f.first_run, '%Y-%m-%d_%H-%M-%S'))) / 3600e6 AS hours_after_first
 FROM e JOIN f USING (video_id) WHERE e.region_code <> f.first_region
 """
+
+
+# ---------------------------------------------------------------- worldwide
+
+WORLDWIDE_POSITIONS = 50
+
+
+def worldwide_chart(chart_rows: DataFrame, positions: int = WORLDWIDE_POSITIONS) -> DataFrame:
+    """The day's top videos of all regional charts together.
+
+    Each region's last chart of the day gives a video 51 points less its best
+    rank; points add up over regions.
+    """
+    ranked = keep_latest_run(
+        chart_rows.select(run_day("run_label").alias("chart_date"), "run_label", "region_code", "video_id", _rank().alias("rank")),
+        "chart_date",
+    )
+    best = ranked.where(F.col("video_id") != "").groupBy("chart_date", "region_code", "video_id").agg(F.min("rank").alias("rank"))
+    points = best.groupBy("chart_date", "video_id").agg(
+        F.sum(51 - F.col("rank")).alias("points"), F.count(F.lit(1)).alias("n_regions"), F.min("rank").alias("best_rank")
+    )
+    order = Window.partitionBy("chart_date").orderBy(F.desc("points"), F.desc("n_regions"), "video_id")
+    return points.withColumn("position", F.row_number().over(order)).where(F.col("position") <= positions).select(
+        "chart_date", "position", "video_id", "points", "n_regions", "best_rank"
+    )
+
+
+def worldwide_chart_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The worldwide top fifty videos of each day."""
+    use_utc(spark)
+    return worldwide_chart(tables.chart_rows(spark, root))
+
+
+WORLDWIDE_CHART_DAILY_SQL = """
+WITH r AS (SELECT *, CAST(left(run_label, 10) AS DATE) AS chart_date FROM chart_rows),
+l AS (SELECT * FROM r QUALIFY run_label = max(run_label) OVER (PARTITION BY chart_date, region_code)),
+b AS (
+  SELECT chart_date, region_code, video_id, min(CAST(rank AS INTEGER)) AS rank
+  FROM l WHERE video_id <> '' GROUP BY ALL
+), p AS (
+  SELECT chart_date, video_id, CAST(sum(51 - rank) AS BIGINT) AS points, count(*) AS n_regions, min(rank) AS best_rank
+  FROM b GROUP BY ALL
+), o AS (SELECT *, row_number() OVER (PARTITION BY chart_date ORDER BY points DESC, n_regions DESC, video_id) AS position FROM p)
+SELECT chart_date, CAST(position AS INTEGER) AS position, video_id, points, n_regions, best_rank FROM o WHERE position <= 50
+"""

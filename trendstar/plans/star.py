@@ -26,15 +26,17 @@ _LOADED: dict[tuple, Warehouse] = {}
 
 
 def _input_state(spark: SparkSession, root: str) -> tuple:
-    """Changes when a file of the loaded tables is added, removed or replaced."""
-    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    """Changes when a file of the loaded tables is added, removed or replaced.
+
+    Lists the files without reading them.
+    """
+    file = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
     names = tables.CHART_ROWS, tables.CHANNEL_SNAPSHOTS
-    return tuple(
-        tuple(sorted(r[0] for r in tables.read_table(spark, root, name).select(file).distinct().collect())) for name in names
-    )
+    listed = [spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables.path(root, n)) for n in names]
+    return tuple(files.agg(F.sum(file)).first()[0] for files in listed)
 
 
-def _tables(spark: SparkSession, root: str, days_per_commit: int | None = None, fresh: bool = False) -> Warehouse:
+def loaded_warehouse(spark: SparkSession, root: str, days_per_commit: int | None = None, fresh: bool = False) -> Warehouse:
     """The loaded warehouse, with channels left out on days where their snapshots conflict."""
     key = (spark.sparkContext.applicationId, root, _input_state(spark, root))
     if fresh or key not in _LOADED:
@@ -42,14 +44,6 @@ def _tables(spark: SparkSession, root: str, days_per_commit: int | None = None,
     return _LOADED[key]
 
 
-def _loaded(spark: SparkSession, root: str, days_per_commit: int | None = None, fresh: bool = False) -> Warehouse:
-    """The loaded warehouse for jobs on channels, which conflicting snapshots stop."""
-    wh = _tables(spark, root, days_per_commit, fresh)
-    if bad := wh.committed("channel_conflicts").agg(F.min("start_date")).first()[0]:
-        raise ValueError(f"conflicting channel snapshots on {bad}; earlier days are committed")
-    return wh
-
-
 def daily_warehouse_load(spark: SparkSession, root: str, days_per_batch: int | None = None) -> DataFrame:
     """Run the channel, publish-minute and chart-fact merges for every landing
     day in order, committing every day, and report what each day changed.
@@ -59,33 +53,33 @@ def daily_warehouse_load(spark: SparkSession, root: str, days_per_batch: int | N
     the days one by one as the daily schedule does.  Both give the same
     tables and report.
     """
-    wh = _loaded(spark, root, days_per_batch, fresh=True)
+    wh = loaded_warehouse(spark, root, days_per_batch, fresh=True)
     return wh.committed("changes").select(*CHANGE_COLUMNS)
 
 
 def merge_channel_history(spark: SparkSession, root: str) -> DataFrame:
     """The type-2 channel history after all days."""
-    return _loaded(spark, root).state().dim_channel
+    return loaded_warehouse(spark, root).state().dim_channel
 
 
 def merge_publish_minutes(spark: SparkSession, root: str) -> DataFrame:
     """The publish-minute dimension after all days."""
-    return _tables(spark, root).state().dim_video_date
+    return loaded_warehouse(spark, root).state().dim_video_date
 
 
 def merge_chart_fact(spark: SparkSession, root: str) -> DataFrame:
     """The chart-placement fact after all days."""
-    return _tables(spark, root).state().fact_video
+    return loaded_warehouse(spark, root).state().fact_video
 
 
 def classify_channel_changes(spark: SparkSession, root: str) -> DataFrame:
     """Per staged channel and day: 2 new, 1 changed, 0 unchanged."""
-    return _loaded(spark, root).committed("actions").select("load_date", "channel_id", "action")
+    return loaded_warehouse(spark, root).committed("actions").select("load_date", "channel_id", "action")
 
 
 def chart_displacements(spark: SparkSession, root: str) -> DataFrame:
     """Every placement expired by the fact merge and what took its slot."""
-    return _tables(spark, root).committed("displacements").select(
+    return loaded_warehouse(spark, root).committed("displacements").select(
         "load_date", "region_code", "rank", "video_id", "category_id", "new_video_id", "new_category_id"
     )
 
@@ -100,7 +94,7 @@ def channel_history_lookup(spark: SparkSession, root: str, channel_id: str | Non
     Without an explicit id, the channel with the most staged snapshot days is
     shown (the one with the longest history to inspect).
     """
-    wh = _loaded(spark, root)
+    wh = loaded_warehouse(spark, root)
     dim = wh.state().dim_channel
     if channel_id is None:
         top = (
@@ -138,7 +132,7 @@ def version_growth(dim_channel: DataFrame) -> DataFrame:
 
 def channel_growth(spark: SparkSession, root: str) -> DataFrame:
     """Growth between consecutive versions of each channel."""
-    return version_growth(_loaded(spark, root).state().dim_channel)
+    return version_growth(loaded_warehouse(spark, root).state().dim_channel)
 
 
 def chart_view(
@@ -190,7 +184,7 @@ def chart_view(
 
 def current_chart_view(spark: SparkSession, root: str) -> DataFrame:
     """What trends now: every current placement with its dimensions."""
-    st = _loaded(spark, root).state()
+    st = loaded_warehouse(spark, root).state()
     return chart_view(
         st.fact_video, st.dim_video_date, st.dim_channel,
         tables.region_lookup(spark, root), tables.category_lookup(spark, root),
@@ -221,7 +215,7 @@ def placements_with_version(videos: DataFrame, dim_channel: DataFrame) -> DataFr
 
 def channel_version_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Each staged chart row with its channel's history version on the landing day."""
-    wh = _loaded(spark, root)
+    wh = loaded_warehouse(spark, root)
     return placements_with_version(wh.video_data(), wh.state().dim_channel)
 
 
@@ -240,7 +234,7 @@ def tenure(wh: Warehouse) -> DataFrame:
 def slot_tenure(spark: SparkSession, root: str) -> DataFrame:
     """Per chart placement: the day it took its slot, the day it lost it, and
     the days it held it (up to the last loaded day for current placements)."""
-    return tenure(_tables(spark, root))
+    return tenure(loaded_warehouse(spark, root))
 
 
 def row_counts(wh: Warehouse) -> DataFrame:
@@ -267,7 +261,7 @@ def row_counts(wh: Warehouse) -> DataFrame:
 
 def warehouse_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the staging and star tables after the full load."""
-    return row_counts(_loaded(spark, root))
+    return row_counts(loaded_warehouse(spark, root))
 
 
 def integrity(dim_channel: DataFrame, fact: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -318,6 +312,6 @@ def integrity(dim_channel: DataFrame, fact: DataFrame, dim_date: DataFrame) -> D
 
 def history_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     """Check the final channel history and chart fact for broken history laws."""
-    st = _loaded(spark, root).state()
+    st = loaded_warehouse(spark, root).state()
     return integrity(st.dim_channel, st.fact_video, st.dim_video_date)
 

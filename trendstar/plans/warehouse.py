@@ -9,7 +9,10 @@ Layout below a warehouse folder ``base``::
     dim_video_date/batch=B/commit=D/        publish minutes added on day D
     fact_video_rows/batch=B/commit=D/       placements appended on day D
     fact_video_closures/batch=B/commit=D/   (region_code, rank, inserted_on, closed_on=D)
-    changes|actions|displacements/batch=B/commit=D/   per-day reports
+    fact_voided/batch=B/                    slots whose log from a day on is replaced by batch B
+    open_channels/batch=B/                  channel versions open after batch B
+    open_slots/batch=B/                     placements current after batch B
+    changes|actions|displacements|channel_conflicts/batch=B/commit=D/   per-day reports
     _commits/batch=B/                       one marker row per day of batch B, written last
 
 The star tables are logs of what each day opened and closed.  A load merges
@@ -21,6 +24,12 @@ batch held one day or a whole backfill.  Only batches named by a marker are
 read: a failed batch leaves no marker and is ignored, and the next run
 resumes after the last committed day.  Nothing that a load reads is
 rewritten, and closed history is never rewritten at all.
+
+Each batch also writes what is open after it.  The next load merges into those
+rows alone, so a day costs what is open and staged, however long the history is.
+
+``withdraw_run`` takes an extraction run back out: a batch of its own holds the
+slots that the run touched, replayed without it, and voids their older log.
 """
 
 from __future__ import annotations
@@ -31,7 +40,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from trendstar import schemas, tables
@@ -39,40 +48,73 @@ from trendstar.functions.time import OPEN_END_DATE
 from trendstar.operators.clean import clean_channels, clean_videos
 from trendstar.operators.dimensions import merge_publish_minutes, minute_dimension
 from trendstar.operators.facts import SLOT, key_placements, merge_chart_fact, stage_videos
-from trendstar.operators.history import channel_conflicts, merge_channel_history, stage_channels
+from trendstar.operators.history import (
+    channel_conflicts,
+    conflicting_snapshots,
+    merge_channel_history,
+    stage_channels,
+)
 from trendstar.session import new_run_dir, use_utc
 
 CHANGE_COLUMNS = [
     "load_date", "channels_inserted", "channels_expired", "minutes_inserted",
     "facts_inserted", "facts_expired",
 ]
-COMMIT_SCHEMA = "day DATE, batch STRING, committed_at TIMESTAMP"
+#: ``channels_in`` and ``slots_in`` name the batches whose open rows hold after this one.
+COMMIT_SCHEMA = (
+    "day DATE, batch STRING, committed_at TIMESTAMP, max_date_id BIGINT, channels_in STRING, slots_in STRING, "
+    "withdrawn_run STRING"
+)
 VERSION_COLUMNS = [c for c in schemas.DIM_CHANNEL_COLUMNS if c not in ("end_date", "is_current")]
 ROW_COLUMNS = [c for c in schemas.FACT_VIDEO_COLUMNS if c != "is_current"]
 
 
-def _with(schema: StructType, *names: str) -> StructType:
-    return StructType(schema.fields + [StructField(n, DateType(), True) for n in names])
+def _more(schema: StructType, **columns: type) -> StructType:
+    return StructType(schema.fields + [StructField(n, kind(), True) for n, kind in columns.items()])
+
+
+def _pick(schema: StructType, names: list[str]) -> StructType:
+    return StructType([schema[n] for n in names])
 
 
+_SLOT = _pick(schemas.FACT_VIDEO, SLOT)
+_DAY = StructType([StructField("load_date", DateType(), True)])
+
+#: Columns of the logs and reports, which are kept by batch and committed day.
 EVENT_SCHEMAS = {
-    "dim_channel_versions": _with(
-        StructType([f for f in schemas.DIM_CHANNEL.fields if f.name in VERSION_COLUMNS]), "commit"
-    ),
-    "dim_channel_closures": StructType(
-        [StructField("channel_id", schemas.DIM_CHANNEL["channel_id"].dataType, True)]
-        + [StructField(n, DateType(), True) for n in ("start_date", "end_date", "commit")]
-    ),
-    "dim_video_date": _with(schemas.DIM_VIDEO_DATE, "commit"),
-    "fact_video_rows": _with(StructType([f for f in schemas.FACT_VIDEO.fields if f.name in ROW_COLUMNS]), "commit"),
-    "fact_video_closures": StructType(
-        [StructField("region_code", schemas.FACT_VIDEO["region_code"].dataType, True),
-         StructField("rank", schemas.FACT_VIDEO["rank"].dataType, True)]
-        + [StructField(n, DateType(), True) for n in ("inserted_on", "closed_on", "commit")]
+    "dim_channel_versions": _pick(schemas.DIM_CHANNEL, VERSION_COLUMNS),
+    "dim_channel_closures": _pick(schemas.DIM_CHANNEL, ["channel_id", "start_date", "end_date"]),
+    "dim_video_date": schemas.DIM_VIDEO_DATE,
+    "fact_video_rows": _pick(schemas.FACT_VIDEO, ROW_COLUMNS),
+    "fact_video_closures": _more(_SLOT, inserted_on=DateType, closed_on=DateType),
+    "changes": _more(_DAY, **{c: LongType for c in CHANGE_COLUMNS[1:]}),
+    "actions": _more(_DAY, channel_id=StringType, action=IntegerType),
+    "displacements": _more(
+        StructType(_DAY.fields + _SLOT.fields),
+        video_id=StringType, category_id=IntegerType, new_video_id=StringType, new_category_id=IntegerType,
     ),
+    "channel_conflicts": schemas.CHANNELS,
+}
+#: Columns of the tables that are kept by batch alone.
+STATE_SCHEMAS = {
+    "open_channels": schemas.DIM_CHANNEL,
+    "open_slots": _more(schemas.FACT_VIDEO, inserted_on=DateType),
+    "fact_voided": _more(_SLOT, from_day=DateType),
 }
 
 
+@dataclass
+class Head:
+    """What the commit markers say: a short list of batches and where the open rows are."""
+
+    last_day: dt.date | None
+    batches: list[str]
+    max_date_id: int
+    channels_in: str | None
+    slots_in: str | None
+    withdrawn_runs: list[str]
+
+
 @dataclass
 class WarehouseState:
     last_day: dt.date | None
@@ -80,7 +122,6 @@ class WarehouseState:
     dim_channel: DataFrame
     dim_video_date: DataFrame
     fact_video: DataFrame
-    fact_inserted_on: DataFrame  # current fact rows' slots with the day they were appended
 
 
 class Warehouse:
@@ -93,6 +134,19 @@ class Warehouse:
         self.spark = spark
         self.base = base.rstrip("/")
         self.on_conflict = on_conflict
+        self.markers = "_commits"
+
+    def branch(self) -> Warehouse:
+        """A warehouse that starts with what is committed here.
+
+        Both share their data.  What either commits from now on, the other does
+        not see, so a correction can be tried and compared without a copy.
+        """
+        other = Warehouse(self.spark, self.base, self.on_conflict)
+        folder = f"_branches/{uuid.uuid4().hex}"
+        self.commits().coalesce(1).write.partitionBy("batch").json(self.path(folder))
+        other.markers = folder
+        return other
 
     def path(self, name: str) -> str:
         return f"{self.base}/{name}"
@@ -152,87 +206,164 @@ class Warehouse:
     # -------------------------------------------------------------- state
 
     def commits(self) -> DataFrame:
-        """One row per committed day: (day, batch, committed_at)."""
+        """One row per committed day and correction."""
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(self.path("_commits"))
+            return self.spark.read.schema(COMMIT_SCHEMA).json(self.path(self.markers))
         except AnalysisException:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
+    def head(self) -> Head:
+        """The committed batches, one entry each, and what is open after the last of them."""
+        columns = ["max_date_id", "channels_in", "slots_in", "withdrawn_run"]
+        rows = self.commits().groupBy("batch").agg(F.max("day").alias("day"), *[F.max(c).alias(c) for c in columns]).collect()
+        if not rows:
+            return Head(None, [], 0, None, None, [])
+        rows.sort(key=lambda r: r["batch"])
+        last = rows[-1]
+        return Head(
+            max(r["day"] for r in rows), [r["batch"] for r in rows], last["max_date_id"], last["channels_in"],
+            last["slots_in"], [r["withdrawn_run"] for r in rows if r["withdrawn_run"] is not None],
+        )
+
     def committed_days(self) -> tuple[dt.date | None, list[str]]:
         """The last committed day and the committed batches (a short list)."""
-        rows = self.commits().groupBy("batch").agg(F.max("day").alias("d")).collect()
-        if not rows:
-            return None, []
-        return max(r["d"] for r in rows), sorted(r["batch"] for r in rows)
+        head = self.head()
+        return head.last_day, head.batches
 
-    def _events(self, name: str, batches: list[str], upto: dt.date | None) -> DataFrame:
-        schema = EVENT_SCHEMAS.get(name)
-        empty = self.spark.createDataFrame([], schema) if schema is not None else None
-        if not batches or upto is None:
-            return empty
+    def _kept(self, name: str, schema: StructType) -> DataFrame:
+        """A table kept by batch; a batch without rows leaves no file, so the schema is given."""
         try:
-            df = self.spark.read.parquet(self.path(name))
+            return self.spark.read.schema(schema).parquet(self.path(name))
         except AnalysisException:
-            return empty
-        return df.where(F.col("batch").isin(batches) & (F.col("commit") <= F.lit(upto))).drop("batch")
+            return self.spark.createDataFrame([], schema)
+
+    def _events(self, name: str, batches: list[str], upto: dt.date | None) -> DataFrame:
+        """Committed rows of a log up to a day, with ``batch`` and ``commit``."""
+        rows = self._kept(name, _more(EVENT_SCHEMAS[name], batch=StringType, commit=DateType))
+        return rows.where(F.col("batch").isin(batches) & (F.col("commit") <= F.lit(upto)))
+
+    def _open(self, name: str, batch: str | None) -> DataFrame:
+        """The rows that were open after a batch."""
+        return self._kept(name, _more(STATE_SCHEMAS[name], batch=StringType)).where(F.col("batch") == F.lit(batch)).drop("batch")
+
+    def _fact_log(self, head: Head, upto: dt.date | None) -> DataFrame:
+        """Fact rows with the days they were appended and expired (null while current)."""
+        rows = self._events("fact_video_rows", head.batches, upto)
+        closed = self._events("fact_video_closures", head.batches, upto)
+        if head.withdrawn_runs:
+            voided = self._kept("fact_voided", _more(STATE_SCHEMAS["fact_voided"], batch=StringType)).where(
+                F.col("batch").isin(head.batches)
+            )
+
+            def valid(log: DataFrame) -> DataFrame:
+                later = (log["batch"] < voided["batch"]) & (log["commit"] >= voided["from_day"])
+                return log.join(voided, [log[c] == voided[c] for c in SLOT] + [later], "left_anti")
+
+            rows, closed = valid(rows), valid(closed)
+        return rows.drop("batch").withColumnRenamed("commit", "inserted_on").join(
+            closed.drop("batch", "commit"), [*SLOT, "inserted_on"], "left"
+        )
 
     def state(self, as_of: dt.date | None = None) -> WarehouseState:
         """The star tables as of a committed day (the last one by default)."""
-        last, batches = self.committed_days()
-        upto = last if as_of is None or (last is not None and as_of > last) else as_of
-        open_end = F.lit(OPEN_END_DATE).cast("date")
-        versions = self._events("dim_channel_versions", batches, upto)
-        closures = self._events("dim_channel_closures", batches, upto).drop("commit")
-        dim_channel = versions.drop("commit").join(closures, ["channel_id", "start_date"], "left").select(
+        head = self.head()
+        upto = head.last_day if as_of is None or (head.last_day is not None and as_of > head.last_day) else as_of
+        versions = self._events("dim_channel_versions", head.batches, upto)
+        closures = self._events("dim_channel_closures", head.batches, upto).drop("batch", "commit")
+        dim_channel = versions.join(closures, ["channel_id", "start_date"], "left").select(
             *VERSION_COLUMNS,
-            F.coalesce("end_date", open_end).alias("end_date"),
+            F.coalesce("end_date", F.lit(OPEN_END_DATE).cast("date")).alias("end_date"),
             F.when(F.col("end_date").isNull(), 1).otherwise(0).alias("is_current"),
-        ).select(*schemas.DIM_CHANNEL_COLUMNS)
-        minutes = self._events("dim_video_date", batches, upto)
-        rows = self._events("fact_video_rows", batches, upto).withColumnRenamed("commit", "inserted_on")
-        closed = self._events("fact_video_closures", batches, upto).drop("commit")
-        fact = rows.join(closed, [*SLOT, "inserted_on"], "left")
-        max_id = minutes.agg(F.max("date_id")).first()[0] if upto is not None else None
+        )
+        fact = self._fact_log(head, upto).select(
+            *ROW_COLUMNS, F.when(F.col("closed_on").isNull(), 1).otherwise(0).alias("is_current")
+        )
         return WarehouseState(
             upto,
-            int(max_id or 0),
-            dim_channel,
-            minutes.select(*schemas.DIM_VIDEO_DATE_COLUMNS),
-            fact.select(
-                *ROW_COLUMNS,
-                F.when(F.col("closed_on").isNull(), 1).otherwise(0).alias("is_current"),
-            ).select(*schemas.FACT_VIDEO_COLUMNS),
-            fact.where(F.col("closed_on").isNull()).select(*SLOT, "inserted_on"),
+            head.max_date_id,
+            dim_channel.select(*schemas.DIM_CHANNEL_COLUMNS),
+            self._events("dim_video_date", head.batches, upto).select(*schemas.DIM_VIDEO_DATE_COLUMNS),
+            fact.select(*schemas.FACT_VIDEO_COLUMNS),
         )
 
+    def current_slots(self) -> DataFrame:
+        """The current row of every slot, with the day it was appended."""
+        return self._open("open_slots", self.head().slots_in)
+
     def fact_history(self) -> DataFrame:
         """Every fact row with the day it was appended (``inserted_on``) and the
         day it was expired (``closed_on``, null while current), as committed."""
-        last, batches = self.committed_days()
-        rows = self._events("fact_video_rows", batches, last).withColumnRenamed("commit", "inserted_on")
-        closed = self._events("fact_video_closures", batches, last).drop("commit")
-        return rows.join(closed, [*SLOT, "inserted_on"], "left")
+        head = self.head()
+        return self._fact_log(head, head.last_day)
 
     def committed(self, name: str) -> DataFrame:
-        """Rows of a per-day report (changes, actions, displacements) of committed days."""
-        last, batches = self.committed_days()
-        df = self._events(name, batches, last)
-        if df is None:
-            raise ValueError(f"no committed rows of {name}")
-        return df.drop("commit")
+        """Rows of a per-day report (changes, actions, displacements, channel_conflicts)
+        of committed days, as each day's load made them."""
+        head = self.head()
+        return self._events(name, head.batches, head.last_day).select(*EVENT_SCHEMAS[name].names)
 
     # -------------------------------------------------------------- load
 
+    def _new_batch(self, head: Head, what: str) -> str:
+        """Batches sort in commit order.  Every attempt has a name of its own, so
+        that nothing an attempt left behind before its marker joins a later one."""
+        return f"b{len(head.batches):06d}-{what}-{uuid.uuid4().hex[:12]}"
+
+    def _write_events(self, df: DataFrame, name: str, batch: str, day_col: str) -> None:
+        """Write a log's rows by day: few files a day, and a large day spread over several tasks."""
+        (
+            df.select(*EVENT_SCHEMAS[name].names, F.col(day_col).alias("commit"))
+            .hint("rebalance", "commit")
+            .write.partitionBy("commit")
+            .parquet(f"{self.path(name)}/batch={batch}")
+        )
+
+    def _write_open(self, df: DataFrame, name: str, batch: str) -> None:
+        df.select(*STATE_SCHEMAS[name].names).write.parquet(f"{self.path(name)}/batch={batch}")
+
+    def _commit(self, days: list[dt.date], batch: str, **more) -> None:
+        now = dt.datetime.now(dt.timezone.utc)
+        columns = [c.split()[0] for c in COMMIT_SCHEMA.split(", ")]
+        rows = [tuple(({"day": d, "batch": batch, "committed_at": now} | more).get(c) for c in columns) for d in days]
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.json(f"{self.path(self.markers)}/batch={batch}")
+
+    def _merge_slots(self, batch: str, head: Head, open_slots: DataFrame, staged: DataFrame, cached: list[DataFrame]):
+        """Merge staged chart rows into ``open_slots`` and write the minutes, rows
+        and closures.  Returns both merges and the slots open after it."""
+
+        def keep(df: DataFrame) -> DataFrame:
+            cached.append(df.persist())
+            return cached[-1]
+
+        known = self._events("dim_video_date", head.batches, head.last_day).select(*schemas.DIM_VIDEO_DATE_COLUMNS)
+        minutes = merge_publish_minutes(known, staged, head.max_date_id)
+        added = keep(minutes.added)
+        facts = merge_chart_fact(open_slots.drop("inserted_on"), key_placements(staged, known.unionByName(minute_dimension(added))))
+        inserts = keep(facts.inserts)
+        changed = inserts.groupBy(*SLOT).agg(F.min("load_date").alias("closed_on"))
+        replaced = F.col("_next_day").isNotNull()
+        closures = open_slots.select(*SLOT, "inserted_on").join(changed, SLOT).unionByName(
+            inserts.where(replaced).select(
+                *SLOT, F.col("load_date").alias("inserted_on"), F.col("_next_day").alias("closed_on")
+            )
+        )
+        self._write_events(added, "dim_video_date", batch, "first_day")
+        self._write_events(inserts, "fact_video_rows", batch, "load_date")
+        self._write_events(closures, "fact_video_closures", batch, "closed_on")
+        after = open_slots.join(changed, SLOT, "left_anti").unionByName(
+            inserts.where(~replaced).select(*ROW_COLUMNS, F.lit(1).alias("is_current"), F.col("load_date").alias("inserted_on"))
+        )
+        max_id = added.agg(F.max("date_id")).first()[0] or head.max_date_id
+        return minutes, facts, after, max_id
+
     def load(self, days: list[dt.date]) -> None:
         """Merge the staged rows of ``days`` (ascending, after the last
         committed day) into the star tables as one batch."""
-        st = self.state()
-        days = [d for d in days if st.last_day is None or d > st.last_day]
+        head = self.head()
+        days = [d for d in days if head.last_day is None or d > head.last_day]
         if not days:
             return
-        # Every attempt has a name of its own, so that nothing an attempt left
-        # behind before its marker can join a later one.
-        batch = f"b{days[0]:%Y%m%d}-{days[-1]:%Y%m%d}-{uuid.uuid4().hex[:12]}"
+        batch = self._new_batch(head, f"{days[0]:%Y%m%d}-{days[-1]:%Y%m%d}")
         in_batch = F.col("load_date").isin(days)
         cached: list[DataFrame] = []
 
@@ -242,48 +373,27 @@ class Warehouse:
 
         day_channels = self.channel_data().where(in_batch).drop("load_date")
         staged_c = keep(stage_channels(day_channels, self.on_conflict))
-        staged_v = keep(stage_videos(self.video_data().where(in_batch)))
+        staged_v = keep(stage_videos(self._standing_videos(head).where(in_batch)))
 
-        channels = merge_channel_history(st.dim_channel, staged_c)
+        open_channels = self._open("open_channels", head.channels_in)
+        channels = merge_channel_history(open_channels, staged_c)
         keep(channels.scanned)
         inserted = keep(channels.inserted)
         actions = keep(channels.actions.withColumnRenamed("start_date", "load_date"))
-        open_before = st.dim_channel.where(F.col("is_current") == 1).select("channel_id", "start_date")
-        channel_closures = open_before.join(channels.first_change, "channel_id").select(
+        channel_closures = open_channels.select("channel_id", "start_date").join(channels.first_change, "channel_id").select(
             "channel_id", "start_date", F.col("_close").alias("end_date")
         ).unionByName(
             inserted.where(F.col("is_current") == 0).select("channel_id", "start_date", "end_date")
         )
-        minutes = merge_publish_minutes(st.dim_video_date, staged_v, st.max_date_id)
-        minutes_added = keep(minutes.added)
-        all_minutes = st.dim_video_date.unionByName(minute_dimension(minutes_added))
-        facts = merge_chart_fact(st.fact_video, key_placements(staged_v, all_minutes))
-        inserts = keep(facts.inserts)
-        first_insert = inserts.groupBy(*SLOT).agg(F.min("load_date").alias("closed_on"))
-        fact_closures = st.fact_inserted_on.join(first_insert, SLOT).unionByName(
-            inserts.where(F.col("_next_day").isNotNull()).select(
-                *SLOT, F.col("load_date").alias("inserted_on"), F.col("_next_day").alias("closed_on")
-            )
-        )
+        self._write_events(inserted, "dim_channel_versions", batch, "start_date")
+        self._write_events(channel_closures, "dim_channel_closures", batch, "end_date")
+        self._write_events(actions, "actions", batch, "load_date")
+        self._write_open(channels.open_versions, "open_channels", batch)
 
-        def write(df: DataFrame, name: str, day_col: str) -> None:
-            # Days are gathered into few files, and a large day is spread over
-            # several tasks.
-            (
-                df.withColumn("commit", F.col(day_col))
-                .hint("rebalance", "commit")
-                .write.mode("overwrite")
-                .partitionBy("commit")
-                .parquet(f"{self.path(name)}/batch={batch}")
-            )
-
-        write(inserted.select(*VERSION_COLUMNS), "dim_channel_versions", "start_date")
-        write(channel_closures, "dim_channel_closures", "end_date")
-        write(minutes_added.select(*schemas.DIM_VIDEO_DATE_COLUMNS, "first_day"), "dim_video_date", "first_day")
-        write(inserts.select(*ROW_COLUMNS, "load_date"), "fact_video_rows", "load_date")
-        write(fact_closures, "fact_video_closures", "closed_on")
-        write(actions, "actions", "load_date")
-        write(facts.displacements, "displacements", "load_date")
+        open_slots = self._open("open_slots", head.slots_in)
+        minutes, facts, slots_after, max_id = self._merge_slots(batch, head, open_slots, staged_v, cached)
+        self._write_open(slots_after, "open_slots", batch)
+        self._write_events(facts.displacements, "displacements", batch, "load_date")
 
         day_list = self.spark.createDataFrame([(d,) for d in days], "load_date DATE")
         ch_counts = actions.groupBy("load_date").agg(
@@ -299,14 +409,58 @@ class Warehouse:
                 *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in CHANGE_COLUMNS[1:]],
             )
         )
-        write(changes, "changes", "load_date")
+        self._write_events(changes, "changes", batch, "load_date")
         if self.on_conflict == "quarantine":
-            write(channel_conflicts(day_channels), "channel_conflicts", "start_date")
+            self._write_events(conflicting_snapshots(day_channels), "channel_conflicts", batch, "start_date")
         for df in cached:
             df.unpersist()
-        now = dt.datetime.now(dt.timezone.utc)
-        marker = self.spark.createDataFrame([(d, batch, now) for d in days], COMMIT_SCHEMA)
-        marker.coalesce(1).write.mode("overwrite").json(f"{self.path('_commits')}/batch={batch}")
+        self._commit(days, batch, max_date_id=max_id, channels_in=batch, slots_in=batch)
+
+    def _standing_videos(self, head: Head) -> DataFrame:
+        """Staged chart rows of the runs that were not withdrawn."""
+        rows = self.video_data()
+        return rows.where(~F.col("run_label").isin(head.withdrawn_runs)) if head.withdrawn_runs else rows
+
+    def withdraw_run(self, run_label: str) -> None:
+        """Make the chart fact what it would be had ``run_label`` never landed.
+
+        Where the run was a region's last run of a day, the run before it takes
+        its place.  Only slots of those regions' charts are replayed, from the
+        first such day on; the replay voids their older log from that day on.
+        Publish minutes keep their ids, and rows of the run that land later are
+        ignored.  A run that no chart was taken from, or that is unknown,
+        changes no fact.  Reports of loaded days stay as the loads made them.
+        """
+        head = self.head()
+        if head.last_day is None or run_label in head.withdrawn_runs:
+            return
+        batch = self._new_batch(head, "withdrawal")
+        videos = self._standing_videos(head).where(F.col("load_date") <= F.lit(head.last_day))
+        charts = ["load_date", "region_code"]
+        landed = videos.where(F.col("run_label") == run_label).select(*charts).distinct()
+        used = landed.join(videos.where(F.col("run_label") > run_label).select(*charts), charts, "left_anti").persist()
+        first = used.agg(F.min("load_date")).first()[0]
+        more = {"max_date_id": head.max_date_id, "slots_in": head.slots_in}
+        if first is not None:
+            cached = [used]
+            slots = videos.join(used, charts, "left_semi").select(*SLOT).distinct().persist()
+            cached.append(slots)
+            standing = videos.where((F.col("load_date") >= F.lit(first)) & (F.col("run_label") != run_label))
+            regions = used.select("region_code").distinct()
+            staged = stage_videos(standing.join(regions, "region_code", "left_semi")).join(slots, SLOT, "left_semi").persist()
+            cached.append(staged)
+            log = self._fact_log(head, head.last_day).join(slots, SLOT, "left_semi")
+            held = log.where(
+                (F.col("inserted_on") < F.lit(first)) & (F.col("closed_on").isNull() | (F.col("closed_on") >= F.lit(first)))
+            ).withColumn("is_current", F.lit(1)).select(*STATE_SCHEMAS["open_slots"].names)
+            *_, replayed, max_id = self._merge_slots(batch, head, held, staged, cached)
+            others = self._open("open_slots", head.slots_in).join(slots, SLOT, "left_anti")
+            self._write_open(others.unionByName(replayed), "open_slots", batch)
+            self._write_open(slots.withColumn("from_day", F.lit(first)), "fact_voided", batch)
+            more = {"max_date_id": max_id, "slots_in": batch}
+            for df in cached:
+                df.unpersist()
+        self._commit([head.last_day], batch, channels_in=head.channels_in, withdrawn_run=run_label, **more)
 
     def run(self, days_per_commit: int = 1) -> None:
         """Merge every staged day after the last committed day, in order,
@@ -328,14 +482,16 @@ class Warehouse:
             raise ValueError(f"conflicting channel snapshots on {bad}; earlier days are committed")
 
 
-def register_tables(wh: Warehouse, staging_db: str = "staging", star_db: str = "star") -> None:
+def register_tables(wh: Warehouse, staging_db: str = "staging", star_db: str = "star", lookups: str | None = None) -> None:
     """Name the warehouse tables in the session catalog.
 
     The staging tables become ``staging.video_data`` and
     ``staging.channel_data``; the star tables become views
     ``star.dim_channel``, ``star.dim_video_date`` and ``star.fact_video`` that
     apply the committed closures to the committed rows as of the last
-    committed day.
+    committed day.  With ``lookups``, the folder that the lookups were loaded
+    into, ``staging.region_data``, ``staging.category_data``, ``star.dim_region``
+    and ``star.dim_category`` are named too.
     """
     spark = wh.spark
     for db in (staging_db, star_db):
@@ -344,18 +500,30 @@ def register_tables(wh: Warehouse, staging_db: str = "staging", star_db: str = "
         spark.sql(f"DROP TABLE IF EXISTS {staging_db}.{name}")
         spark.sql(f"CREATE TABLE {staging_db}.{name} USING parquet LOCATION '{wh.path(name)}'")
         spark.sql(f"MSCK REPAIR TABLE {staging_db}.{name}")
-    last, batches = wh.committed_days()
-    if last is None:
+    for db, names in ((staging_db, ("region_data", "category_data")), (star_db, ("dim_region", "dim_category"))):
+        for name in names if lookups else ():
+            spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
+            spark.sql(f"CREATE TABLE {db}.{name} USING parquet LOCATION '{lookups}/{name}'")
+    head = wh.head()
+    if head.last_day is None:
         return
 
-    def events(name: str) -> str:
+    def kept(name: str, schema: StructType) -> str:
         try:
             spark.read.parquet(wh.path(name))
         except AnalysisException:
-            schema = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in EVENT_SCHEMAS[name].fields)
-            return f"(SELECT {schema} WHERE false)"
-        names = ", ".join(f"'{b}'" for b in batches)
-        return f"(SELECT * FROM parquet.`{wh.path(name)}` WHERE batch IN ({names}) AND `commit` <= DATE'{last}')"
+            columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+            return f"(SELECT {columns} WHERE false)"
+        names = ", ".join(f"'{b}'" for b in head.batches)
+        return f"(SELECT * FROM parquet.`{wh.path(name)}` WHERE batch IN ({names}))"
+
+    def events(name: str) -> str:
+        log = kept(name, _more(EVENT_SCHEMAS[name], batch=StringType, commit=DateType))
+        if not name.startswith("fact_"):
+            return log
+        voided = kept("fact_voided", _more(STATE_SCHEMAS["fact_voided"], batch=StringType))
+        same = " AND ".join(f"l.{c} = x.{c}" for c in SLOT)
+        return f"(SELECT l.* FROM {log} l LEFT ANTI JOIN {voided} x ON {same} AND l.batch < x.batch AND l.`commit` >= x.from_day)"
 
     versions = ", ".join(f"v.{c}" for c in VERSION_COLUMNS)
     spark.sql(

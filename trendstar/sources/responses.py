@@ -30,7 +30,7 @@ def _struct(*fields) -> StructType:
     return StructType(out)
 
 
-def _body(items: StructType) -> StructType:
+def body_schema(items: StructType) -> StructType:
     return _struct(("items", ArrayType(items, True)))
 
 
@@ -59,8 +59,8 @@ JSON_OPTIONS = {"mode": "PERMISSIVE"}
 def chart_requests(regions: DataFrame, max_results: int = 50) -> DataFrame:
     """One chart request per region code: what an extraction run asks for."""
     return regions.select(
-        F.lit("videos").alias("endpoint"),
-        F.col("code").alias("request_key"),
+        F.col("code").alias("region_code"),
+        F.lit("snippet,statistics").alias("part"),
         F.lit("mostPopular").alias("chart"),
         F.lit(max_results).alias("max_results"),
     )
@@ -89,7 +89,7 @@ def decoded_items(responses: DataFrame, item: StructType) -> DataFrame:
     JSON, or lacks ``items``, yields no rows.  The body is parsed as the one
     element of an array, since text after a JSON value is otherwise ignored.
     """
-    whole = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), ArrayType(_body(item)), JSON_OPTIONS)
+    whole = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), ArrayType(body_schema(item)), JSON_OPTIONS)
     body = F.when(F.size(whole) == 1, whole[0])
     return responses.select("*", F.posexplode(body["items"]).alias("_pos", "item")).withColumn(
         "pos", (F.col("_pos") + 1).cast("int")
@@ -143,6 +143,7 @@ def flatten_channels(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         F.lit(OPEN_END_DATE).cast("date").alias("end_date"),
         F.lit(1).alias("is_current"),
         F.col("load_date"),
+        F.col("fetched_at").alias("extracted_at"),
     )
 
 

@@ -11,9 +11,13 @@ REGION_LOOKUP = "region_lookup"
 CATEGORY_LOOKUP = "category_lookup"
 
 
+def path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(path(root, name))
 
 
 def chart_rows(spark: SparkSession, root: str) -> DataFrame:
