@@ -91,12 +91,15 @@ def test_rules(spark):
         7: ("// SPDX-License-Identifier: MIT", ["MIT"]),
         8: (None, []),
         9: ("", []),
+        11: ("Copyright 2020 A. Person. All rights reserved. Licensed under the MIT License.", ["MIT"]),
+        12: ("Copyright 2020 A. Person.\nAll rights reserved.\n\n" + BSD, ["BSD"]),
+        13: ("Copyright 2020 A. Person. All rights reserved.", ["Proprietary"]),
         10: ("word " * 100_000 + ". Licensed under the Apache License, Version 2.0.", ["Apache-2.0"]),
     }
     rows = [(i, t, "x") for i, (t, _) in texts.items()]
     frame = spark.createDataFrame(rows + rows[:1], "doc_id long, text string, sentences string")
     got = licenses.scan_licenses(frame).collect()
-    assert len(got) == 11 and {r.doc_id: r.licenses for r in got} == {i: names for i, (_, names) in texts.items()}
+    assert len(got) == 14 and {r.doc_id: r.licenses for r in got} == {i: names for i, (_, names) in texts.items()}
     assert licenses.scan_licenses(frame.limit(0)).count() == 0
 
 

@@ -67,6 +67,7 @@ SENTENCES = {
     "apache-title": "apache license version 2 0 january 2004 http www apache org licenses",
     "mpl2-title": "mozilla public license version 2 0",
 }
+PROPRIETARY = "Proprietary"
 #: Licence and the identifiers that establish it, in order.
 RULES = (
     ("Apache-2.0", ("apache-named",)),
@@ -88,7 +89,7 @@ RULES = (
     ("CC-BY-4.0", ("cc-by-4-named",)),
     ("CC-BY-4.0", ("cc-by-4-work",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-4-named",)),
-    ("Proprietary", ("all-rights",)),
+    (PROPRIETARY, ("all-rights",)),
     ("ISC", ("isc-grant",)),
     ("ISC", ("isc-grant-and",)),
     ("0BSD", ("0bsd-grant",)),
@@ -199,11 +200,15 @@ def known_sentences(text: Column) -> Column:
 
 
 def licenses(known: Column) -> Column:
-    """Licences whose rules hold for a sequence of identifiers, each once, by name."""
+    """Licences whose rules hold for a sequence of identifiers, each once, by name.
+
+    Notices of every licence reserve rights, so ``PROPRIETARY`` stands only alone.
+    """
     line = F.concat(F.lit("|"), F.array_join(known, "||"), F.lit("|"))
     held = [F.when(line.like("%" + "%".join(f"|{name}|" for name in order) + "%"), F.lit(name)) for name, order in RULES]
     named = F.transform(F.filter(known, lambda name: name.startswith("named-")), lambda name: F.substring(name, 7, 99))
-    return F.array_sort(F.array_distinct(F.concat(F.array_compact(F.array(*held)), named)))
+    found = F.array_sort(F.array_distinct(F.concat(F.array_compact(F.array(*held)), named)))
+    return F.when(F.size(found) > 1, F.array_remove(found, PROPRIETARY)).otherwise(found)
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:
