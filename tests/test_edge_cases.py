@@ -73,6 +73,22 @@ def test_a_bad_row_rejects_the_day_in_both_tables(spark):
     assert ingest.stage_daily(spark, only_bad, channels.limit(0), new_run_dir(spark, "staging")).count() == 0
 
 
+def test_a_day_staged_or_cleaned_again_replaces_its_rows(spark):
+    names = ["\\N", "\\\\", "", None, ' "a",\n b ', "é\r\n"]
+    videos = _text(spark, schemas.VIDEO_DATA, {"load_date": "2024-10-01", "rank": "1"}, {"load_date": "2024-10-02", "rank": "1"})
+    channels = _text(spark, schemas.CHANNEL_DATA_STAGED, *[{"load_date": "2024-10-01", "channel_name": n} for n in names])
+    out = new_run_dir(spark, "staging")
+    assert ingest.stage_daily(spark, videos, channels, out).count() == 3
+    assert sorted(map(repr, names)) == sorted(repr(r.channel_name) for r in spark.read.parquet(f"{out}/channel_data").collect())
+    again = ingest.stage_daily(spark, videos.where("load_date = '2024-10-01'"), channels.limit(2), out).collect()
+    assert sorted(tuple(r) for r in again) == [("channel_data", DAYS[0], 2), ("video_data", DAYS[0], 1)]
+    assert (spark.read.parquet(f"{out}/video_data").count(), spark.read.parquet(f"{out}/channel_data").count()) == (2, 2)
+    snapshots = spark.createDataFrame([_snapshot("a", DAYS[0], 1), _snapshot("b", DAYS[1], 1)], SNAPSHOT)
+    out = new_run_dir(spark, "cleaned")
+    ingest.clean_snapshots(spark, snapshots, out)
+    assert ingest.clean_snapshots(spark, snapshots.where("channel_id = 'a'"), out).count() == 2
+
+
 def test_one_day_can_be_staged(spark, sf001):
     every = {(r.table_name, r.load_date): r.n_rows for r in ingest.stage_daily_load(spark, sf001).collect()}
     day = sorted(d for _, d in every)[len(every) // 2]

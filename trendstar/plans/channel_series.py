@@ -58,7 +58,7 @@ d AS (
          arg_max(video_count, (extracted_at, video_count)) FILTER (video_count IS NOT NULL) AS c
   FROM s GROUP BY ALL
 ), f AS (
-  SELECT channel_id, day, v.load_date, last_value(a IGNORE NULLS) OVER w AS view_count,
+  SELECT d.channel_id, day, last_value(a IGNORE NULLS) OVER w AS view_count,
          last_value(b IGNORE NULLS) OVER w AS subscriber_count, last_value(c IGNORE NULLS) OVER w AS video_count,
          last_value(v.load_date IGNORE NULLS) OVER w AS seen
   FROM d LEFT JOIN v ON v.channel_id = d.channel_id AND v.load_date = d.day

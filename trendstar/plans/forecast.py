@@ -1,14 +1,15 @@
 """Forecast of a video's views in the week after it first charts.
 
-Views grow fast after publication and slow down, so the growth to expect depends
-on a video's age when it enters a chart.  The model is a small table: for each
-age class and day ahead, the median growth of past videos.  It is stored, and
-later runs can load it instead of learning again.
+Views grow fast after publication and level off: at age ``a`` a video has the
+share ``1 - exp(-a / scale)`` of the views it will ever get.  What to expect
+therefore depends on its age when it enters a chart.  The model, a time scale and
+a typical age for videos of unknown age, is stored, and later runs can load it
+instead of learning again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendstar import tables
@@ -17,74 +18,67 @@ from trendstar.session import new_run_dir, use_utc
 
 DAYS_AHEAD = 7
 LEARN_BEFORE = "2024-11-01"
-#: Age classes double the age every so many classes.
-CLASSES_PER_DOUBLING = 3
-#: Past sightings that a class and day must have; others take the growth of all ages.
-LEAST_SIGHTINGS = 30
-AGE_UNKNOWN = -1
+#: Time scales to choose from, in hours.
+SCALES = [round(6 * 1.1**k, 2) for k in range(50)]
+#: Younger videos count as this old, in hours.
+LEAST_AGE = 0.5
+MODEL = "scale double, typical_age double"
 
 
 def sightings(chart_rows: DataFrame) -> DataFrame:
-    """(video_id, run_label, seen_at, views, age_class): each video once per run."""
-    seen_at = run_time("run_label")
+    """(video_id, run_label, seen_at, views, age): each video once per run, its age in hours."""
     hours = (F.unix_timestamp("seen_at") - F.unix_timestamp("_published")) / 3600
-    age = F.floor(CLASSES_PER_DOUBLING * F.log2(1 + F.greatest(hours, F.lit(0)))).cast("int")
     return (
         chart_rows.where(F.col("video_id") != "")
         .select("video_id", "run_label", F.col("view_count").try_cast("bigint").alias("_views"), parse_instant("publish_date").alias("_at"))
         .where(F.col("_views").isNotNull())
         .groupBy("video_id", "run_label")
         .agg(F.max("_views").alias("views"), F.min("_at").alias("_published"))
-        .withColumn("seen_at", seen_at)
-        .select("video_id", "run_label", "seen_at", "views", F.coalesce(age, F.lit(AGE_UNKNOWN)).alias("age_class"))
+        .withColumn("seen_at", run_time("run_label"))
+        .select("video_id", "run_label", "seen_at", "views", F.when(hours.isNotNull(), F.greatest(hours, F.lit(LEAST_AGE))).alias("age"))
     )
 
 
 def entries(seen: DataFrame) -> DataFrame:
     """Each video's first sighting in any region."""
-    first = F.min(F.struct("run_label", "seen_at", "views", "age_class"))
+    first = F.min(F.struct("run_label", "seen_at", "views", "age"))
     return seen.groupBy("video_id").agg(first.alias("_e")).select(
         "video_id", F.col("_e.run_label").alias("first_run"), F.col("_e.seen_at").alias("entered_at"),
-        F.col("_e.views").alias("entry_views"), F.col("_e.age_class").alias("age_class"),
+        F.col("_e.views").alias("entry_views"), F.col("_e.age").alias("age"),
     )
 
 
+def log_growth(age: Column, hours: Column, scale: Column) -> Column:
+    """Logarithm of how many times more views a video has ``hours`` after ``age``."""
+    reached = lambda at: 1 - F.exp(-at / scale)
+    return F.log(reached(age + hours) / reached(age))
+
+
 def learn_growth(seen: DataFrame) -> DataFrame:
-    """(age_class, day_ahead, log_growth): growth since entry, which never falls from day to day.
+    """One row: the time scale with the least mean error over all later sightings, and the median entry age of the videos seen.
 
-    Every later sighting counts for its nearest whole day.  The row without an
-    age class holds the growth of all ages.
+    Without such sightings the scale is null.
     """
-    day = F.round((F.unix_timestamp("seen_at") - F.unix_timestamp("entered_at")) / 86400).cast("int")
-    pairs = (
-        seen.drop("age_class").join(entries(seen), "video_id")
-        .where((F.col("seen_at") > F.col("entered_at")) & (F.col("views") > 0) & (F.col("entry_views") > 0))
-        .select("age_class", day.alias("day_ahead"), F.log(F.col("views") / F.col("entry_views")).alias("growth"))
-        .where(F.col("day_ahead").between(1, DAYS_AHEAD))
-    )
-    medians = pairs.rollup("day_ahead", "age_class").agg(
-        F.percentile_approx("growth", 0.5).alias("growth"), F.count(F.lit(1)).alias("n")
-    ).where(F.col("day_ahead").isNotNull() & (F.col("age_class").isNull() | (F.col("n") >= LEAST_SIGHTINGS)))
-    so_far = Window.partitionBy("age_class").orderBy("day_ahead")
-    return medians.select("age_class", "day_ahead", F.greatest(F.lit(0.0), F.max("growth").over(so_far)).alias("log_growth"))
+    entered = entries(seen)
+    hours = (F.unix_timestamp("seen_at") - F.unix_timestamp("entered_at")) / 3600
+    pairs = seen.drop("age").join(entered.where(F.col("age").isNotNull() & (F.col("entry_views") > 0)), "video_id").select(
+        "age", hours.alias("hours"), F.log(F.col("views") / F.col("entry_views")).alias("growth")
+    ).where((F.col("hours") > 0) & (F.col("hours") < 24 * (DAYS_AHEAD + 0.5)) & F.col("growth").isNotNull())
+    errors = [F.avg(F.abs(F.col("growth") - log_growth(F.col("age"), F.col("hours"), F.lit(x)))) for x in SCALES]
+    tried = F.array(*[F.struct(e.alias("error"), F.lit(x).alias("scale")) for e, x in zip(errors, SCALES)])
+    best = F.array_min(F.filter("tried", lambda t: t["error"].isNotNull()))["scale"]
+    return pairs.agg(tried.alias("tried"), F.percentile_approx("age", 0.5).alias("typical_age")).select(best.alias("scale"), "typical_age")
 
 
 def forecast(entered: DataFrame, model: DataFrame) -> DataFrame:
-    """Expected views of each entry for each day ahead; without a model, views stay as they are.
-
-    The model has at most a few hundred rows and goes to every task.
-    """
+    """Expected views of each entry for each day ahead; a model without a scale expects no growth."""
+    known = model.first()
+    scale, typical = (F.lit(x).cast("double") for x in ((known.scale, known.typical_age) if known else (None, None)))
     days = entered.withColumn("day_ahead", F.explode(F.sequence(F.lit(1), F.lit(DAYS_AHEAD))))
-    own = model.where(F.col("age_class").isNotNull()).withColumnRenamed("log_growth", "_own")
-    all_ages = model.where(F.col("age_class").isNull()).select("day_ahead", F.col("log_growth").alias("_all"))
-    growth = F.coalesce("_own", "_all", F.lit(0.0))
-    so_far = Window.partitionBy("video_id").orderBy("day_ahead")
-    return (
-        days.join(F.broadcast(own), ["age_class", "day_ahead"], "left").join(F.broadcast(all_ages), "day_ahead", "left")
-        .select(
-            "video_id", "day_ahead", "first_run", "entry_views",
-            (F.col("entry_views") * F.exp(F.max(growth).over(so_far))).alias("predicted_views"),
-        )
+    growth = log_growth(F.coalesce("age", typical), 24 * F.col("day_ahead"), scale)
+    return days.select(
+        "video_id", "day_ahead", "first_run", "entry_views",
+        (F.col("entry_views") * F.exp(F.coalesce(growth, F.lit(0.0)))).alias("predicted_views"),
     )
 
 
@@ -100,4 +94,4 @@ def forecast_video_views(spark: SparkSession, root: str, model_path: str | None
         model_path = new_run_dir(spark, "view_growth_model")
         learn_growth(seen.where(F.col("run_label") < LEARN_BEFORE)).coalesce(1).write.parquet(model_path)
     new = entries(seen).where(F.col("first_run") >= LEARN_BEFORE)
-    return forecast(new, spark.read.schema("age_class int, day_ahead int, log_growth double").parquet(model_path))
+    return forecast(new, spark.read.schema(MODEL).parquet(model_path))

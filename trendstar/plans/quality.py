@@ -142,7 +142,12 @@ def daily_quality(chart_rows: DataFrame) -> DataFrame:
     ).select("load_date", "_v.column_name", "_v.value")
     v = F.col("value")
     is_int = v.rlike(r"^\s*[+-]?\d+\s*$") & v.try_cast("bigint").isNotNull()
-    parses = F.when(F.col("column_name") == "publish_date", parse_instant(v).isNotNull()).otherwise(is_int)
+    parses = (
+        F.when(F.col("column_name") == "publish_date", parse_instant(v).isNotNull())
+        .when(F.col("column_name") == "channel_id", v.startswith("UC") & (F.length(v) == 24))
+        .when(F.col("column_name") == "video_id", F.length(v) == 11)
+        .otherwise(is_int)
+    )
     is_id = F.col("column_name").isin("channel_id", "video_id")
     junk = v.isNotNull() & (v != "") & ~parses
     zero = F.when(~is_id, is_int & (v.try_cast("bigint") == 0))
@@ -176,7 +181,9 @@ SELECT load_date, column_name, count(*) AS rows,
   count(CASE WHEN v IS NULL THEN 1 END) AS null_count,
   count(CASE WHEN v = '' THEN 1 END) AS empty_count,
   count(CASE WHEN column_name = 'publish_date' AND v <> '' AND try_cast(v AS TIMESTAMP) IS NULL THEN 1
-             WHEN column_name NOT IN ('publish_date') AND v <> '' AND NOT is_int THEN 1 END) AS junk_count,
+             WHEN column_name = 'channel_id' AND v <> '' AND NOT (v LIKE 'UC%' AND length(v) = 24) THEN 1
+             WHEN column_name = 'video_id' AND v <> '' AND length(v) <> 11 THEN 1
+             WHEN column_name IN ('category_id', 'view_count') AND v <> '' AND NOT is_int THEN 1 END) AS junk_count,
   CASE WHEN column_name IN ('channel_id', 'video_id') THEN NULL
        ELSE count(CASE WHEN is_int AND try_cast(v AS BIGINT) = 0 THEN 1 END) END AS zero_count
 FROM f GROUP BY load_date, column_name
