@@ -74,3 +74,14 @@ def test_rare_labels_are_learned(spark):
     labelled = docs.withColumnRenamed("lang", "label")
     counts = {r.label: r["count"] for r in subwords.sampled(labelled, 200, least=50).groupBy("label").count().collect()}
     assert counts["de"] == 8 and 100 < counts["en"] < 300
+
+
+def test_one_insult_in_a_long_text_decides(spark):
+    # Made-up words; every third text has one of two insults among fifty others.
+    rng = random.Random(6)
+    words = ["".join(rng.choice("abcdeilmnorst") for _ in range(7)) for _ in range(3000)]
+    texts = [rng.choices(words, k=50) + [["zzidiot", "qqmoron"][i % 2]] * (i % 3 == 0) for i in range(900)]
+    model = toxicity._train([" ".join(t) for t in texts], [int(i % 3 == 0) for i in range(900)])
+    new = [" ".join(rng.choices(words, k=400) + extra) for extra in ([], ["zzidiots"], ["qqmorons"]) for _ in range(50)]
+    got = model.scores(new) >= toxicity.REJECT_FROM
+    assert got[50:].mean() > 0.9 and got[:50].mean() < 0.1

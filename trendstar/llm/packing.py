@@ -44,9 +44,9 @@ PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ſ]+)([.,]?)")
 
 
 def _forget(known: dict, most: int) -> None:
-    """Drop the older half of a full table."""
+    """Drop the later half of a full table: what was met first is most common."""
     if len(known) >= most:
-        for key in list(islice(known, most // 2)):
+        for key in list(islice(reversed(known), most // 2)):
             del known[key]
 
 

@@ -104,9 +104,8 @@ class SubwordModel:
             self._table[at : at + len(new), k] = np.bincount(word, self.shares[bucket, k]) / counts
         self._index.update(zip(new, range(at, at + len(new))))
 
-    def probabilities(self, texts: list[str | None]) -> np.ndarray:
-        """One row per text, one column per class; a text without words gets the bias alone."""
-        out = np.tile(self.bias, (len(texts), 1))
+    def word_shares(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """For each text, the shares of its different words (rows) in the classes (columns)."""
         start = 0
         while start < len(texts):
             held, size, stop = [], 0, start
@@ -115,11 +114,16 @@ class SubwordModel:
                 size += len(held[-1])
                 stop += 1
             self._learn(set().union(*held))
-            for at, words in enumerate(held, start):
-                if words:
-                    rows = np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))
-                    out[at] += self._table[rows].sum(0, dtype=np.float64) / (len(words) + self.neutral)
+            for words in held:
+                yield self._table[np.fromiter(map(self._index.__getitem__, words), np.int64, len(words))]
             start = stop
+
+    def probabilities(self, texts: list[str | None]) -> np.ndarray:
+        """One row per text, one column per class; a text without words gets the bias alone."""
+        out = np.tile(self.bias, (len(texts), 1))
+        for at, shares in enumerate(self.word_shares(texts)):
+            if len(shares):
+                out[at] += shares.sum(0, dtype=np.float64) / (len(shares) + self.neutral)
         out = np.exp(out - out.max(1, keepdims=True))
         return out / out.sum(1, keepdims=True)
 

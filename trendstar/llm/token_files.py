@@ -85,11 +85,11 @@ class ChunkIds:
 
     def _learn(self, known: dict[str, bytes], chunks: set[str], blank: str) -> list[str]:
         """Encode the unknown chunks; returns those too long to keep."""
-        new = list(chunks - known.keys())
         if len(known) > REMEMBERED:
-            for old in list(islice(known, 1, len(known) // 2)):
-                if old not in chunks:
-                    del known[old]
+            # What was met first is most common, so the later half goes.
+            for late in list(islice(reversed(known), len(known) // 2)):
+                del known[late]
+        new = list(chunks - known.keys())
         found = self.tokenizer.encode_batch_fast([c if c[:1] in (" ", "\n") else blank + c for c in new], add_special_tokens=False)
         known.update((c, array("I", e.ids).tobytes()) for c, e in zip(new, found))
         return [c for c in new if len(c) > LONGEST]
