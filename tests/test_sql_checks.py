@@ -8,10 +8,6 @@ import pytest
 from tests.compare import assert_same_rows
 
 MODULES = ["charts", "quality", "ingest", "channels", "regions", "approx", "channel_series", "requests"]
-# Ties between differing snapshots at one instant make these two pick
-# arbitrarily on the odd tables (see the merge notes); they are checked on
-# clean data only.
-CLEAN_ONLY = {"placement_channel_as_of"}
 
 
 def _cases():
@@ -28,8 +24,6 @@ CASES = sorted(_cases())
 @pytest.mark.parametrize("module,job", CASES)
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, data_root, module, job, data):
-    if data == "odd" and job in CLEAN_ONLY:
-        pytest.skip("arbitrary tie pick")
     mod = importlib.import_module(f"trendstar.plans.{module}")
     root = f"{data_root}/{data}"
     assert_same_rows(getattr(mod, job)(spark, root), getattr(mod, job.upper() + "_SQL"), root) >= 0

@@ -45,7 +45,9 @@ def placement_channel_as_of(spark: SparkSession, root: str) -> DataFrame:
 PLACEMENT_CHANNEL_AS_OF_SQL = """
 WITH d AS (SELECT DISTINCT * EXCLUDE (landed_at) FROM chart_rows WHERE channel_id IS NOT NULL),
 s0 AS (SELECT DISTINCT * FROM channel_snapshots),
-s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY channel_id, load_date ORDER BY extracted_at DESC) AS rn FROM s0) x WHERE rn = 1),
+s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY channel_id, load_date ORDER BY extracted_at DESC, channel_name DESC NULLS LAST,
+  date_created DESC NULLS LAST, country_of_origin DESC NULLS LAST, view_count DESC NULLS LAST, subscriber_count DESC NULLS LAST,
+  video_count DESC NULLS LAST) AS rn FROM s0) x WHERE rn = 1),
 j AS (
   SELECT d.*, s.load_date AS snapshot_date, s.channel_name, s.subscriber_count, s.view_count AS channel_views,
          row_number() OVER (PARTITION BY d.run_label, d.region_code, d.rank, d.video_id, d.channel_id, d.publish_date, d.category_id, d.view_count, d.like_count, d.comment_count, d.is_current ORDER BY s.load_date DESC NULLS LAST) AS k
