@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 
-MODULES = ["charts", "quality", "ingest", "channels", "regions", "approx", "channel_series", "requests"]
+MODULES = ["charts", "quality", "ingest", "channels", "regions", "approx", "channel_series", "requests", "survival"]
 
 
 def _cases():
