@@ -138,3 +138,20 @@ def test_hourly_counts_drop_runs_more_than_a_week_behind_earlier_landings(spark)
         ("2024-09-03 00:00:00", 1, 1), ("2024-09-04 00:00:00", 1, 1), ("2024-09-10 00:00:00", 1, 1),
         ("2024-09-11 00:00:00", 1, 1), ("2024-09-20 00:00:00", 1, 1),
     ]
+
+
+def test_breakout_alerts_go_out_once(spark, tmp_path):
+    """A late landing completes the fifth region; later ones change nothing, also after a restart."""
+    schema = "run_label string, landed_at timestamp, video_id string, region_code string"
+    rows = [(f"2024-09-0{d}_0{h}-00-00", dt.datetime(2024, 9, day, hour), v, r) for d, h, day, hour, v, r in [
+        (1, 1, 1, 1, "a", "DE"), (1, 1, 1, 1, "a", "FR"), (1, 2, 1, 2, "a", "US"), (2, 0, 2, 0, "a", "IN"), (2, 1, 2, 1, "a", "JP"),
+        (2, 1, 2, 2, "", "GB"), (1, 3, 2, 5, "a", "GB"), (2, 2, 2, 6, "a", "BR"), (2, 2, 2, 6, "b", "BR"), (1, 5, 9, 5, "b", "DE"),
+        *[(1, 4, 9, 5, "b", r) for r in ("FR", "US", "IN", "JP")],
+    ]]
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    for part in (rows[:5], rows[5:7], rows[7:], rows[7:]):
+        frame = spark.createDataFrame(part, schema)
+        frame.coalesce(1).write.mode("append").parquet(source)
+        jobs.breakout_stream(spark, source, frame.schema, out, str(tmp_path / "checkpoint"))
+    got = [tuple(r) for r in jobs.breakout_alerts(spark, out).collect()]
+    assert got == [("a", dt.datetime(2024, 9, 2, 5), "2024-09-02_00-00-00", ["DE", "FR", "GB", "IN", "US"])]

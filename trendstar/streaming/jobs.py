@@ -1,5 +1,6 @@
 """Streaming jobs: landing ingestion, response flattening, deduplication,
-latest charts, channel change events, first sightings and hourly counts."""
+latest charts, channel change events, first sightings, hourly counts and
+breakout alerts."""
 
 from __future__ import annotations
 
@@ -389,3 +390,93 @@ def hourly_counts(spark: SparkSession, out: str) -> DataFrame:
     return counts.groupBy("region_code", "window_start").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.countDistinct("run_label").alias("charts")
     )
+
+
+# ---------------------------------------------------------------- breakout alerts
+
+BREAKOUT_REGIONS = 5
+BREAKOUT_HOURS = 24
+SIGHTING = "video_id STRING, region_code STRING, run_label STRING, landed_at TIMESTAMP"
+ALERT_SCHEMA = "video_id STRING, alerted_at TIMESTAMP, alert_run STRING, regions ARRAY<STRING>"
+
+
+def breakouts(sightings: DataFrame) -> DataFrame:
+    """The first breakout of each video that has one.
+
+    ``sightings`` says when each (video, region, run) first landed.  A video
+    breaks out at one of its runs once five regions showed it within the day up
+    to that run.  A sighting meets only its video's runs of the next 24 hours,
+    so the join grows with the runs of a day, not with the video's history.
+    """
+    day = BREAKOUT_HOURS * 3600
+    seen = sightings.withColumn("_at", F.unix_seconds(run_time("run_label")))
+    own = seen.groupBy("video_id", F.col("run_label").alias("alert_run"), F.col("_at").alias("_end")).agg(
+        F.min("landed_at").alias("_known")
+    )
+    spread = seen.withColumn("_day", F.floor(F.col("_at") / day))
+    spread = spread.withColumn("_day", F.explode(F.array("_day", F.col("_day") + 1)))
+    per_region = (
+        spread.join(own.withColumn("_day", F.floor(F.col("_end") / day)), ["video_id", "_day"])
+        .where((F.col("_at") <= F.col("_end")) & (F.col("_at") > F.col("_end") - day))
+        .groupBy("video_id", "alert_run", "_known", "region_code")
+        .agg(F.min("landed_at").alias("_landed"))
+    )
+    regions = per_region.groupBy("video_id", "alert_run", "_known").agg(
+        F.array_sort(F.collect_list(F.struct("_landed", "region_code"))).alias("_regions")
+    )
+    enough = F.get("_regions", F.lit(BREAKOUT_REGIONS - 1))["_landed"]
+    first = (
+        regions.where(F.size("_regions") >= BREAKOUT_REGIONS)
+        .withColumn("alerted_at", F.greatest("_known", enough))
+        .groupBy("video_id")
+        .agg(F.min(F.struct("alerted_at", "alert_run", "_regions")).alias("_first"))
+        .select("video_id", "_first.*")
+    )
+    counted = F.filter("_regions", lambda r: r["_landed"] <= F.col("alerted_at"))
+    return first.select(
+        "video_id", "alerted_at", "alert_run", F.array_sort(F.transform(counted, lambda r: r["region_code"])).alias("regions")
+    )
+
+
+def breakout_stream(
+    spark: SparkSession, source: str, schema, out: str, checkpoint: str, once: bool = True
+) -> StreamingQuery:
+    """Alert once for each video as soon as landed rows show it in five regions within a day.
+
+    Rows arrive in landing order; those landed over seven days after their run
+    are ignored.  Carried over are the sightings of videos without an alert
+    that a later row can still join, as a new version per batch id: at most
+    eight days of runs, in fewer than five regions a day.  Alerts are written
+    per batch id, so a replayed batch overwrites its own and repeats none.
+    """
+    stream = spark.readStream.schema(schema).parquet(source)
+    lateness = F.expr(f"INTERVAL {HOURLY_LATENESS}")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where((F.col("video_id") != "") & (F.col("landed_at") <= run_time("run_label") + lateness))
+        try:
+            alerted = spark.read.schema(f"{ALERT_SCHEMA}, batch_id BIGINT").parquet(f"{out}/alerts")
+            new = new.join(alerted.where(F.col("batch_id") < batch_id), "video_id", "left_anti")
+        except AnalysisException:
+            pass
+        keys = ["video_id", "region_code", "run_label"]
+        state = _state_before(spark, f"{out}/sightings", batch_id, SIGHTING)
+        seen = stored(
+            new.select(*keys, "landed_at").unionByName(state).groupBy(*keys).agg(F.min("landed_at").alias("landed_at")),
+            "sightings",
+        )
+        alerts = stored(breakouts(seen), "alerts")
+        _batch_write(alerts, f"{out}/alerts", batch_id)
+        open_ = seen.join(alerts, "video_id", "left_anti")
+        high = batch.agg(F.max("landed_at")).first()[0]
+        if high is not None:
+            reach = F.expr(f"INTERVAL {BREAKOUT_HOURS} HOURS")
+            open_ = open_.where(run_time("run_label") > F.lit(high) - lateness - reach)
+        open_.write.mode("overwrite").parquet(f"{out}/sightings/version={batch_id:012d}")
+
+    return _run(stream.writeStream.foreachBatch(per_batch), checkpoint, once)
+
+
+def breakout_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """All alerts raised so far."""
+    return read_batches(spark, f"{out}/alerts", ALERT_SCHEMA)
