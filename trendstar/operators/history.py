@@ -37,7 +37,7 @@ def stage_channels(channels: DataFrame, on_conflict: str = "fail") -> DataFrame:
     """
     if on_conflict not in ("fail", "quarantine"):
         raise ValueError(f"unknown conflict policy {on_conflict!r}")
-    latest = _latest_extractions(channels)
+    latest = latest_extractions(channels)
     n = F.col("_n")
     if on_conflict == "quarantine":
         return latest.where(n == 1).select(*DIM_CHANNEL_COLUMNS)
@@ -58,9 +58,13 @@ def stage_channels(channels: DataFrame, on_conflict: str = "fail") -> DataFrame:
     return checked.where(F.col("_check").isNull()).select(*DIM_CHANNEL_COLUMNS)
 
 
-def _latest_extractions(channels: DataFrame) -> DataFrame:
-    key = ["channel_id", "start_date"]
-    rows = channels.select(*DIM_CHANNEL_COLUMNS, "extracted_at").distinct()
+def latest_extractions(channels: DataFrame, *within: str) -> DataFrame:
+    """The distinct rows of each channel-day's latest extraction, and how many there are (``_n``).
+
+    With columns ``within``, each of their values has a latest extraction of its own.
+    """
+    key = ["channel_id", "start_date", *within]
+    rows = channels.select(*DIM_CHANNEL_COLUMNS, "extracted_at", *within).distinct()
     w = Window.partitionBy(*key)
     return (
         rows.withColumn("_max", F.max("extracted_at").over(w))
@@ -72,7 +76,7 @@ def _latest_extractions(channels: DataFrame) -> DataFrame:
 def channel_conflicts(channels: DataFrame) -> DataFrame:
     """(channel_id, start_date, versions): channel-days whose latest extraction
     holds differing rows."""
-    latest = _latest_extractions(channels)
+    latest = latest_extractions(channels)
     return latest.where(F.col("_n") > 1).groupBy("channel_id", "start_date").agg(
         F.count(F.lit(1)).alias("versions")
     )
