@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendstar.functions.time import calendar_parts
+from trendstar.functions.time import calendar_parts, hour_and_minute, local_date
 from trendstar.schemas import DIM_VIDEO_DATE_COLUMNS
 
 MINUTE_KEY = ["date_published", "hours", "minutes"]
@@ -116,6 +116,23 @@ def minute_dimension(added: DataFrame) -> DataFrame:
     return added.select(*DIM_VIDEO_DATE_COLUMNS)
 
 
+def rezone_minutes(dim_date: DataFrame, zone: str, new_zone: str) -> DataFrame:
+    """Publish minutes local to ``zone`` as they are in ``new_zone``.
+
+    Minutes that become equal share the least of their ids, ``new_id``;
+    ``merged`` says how many they are.  The all-null minute stays.  An hour that
+    ``zone`` itself repeats in autumn is read as its first pass.
+    """
+    wall = F.expr("CAST(date_published AS TIMESTAMP) + make_dt_interval(0, hours, minutes, 0)")
+    local = F.from_utc_timestamp(F.to_utc_timestamp(wall, zone), new_zone)
+    hours, minutes = hour_and_minute("_local")
+    moved = dim_date.withColumn("_local", local).withColumns(
+        {"date_published": local_date("_local"), "hours": hours, "minutes": minutes, **calendar_parts("_local")}
+    )
+    same = Window.partitionBy("_local")
+    return moved.withColumns({"new_id": F.min("date_id").over(same), "merged": F.count("*").over(same)}).drop("_local")
+
+
 def load_region_dimension_rows(region_data: DataFrame) -> DataFrame:
     """The region dimension: one row per distinct staged (code, name)."""
     return region_data.select("code", "name").distinct()

@@ -46,24 +46,26 @@ from pyspark.sql.utils import AnalysisException
 from trendstar import schemas, tables
 from trendstar.functions.time import OPEN_END_DATE
 from trendstar.operators.clean import clean_channels, clean_videos
-from trendstar.operators.dimensions import merge_publish_minutes, minute_dimension
+from trendstar.operators.dimensions import merge_publish_minutes, minute_dimension, rezone_minutes
 from trendstar.operators.facts import SLOT, key_placements, merge_chart_fact, stage_videos
 from trendstar.operators.history import (
     channel_conflicts,
     conflicting_snapshots,
+    latest_extractions,
     merge_channel_history,
     stage_channels,
 )
-from trendstar.session import new_run_dir, use_utc
+from trendstar.session import LOCAL_ZONE, new_run_dir, use_utc
 
 CHANGE_COLUMNS = [
     "load_date", "channels_inserted", "channels_expired", "minutes_inserted",
     "facts_inserted", "facts_expired",
 ]
-#: ``channels_in`` and ``slots_in`` name the batches whose open rows hold after this one.
+#: ``channels_in`` and ``slots_in`` name the batches whose open rows hold after this one;
+#: ``zone`` is set by a batch that moved the warehouse to another time zone.
 COMMIT_SCHEMA = (
     "day DATE, batch STRING, committed_at TIMESTAMP, max_date_id BIGINT, channels_in STRING, slots_in STRING, "
-    "withdrawn_run STRING"
+    "withdrawn_run STRING, zone STRING"
 )
 VERSION_COLUMNS = [c for c in schemas.DIM_CHANNEL_COLUMNS if c not in ("end_date", "is_current")]
 ROW_COLUMNS = [c for c in schemas.FACT_VIDEO_COLUMNS if c != "is_current"]
@@ -113,6 +115,7 @@ class Head:
     channels_in: str | None
     slots_in: str | None
     withdrawn_runs: list[str]
+    zone: str = LOCAL_ZONE
 
 
 @dataclass
@@ -173,7 +176,7 @@ class Warehouse:
 
     def stage_day(self, chart_rows: DataFrame, snapshots: DataFrame, day: dt.date) -> None:
         """Stage one landing day: the chart rows that landed that UTC day and
-        the channel snapshots of that day.  The landing filter is a range on
+        the channel snapshots of that day, in the warehouse's zone.  The landing filter is a range on
         ``landed_at`` (and an equality on ``load_date``), which the Parquet
         scan can use to skip row groups."""
         start = dt.datetime.combine(day, dt.time())
@@ -181,9 +184,10 @@ class Warehouse:
         landed = chart_rows.where(
             (F.col("landed_at") >= F.lit(start).cast("timestamp")) & (F.col("landed_at") < F.lit(end).cast("timestamp"))
         )
+        zone = self.head().zone
         self.stage(
-            clean_videos(landed),
-            clean_channels(snapshots.where(F.col("load_date") == F.lit(day).cast("date"))),
+            clean_videos(landed, zone),
+            clean_channels(snapshots.where(F.col("load_date") == F.lit(day).cast("date")), zone),
         )
 
     def _read(self, name: str, schema) -> DataFrame:
@@ -214,7 +218,7 @@ class Warehouse:
 
     def head(self) -> Head:
         """The committed batches, one entry each, and what is open after the last of them."""
-        columns = ["max_date_id", "channels_in", "slots_in", "withdrawn_run"]
+        columns = ["max_date_id", "channels_in", "slots_in", "withdrawn_run", "zone"]
         rows = self.commits().groupBy("batch").agg(F.max("day").alias("day"), *[F.max(c).alias(c) for c in columns]).collect()
         if not rows:
             return Head(None, [], 0, None, None, [])
@@ -223,6 +227,7 @@ class Warehouse:
         return Head(
             max(r["day"] for r in rows), [r["batch"] for r in rows], last["max_date_id"], last["channels_in"],
             last["slots_in"], [r["withdrawn_run"] for r in rows if r["withdrawn_run"] is not None],
+            next((r["zone"] for r in reversed(rows) if r["zone"]), LOCAL_ZONE),
         )
 
     def committed_days(self) -> tuple[dt.date | None, list[str]]:
@@ -462,6 +467,56 @@ class Warehouse:
                 df.unpersist()
         self._commit([head.last_day], batch, channels_in=head.channels_in, withdrawn_run=run_label, **more)
 
+    def rezoned(self, zone: str, chart_rows: DataFrame, snapshots: DataFrame) -> Warehouse:
+        """A new warehouse with the same history in another time zone.
+
+        Publish minutes that become equal merge under their least id, and the
+        placements follow them.  A version's creation date is read anew from
+        ``snapshots``, since a date alone does not tell the instant.  The staged
+        rows are cleaned anew too.  Later loads of the new warehouse go on in
+        its zone.  Reports of loaded days stay as the loads made them.
+        """
+        head = self.head()
+        if head.last_day is None:
+            raise ValueError("nothing is loaded yet; load in the new zone instead")
+        other = Warehouse(self.spark, new_run_dir(self.spark, "warehouse"), self.on_conflict)
+        channels = clean_channels(snapshots, zone)
+        other.stage(clean_videos(chart_rows, zone), channels)
+        batch = other._new_batch(Head(None, [], 0, None, None, []), "rezoned")
+
+        minutes = rezone_minutes(self._events("dim_video_date", head.batches, head.last_day), head.zone, zone).persist()
+        first = minutes.groupBy("new_id").agg(F.min("commit").alias("_first")).withColumnRenamed("new_id", "date_id")
+        other._write_events(minutes.where("date_id = new_id").join(first, "date_id"), "dim_video_date", batch, "_first")
+        ids = minutes.select("date_id", "new_id")
+
+        def follow(rows: DataFrame) -> DataFrame:
+            return rows.join(ids, "date_id", "left").drop("date_id").withColumnRenamed("new_id", "date_id")
+
+        log = self._fact_log(head, head.last_day)
+        other._write_events(follow(log), "fact_video_rows", batch, "inserted_on")
+        other._write_events(log.where("closed_on is not null"), "fact_video_closures", batch, "closed_on")
+        other._write_open(follow(self._open("open_slots", head.slots_in)), "open_slots", batch)
+        minutes.unpersist()
+
+        created = latest_extractions(channels).groupBy("channel_id", "start_date").agg(F.max("date_created").alias("_created"))
+
+        def recreate(versions: DataFrame) -> DataFrame:
+            joined = versions.join(created, ["channel_id", "start_date"], "left")
+            return joined.withColumn("date_created", F.coalesce("_created", "date_created"))
+
+        versions = self._events("dim_channel_versions", head.batches, head.last_day)
+        other._write_events(recreate(versions), "dim_channel_versions", batch, "commit")
+        other._write_open(recreate(self._open("open_channels", head.channels_in)), "open_channels", batch)
+        for name in ("dim_channel_closures", "changes", "actions", "displacements", "channel_conflicts"):
+            other._write_events(self._events(name, head.batches, head.last_day), name, batch, "commit")
+
+        days = sorted(r[0] for r in self.commits().select("day").distinct().collect())
+        after = {"max_date_id": head.max_date_id, "channels_in": batch, "slots_in": batch, "zone": zone}
+        other._commit(days, batch, **after)
+        for run_label in head.withdrawn_runs:
+            other._commit([head.last_day], other._new_batch(other.head(), "withdrawal"), withdrawn_run=run_label, **after)
+        return other
+
     def run(self, days_per_commit: int = 1) -> None:
         """Merge every staged day after the last committed day, in order,
         ``days_per_commit`` days per batch.
