@@ -34,15 +34,14 @@ def with_run_day(df: DataFrame, label: str = "run_label", name: str = "run_day")
 def keep_latest_run(df: DataFrame, day_col: str, region_col: str = "region_code") -> DataFrame:
     """Rows of each region's greatest ``run_label`` within each ``day_col``.
 
-    Run labels order as text in time order.  The window partitions by
-    (day, region), so a partition holds at most that day's runs of one region.
+    Run labels order as text in time order.  The list of latest runs has one
+    entry per day and region, so it goes to every task and only the rows that
+    are kept move on.
     """
-    w = Window.partitionBy(day_col, region_col)
-    return (
-        df.withColumn("_latest_run", F.max("run_label").over(w))
-        .where(F.col("run_label") == F.col("_latest_run"))
-        .drop("_latest_run")
-    )
+    runs = df.select(F.col(day_col).alias("_day"), F.col(region_col).alias("_region"), F.col("run_label").alias("_run"))
+    latest = runs.distinct().groupBy("_day", "_region").agg(F.max("_run").alias("_run"))
+    same = F.col(day_col).eqNullSafe(F.col("_day")) & F.col(region_col).eqNullSafe(F.col("_region"))
+    return df.join(F.broadcast(latest), same & (F.col("run_label") == F.col("_run")), "left_semi")
 
 
 def latest_snapshot_per_day(snapshots: DataFrame, report_conflicts: bool = False) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trendstar import tables
 from trendstar.functions.time import iso_week_year, parse_instant, run_day, run_time
-from trendstar.operators.dedup import distinct_chart_rows, keep_latest_run
+from trendstar.operators.dedup import distinct_chart_rows, keep_latest_run, with_run_day
 from trendstar.session import LOCAL_ZONE, use_utc
 
 SENTINEL_DATE = "9999-12-31"
@@ -606,8 +606,8 @@ FROM e GROUP BY ALL
 
 
 def daily_top_channels(chart_rows: DataFrame, k: int = 10) -> DataFrame:
-    rows = distinct_chart_rows(chart_rows).where(F.col("channel_id").isNotNull())
-    latest = keep_latest_run(rows.withColumn("run_day", run_day("run_label")), "run_day")
+    rows = chart_rows.where(F.col("channel_id").isNotNull())
+    latest = distinct_chart_rows(keep_latest_run(with_run_day(rows), "run_day")).withColumn("run_day", run_day("run_label"))
     per = latest.groupBy("run_day", "channel_id").agg(
         F.count(F.lit(1)).alias("slots"), F.countDistinct("region_code").alias("regions")
     )
