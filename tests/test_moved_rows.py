@@ -3,7 +3,8 @@
 import datetime as dt
 
 from trendstar.operators.facts import stage_videos
-from trendstar.schemas import VIDEOS
+from trendstar.operators.history import latest_extractions
+from trendstar.schemas import CHANNELS, VIDEOS
 
 DAY = dt.date(2024, 10, 29)
 
@@ -17,3 +18,12 @@ def test_only_the_latest_run_of_a_chart_is_moved(spark):
     staged = stage_videos(spark.createDataFrame(rows, VIDEOS))
     assert "Window" not in plan(staged)
     assert [r["video_id"] for r in staged.collect()] == ["V2"]
+
+
+def test_channel_days_are_moved_once_without_superseded_extractions(spark):
+    at = dt.datetime(2024, 10, 29)
+    rows = [("a", "n", None, "IN", k, 1, 1, DAY, dt.date(9999, 12, 31), 1, at + dt.timedelta(hours=k)) for k in (0, 1, 1)]
+    latest = latest_extractions(spark.createDataFrame(rows, CHANNELS))
+    assert plan(latest).count("Exchange hashpartitioning") == 1
+    assert "WindowGroupLimit" in plan(latest)
+    assert [(r["view_count"], r["_n"]) for r in latest.collect()] == [(1, 1)]

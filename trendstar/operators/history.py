@@ -35,9 +35,13 @@ def stage_channels(channels: DataFrame, on_conflict: str = "fail") -> DataFrame:
     fails, naming the channel and day; with ``"quarantine"`` that channel is
     left out of that day (see ``channel_conflicts`` to list them).
     """
+    return settled(latest_extractions(channels), on_conflict)
+
+
+def settled(latest: DataFrame, on_conflict: str = "fail") -> DataFrame:
+    """The staged rows among ``latest_extractions``, by the rules of ``stage_channels``."""
     if on_conflict not in ("fail", "quarantine"):
         raise ValueError(f"unknown conflict policy {on_conflict!r}")
-    latest = latest_extractions(channels)
     n = F.col("_n")
     if on_conflict == "quarantine":
         return latest.where(n == 1).select(*DIM_CHANNEL_COLUMNS)
@@ -62,31 +66,28 @@ def latest_extractions(channels: DataFrame, *within: str) -> DataFrame:
     """The distinct rows of each channel-day's latest extraction, and how many there are (``_n``).
 
     With columns ``within``, each of their values has a latest extraction of its own.
+    Ranking lets every task drop superseded extractions before rows are moved, and
+    what is left moves once, however often a day was extracted.
     """
-    key = ["channel_id", "start_date", *within]
-    rows = channels.select(*DIM_CHANNEL_COLUMNS, "extracted_at", *within).distinct()
-    w = Window.partitionBy(*key)
-    return (
-        rows.withColumn("_max", F.max("extracted_at").over(w))
-        .where(F.col("extracted_at").eqNullSafe(F.col("_max")))
-        .withColumn("_n", F.count(F.lit(1)).over(w))
-    )
+    key = Window.partitionBy("channel_id", "start_date", *within)
+    newest = F.rank().over(key.orderBy(F.col("extracted_at").desc_nulls_last()))
+    rows = channels.select(*DIM_CHANNEL_COLUMNS, "extracted_at", *within).withColumn("_newest", newest)
+    return rows.where(F.col("_newest") == 1).drop("_newest").distinct().withColumn("_n", F.count(F.lit(1)).over(key))
 
 
 def channel_conflicts(channels: DataFrame) -> DataFrame:
     """(channel_id, start_date, versions): channel-days whose latest extraction
     holds differing rows."""
-    latest = latest_extractions(channels)
+    return conflicts_among(latest_extractions(channels))
+
+
+def conflicts_among(latest: DataFrame) -> DataFrame:
+    """``channel_conflicts`` of ``latest_extractions``."""
     return latest.where(F.col("_n") > 1).groupBy("channel_id", "start_date").agg(
         F.count(F.lit(1)).alias("versions")
     )
 
 
-def conflicting_snapshots(channels: DataFrame) -> DataFrame:
-    """Every row, repeats included, of the channel-days that ``channel_conflicts`` lists."""
-    return channels.join(channel_conflicts(channels), ["channel_id", "start_date"], "left_semi").select(*channels.columns)
-
-
 @dataclass
 class ChannelMerge:
     """Result of merging staged channel days into the history."""

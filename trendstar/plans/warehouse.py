@@ -50,12 +50,12 @@ from trendstar.operators.dimensions import merge_publish_minutes, minute_dimensi
 from trendstar.operators.facts import SLOT, key_placements, merge_chart_fact, stage_videos
 from trendstar.operators.history import (
     channel_conflicts,
-    conflicting_snapshots,
+    conflicts_among,
     latest_extractions,
     merge_channel_history,
-    stage_channels,
+    settled,
 )
-from trendstar.session import LOCAL_ZONE, new_run_dir, use_utc
+from trendstar.session import LOCAL_ZONE, new_run_dir, stored, use_utc
 
 CHANGE_COLUMNS = [
     "load_date", "channels_inserted", "channels_expired", "minutes_inserted",
@@ -377,7 +377,8 @@ class Warehouse:
             return cached[-1]
 
         day_channels = self.channel_data().where(in_batch).drop("load_date")
-        staged_c = keep(stage_channels(day_channels, self.on_conflict))
+        latest = keep(latest_extractions(day_channels))
+        staged_c = settled(latest, self.on_conflict)
         staged_v = keep(stage_videos(self._standing_videos(head).where(in_batch)))
 
         open_channels = self._open("open_channels", head.channels_in)
@@ -416,7 +417,10 @@ class Warehouse:
         )
         self._write_events(changes, "changes", batch, "load_date")
         if self.on_conflict == "quarantine":
-            self._write_events(conflicting_snapshots(day_channels), "channel_conflicts", batch, "start_date")
+            # Few days conflict; their stored list lets Spark send it to the snapshots, not those to it.
+            key = ["channel_id", "start_date"]
+            conflicts = stored(conflicts_among(latest).select(*key), "channel_conflicts")
+            self._write_events(day_channels.join(conflicts, key, "left_semi"), "channel_conflicts", batch, "start_date")
         for df in cached:
             df.unpersist()
         self._commit(days, batch, max_date_id=max_id, channels_in=batch, slots_in=batch)
