@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+from trendstar.operators.dedup import CHART_VALUE_COLUMNS
 from trendstar.operators.facts import stage_videos
 from trendstar.operators.history import latest_extractions
 from trendstar.schemas import CHANNELS, VIDEOS
+from trendstar.streaming.jobs import _copy_key
 
 DAY = dt.date(2024, 10, 29)
 
@@ -27,3 +29,11 @@ def test_channel_days_are_moved_once_without_superseded_extractions(spark):
     assert plan(latest).count("Exchange hashpartitioning") == 1
     assert "WindowGroupLimit" in plan(latest)
     assert [(r["view_count"], r["_n"]) for r in latest.collect()] == [(1, 1)]
+
+
+def test_copies_of_landed_rows_meet_by_a_short_key(spark):
+    schema = ", ".join(f"{c} string" for c in CHART_VALUE_COLUMNS)
+    wide = ["x" * 50] * len(CHART_VALUE_COLUMNS)
+    keys = [r[0] for r in spark.createDataFrame([wide, wide, [None, *wide[1:]], ["", *wide[1:]]], schema).select(_copy_key()).collect()]
+    assert all(len(k) == 16 for k in keys)
+    assert keys[0] == keys[1] and len(set(keys)) == 3

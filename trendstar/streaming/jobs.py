@@ -95,9 +95,9 @@ DEDUP_DAYS = 7
 
 
 def _copy_key() -> F.Column:
-    """A key equal exactly for rows equal in every column but ``landed_at``
-    (nulls equal): the JSON text of the values, whose field set is fixed."""
-    return F.to_json(F.struct(*[F.col(c) for c in CHART_VALUE_COLUMNS]))
+    """A key for rows equal in every column but ``landed_at`` (nulls equal): the
+    128-bit digest of the values' JSON text, whose field set is fixed."""
+    return F.unhex(F.md5(F.to_json(F.struct(*[F.col(c) for c in CHART_VALUE_COLUMNS]))))
 
 
 def dedup_landing_stream(
@@ -107,32 +107,32 @@ def dedup_landing_stream(
     and at most seven days before; equal-instant copies keep one.
 
     Rows arrive in landing order.  Each micro-batch orders every copy group by
-    landing time (a window over the batch, seeded with the group's last
-    landing from earlier batches) and keeps a row when the gap to the previous
-    copy exceeds seven days.  The carried state is one row per copy key seen
-    in the last seven days, written as a new version per batch id; older keys
-    can no longer suppress anything and are dropped.  Kept rows are written
-    per batch id, so a replayed batch overwrites its own output.
+    landing time (one window over the batch and the groups' last landings from
+    earlier batches) and keeps a row when the gap to the previous copy exceeds
+    seven days.  The carried state is one row per copy key seen in the last
+    seven days, written as a new version per batch id; older keys can no longer
+    suppress anything and are dropped.  Kept rows are written per batch id, so a
+    replayed batch overwrites its own output.
     """
     stream = spark.readStream.schema(schema).parquet(source)
     columns = [f.name for f in schema.fields]
+    reach = F.expr(f"INTERVAL {DEDUP_DAYS} DAYS")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("_key", _copy_key())
-        state = _state_before(spark, f"{table}/_state", batch_id, "_key STRING, _last TIMESTAMP")
-        firsts = rows.dropDuplicates(["_key", "landed_at"])
-        seeded = firsts.join(state, "_key", "left")
-        w = Window.partitionBy("_key").orderBy("landed_at")
-        prev = F.coalesce(F.lag("landed_at").over(w), F.col("_last"))
-        kept = seeded.withColumn("_prev", prev).where(
-            F.col("_prev").isNull() | (F.col("landed_at") > F.col("_prev") + F.expr(f"INTERVAL {DEDUP_DAYS} DAYS"))
+        state = _state_before(spark, f"{table}/_state", batch_id, "_key BINARY, _last TIMESTAMP")
+        before = state.select("_key", F.col("_last").alias("landed_at"), F.lit(False).alias("_new"))
+        landings = rows.withColumn("_new", F.lit(True)).unionByName(before, allowMissingColumns=True)
+        prev = F.lag("landed_at").over(Window.partitionBy("_key").orderBy("_new", "landed_at"))
+        kept = landings.withColumn("_prev", prev).where(
+            F.col("_new") & (F.col("_prev").isNull() | (F.col("landed_at") > F.col("_prev") + reach))
         )
         _batch_write(kept.select(*columns), table, batch_id)
-        high = rows.agg(F.max("landed_at")).first()[0]
-        latest = rows.groupBy("_key").agg(F.max("landed_at").alias("_last")).unionByName(state)
-        new_state = latest.groupBy("_key").agg(F.max("_last").alias("_last"))
+        high = batch.agg(F.max("landed_at")).first()[0]
+        latest = rows.select("_key", F.col("landed_at").alias("_last")).unionByName(state)
         if high is not None:
-            new_state = new_state.where(F.col("_last") >= F.lit(high) - F.expr(f"INTERVAL {DEDUP_DAYS} DAYS"))
+            latest = latest.where(F.col("_last") >= F.lit(high) - reach)
+        new_state = latest.groupBy("_key").agg(F.max("_last").alias("_last"))
         new_state.write.mode("overwrite").parquet(f"{table}/_state/version={batch_id:012d}")
 
     return _run(stream.writeStream.foreachBatch(per_batch), checkpoint, once)
