@@ -5,6 +5,7 @@ import datetime as dt
 from trendstar.operators.dedup import CHART_VALUE_COLUMNS
 from trendstar.operators.facts import stage_videos
 from trendstar.operators.history import latest_extractions
+from trendstar.plans.reach import score_entries
 from trendstar.schemas import CHANNELS, VIDEOS
 from trendstar.streaming.jobs import _copy_key
 
@@ -37,3 +38,16 @@ def test_copies_of_landed_rows_meet_by_a_short_key(spark):
     keys = [r[0] for r in spark.createDataFrame([wide, wide, [None, *wide[1:]], ["", *wide[1:]]], schema).select(_copy_key()).collect()]
     assert all(len(k) == 16 for k in keys)
     assert keys[0] == keys[1] and len(set(keys)) == 3
+
+
+def test_entries_are_built_once_for_training_and_scoring(spark):
+    months = ("09", "10", "11", "12")
+    rows = [("R1", f"{v}{m}", f"2024-{m}-01_00-00-00", "C", rank, "1", "1", "1", None) for m in months for v, rank in (("a", "10"), ("b", "11"))]
+    columns = ["region_code", "video_id", "run_label", "channel_id", "rank", "view_count", "like_count", "comment_count", "publish_date"]
+    charts = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+    channels = spark.createDataFrame(
+        [], "channel_id string, extracted_at timestamp, subscriber_count long, view_count long, video_count int"
+    )
+    scored, train = score_entries(charts, channels)
+    assert "Window" not in plan(train) and "Window" not in plan(scored)
+    assert (train.count(), scored.count()) == (4, 2)

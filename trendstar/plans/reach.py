@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from trendstar import tables
 from trendstar.functions.time import parse_instant, run_time
 from trendstar.operators.asof import asof_lookup
-from trendstar.session import use_utc
+from trendstar.session import stored, use_utc
 
 HORIZON_HOURS = 48
 TOP = 10
@@ -107,7 +107,8 @@ def score_entries(
     chart_rows: DataFrame, channel_snapshots: DataFrame, score_from: dt.datetime = SCORE_FROM
 ) -> tuple[DataFrame, DataFrame]:
     """(scored entries with p_top10 and label, training entries)."""
-    entries = with_channel_features(entries_with_labels(chart_rows), channel_snapshots)
+    # Stored, since the training reads them more than once and the scoring again.
+    entries = stored(with_channel_features(entries_with_labels(chart_rows), channel_snapshots), "chart_entries")
     cutoff = int(score_from.replace(tzinfo=dt.timezone.utc).timestamp())
     last_t = chart_rows.agg(F.max(F.unix_seconds(run_time("run_label")))).first()[0]
     horizon = HORIZON_HOURS * 3600
