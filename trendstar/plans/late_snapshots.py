@@ -27,6 +27,8 @@ from trendstar.session import new_run_dir, use_utc
 
 OPEN = dt.date.fromisoformat(OPEN_END_DATE)
 FEED_COLUMNS = ["arrival_date", "change", *DIM_CHANNEL_COLUMNS]
+#: Changes that a task holds before it hands them on.
+CHANGES_AT_ONCE = 10_000
 _CHANGE = "channel_id string, arrival_date date, change string, start_date date, end_date date, source date"
 
 
@@ -88,13 +90,19 @@ def history_changes(channels: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("arrival_date", "start_date", *TRACKED, "mark"))).alias("days")
     )
 
+    names = ["channel_id", "arrival_date", "change", "start_date", "end_date", "source"]
+    types = [pa.string(), pa.date32(), pa.string(), pa.date32(), pa.date32(), pa.date32()]
+
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A channel brings many days, so one channel at a time becomes Python values.
         for batch in batches:
-            rows = [(r["channel_id"], *change) for r in batch.to_pylist() for change in version_changes(r["days"])]
-            names = ["channel_id", "arrival_date", "change", "start_date", "end_date", "source"]
-            types = [pa.string(), pa.date32(), pa.string(), pa.date32(), pa.date32(), pa.date32()]
-            columns = zip(*rows) if rows else [[]] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+            rows: list[tuple] = []
+            for k, (channel, days) in enumerate(zip(batch["channel_id"], batch["days"]), 1):
+                rows += [(channel.as_py(), *change) for change in version_changes(days.as_py())]
+                if len(rows) >= CHANGES_AT_ONCE or k == batch.num_rows:
+                    columns = zip(*rows) if rows else [[]] * len(names)
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+                    rows = []
 
     changes = days.mapInArrow(walk, _CHANGE)
     brought = staged.withColumnRenamed("arrival_date", "source").drop("mark")
