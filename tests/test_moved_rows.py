@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from trendstar.operators.dedup import CHART_VALUE_COLUMNS
+from trendstar.operators.dedup import CHART_VALUE_COLUMNS, distinct_chart_rows
 from trendstar.operators.facts import stage_videos
 from trendstar.operators.history import latest_extractions
 from trendstar.plans.reach import score_entries
@@ -51,3 +51,10 @@ def test_entries_are_built_once_for_training_and_scoring(spark):
     scored, train = score_entries(charts, channels)
     assert "Window" not in plan(train) and "Window" not in plan(scored)
     assert (train.count(), scored.count()) == (4, 2)
+
+
+def test_copies_are_looked_for_after_rows_are_dealt(spark):
+    rows = spark.createDataFrame([["x"] * len(CHART_VALUE_COLUMNS)] * 2, CHART_VALUE_COLUMNS)
+    found = distinct_chart_rows(rows)
+    assert "HashAggregate" not in plan(found).split("Exchange")[-1]
+    assert found.count() == 1

@@ -21,10 +21,11 @@ def distinct_chart_rows(chart_rows: DataFrame) -> DataFrame:
     """Chart rows equal in every column but ``landed_at`` counted once.
 
     A chart landed twice carries identical rows with a later ``landed_at``; the
-    copies collapse here.  One shuffle on all value columns, with map-side
-    partial deduplication.
+    copies collapse here.  Rows are dealt by their values first: copies are few,
+    so looking for them in every input split would only fill the memory of its
+    task with the whole split.
     """
-    return chart_rows.select(*CHART_VALUE_COLUMNS).distinct()
+    return chart_rows.select(*CHART_VALUE_COLUMNS).repartition(*CHART_VALUE_COLUMNS).distinct()
 
 
 def with_run_day(df: DataFrame, label: str = "run_label", name: str = "run_day") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trendstar import tables
 from trendstar.functions.time import landing_day, run_day
-from trendstar.operators.dedup import CHART_VALUE_COLUMNS
+from trendstar.operators.dedup import distinct_chart_rows
 from trendstar.operators.sketches import BOTTOM_K, bottom_k, hll_distinct, jaccard_from_bottom_k, quantiles
 from trendstar.session import shared_root, use_utc
 
@@ -35,9 +35,7 @@ def approx_view_quantiles_by_category(spark: SparkSession, root: str) -> DataFra
     """Approximate median, 90th and 99th percentile of chart views per category."""
     use_utc(spark)
     rows = (
-        tables.chart_rows(spark, root)
-        .select(*CHART_VALUE_COLUMNS)
-        .distinct()
+        distinct_chart_rows(tables.chart_rows(spark, root))
         .select(
             F.col("category_id").try_cast("int").alias("category_id"),
             F.col("view_count").try_cast("bigint").alias("views"),

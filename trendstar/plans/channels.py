@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 from trendstar import tables
 from trendstar.functions.time import run_day
 from trendstar.operators.asof import asof_lookup
-from trendstar.operators.dedup import CHART_VALUE_COLUMNS, latest_snapshot_per_day
+from trendstar.operators.dedup import distinct_chart_rows, latest_snapshot_per_day
 from trendstar.session import use_utc
 
 
 def placements_with_channel(chart_rows: DataFrame, snapshots: DataFrame) -> DataFrame:
     rows = (
-        chart_rows.select(*CHART_VALUE_COLUMNS)
-        .distinct()
-        .where(F.col("channel_id").isNotNull())
+        distinct_chart_rows(chart_rows.where(F.col("channel_id").isNotNull()))
         .withColumn("run_day", run_day("run_label"))
     )
     snaps = latest_snapshot_per_day(snapshots).select(
