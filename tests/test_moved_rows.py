@@ -6,6 +6,7 @@ from trendstar.operators.dedup import CHART_VALUE_COLUMNS, distinct_chart_rows
 from trendstar.operators.facts import stage_videos
 from trendstar.operators.history import latest_extractions
 from trendstar.plans.reach import score_entries
+from trendstar.plans.corrections import _names
 from trendstar.schemas import CHANNELS, VIDEOS
 from trendstar.streaming.jobs import _copy_key
 
@@ -58,3 +59,11 @@ def test_copies_are_looked_for_after_rows_are_dealt(spark):
     found = distinct_chart_rows(rows)
     assert "HashAggregate" not in plan(found).split("Exchange")[-1]
     assert found.count() == 1
+
+
+def test_only_bodies_that_can_name_a_channel_are_parsed(spark):
+    bodies = ['{"items": [{"id": "c1"}]}', r'{"items": [{"id": "\u00631"}]}', '{"items": [{"id": "c2"}]}']
+    rows = spark.createDataFrame([("channels", "", b) for b in bodies], "endpoint string, request_key string, body string")
+    named = rows.select(_names("c1")[1].alias("named"))
+    assert "Contains(" in plan(named) or "contains(" in plan(named).lower()
+    assert [r["named"] for r in named.collect()] == [True, True, False]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -56,7 +57,11 @@ def _names(channel_id: str) -> tuple[Column, Column]:
 
     listed = F.exists(items(R.CHANNEL_ITEM), lambda x: x["id"] == channel_id)
     charted = F.exists(items(R.VIDEO_ITEM), lambda x: x["snippet"]["channelId"] == channel_id)
-    body = F.when(F.col("endpoint") == "channels", listed).when(F.col("endpoint") == "videos", charted)
+    written = F.lit(True)
+    if re.fullmatch(r"[A-Za-z0-9_-]+", channel_id):
+        # Few bodies hold the id, as it is or with escaped characters; only those are parsed.
+        written = F.contains("body", F.lit(channel_id)) | F.contains("body", F.lit("\\u00"))
+    body = F.when(written & (F.col("endpoint") == "channels"), listed).when(written & (F.col("endpoint") == "videos"), charted)
     return F.coalesce(key, F.lit(False)), F.coalesce(body, F.lit(False))
 
 
