@@ -2,11 +2,13 @@
 
 import datetime as dt
 
+from trendstar.operators.clean import clean_channels, clean_videos
 from trendstar.operators.dedup import CHART_VALUE_COLUMNS, distinct_chart_rows
 from trendstar.operators.facts import stage_videos
 from trendstar.operators.history import latest_extractions
 from trendstar.plans.reach import score_entries
 from trendstar.plans.corrections import _names
+from trendstar.plans.warehouse import Warehouse
 from trendstar.schemas import CHANNELS, VIDEOS
 from trendstar.streaming.jobs import _copy_key
 
@@ -67,3 +69,11 @@ def test_only_bodies_that_can_name_a_channel_are_parsed(spark):
     named = rows.select(_names("c1")[1].alias("named"))
     assert "Contains(" in plan(named) or "contains(" in plan(named).lower()
     assert [r["named"] for r in named.collect()] == [True, True, False]
+
+
+def test_a_staged_day_is_written_together(spark, sf001, tmp_path):
+    read = lambda name: spark.read.parquet(f"{sf001}/{name}.parquet").repartition(4)
+    Warehouse(spark, str(tmp_path)).stage(clean_videos(read("chart_rows")), clean_channels(read("channel_snapshots")))
+    for table in ("video_data", "channel_data"):
+        days = list(tmp_path.glob(f"{table}/load_date=*"))
+        assert days and all(len(list(day.glob("*.parquet"))) == 1 for day in days)

@@ -158,9 +158,13 @@ class Warehouse:
 
     def stage(self, videos: DataFrame, channels: DataFrame) -> None:
         """Write cleaned rows into the staging tables, replacing only the days
-        present in the input."""
+        present in the input.
+
+        Days are dealt to tasks first.  A task sorts what it writes by day, so
+        it should hold few days and not a whole split of the input."""
         (
             videos.select(*schemas.VIDEO_COLUMNS)
+            .hint("rebalance", "load_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("load_date")
@@ -168,6 +172,7 @@ class Warehouse:
         )
         (
             channels.select(*schemas.CHANNEL_COLUMNS, F.col("start_date").alias("load_date"))
+            .hint("rebalance", "load_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("load_date")
@@ -377,7 +382,8 @@ class Warehouse:
             return cached[-1]
 
         day_channels = self.channel_data().where(in_batch).drop("load_date")
-        latest = keep(latest_extractions(day_channels))
+        # Dealt first, as ranking sorts all that a task reads.
+        latest = keep(latest_extractions(day_channels.repartition("channel_id", "start_date")))
         staged_c = settled(latest, self.on_conflict)
         staged_v = keep(stage_videos(self._standing_videos(head).where(in_batch)))
 
@@ -502,7 +508,7 @@ class Warehouse:
         other._write_open(follow(self._open("open_slots", head.slots_in)), "open_slots", batch)
         minutes.unpersist()
 
-        created = latest_extractions(channels).groupBy("channel_id", "start_date").agg(F.max("date_created").alias("_created"))
+        created = latest_extractions(channels.repartition("channel_id", "start_date")).groupBy("channel_id", "start_date").agg(F.max("date_created").alias("_created"))
 
         def recreate(versions: DataFrame) -> DataFrame:
             joined = versions.join(created, ["channel_id", "start_date"], "left")
