@@ -9,6 +9,7 @@ from trendstar.operators.history import latest_extractions
 from trendstar.plans.reach import score_entries
 from trendstar.plans.corrections import _names
 from trendstar.plans.warehouse import Warehouse
+from trendstar.plans.next_regions import MODEL, recommend
 from trendstar.schemas import CHANNELS, VIDEOS
 from trendstar.streaming.jobs import _copy_key
 
@@ -77,3 +78,10 @@ def test_a_staged_day_is_written_together(spark, sf001, tmp_path):
     for table in ("video_data", "channel_data"):
         days = list(tmp_path.glob(f"{table}/load_date=*"))
         assert days and all(len(list(day.glob("*.parquet"))) == 1 for day in days)
+
+
+def test_candidate_regions_are_not_moved(spark):
+    entries = spark.createDataFrame([("v", "A", "1", "1")], "video_id string, region_code string, region_run string, first_run string")
+    found = recommend(entries, spark.createDataFrame([("", "A", 0.5), ("", "B", 0.2), ("A", "C", 0.1)], MODEL))
+    assert plan(found).count("Exchange hashpartitioning") == 1
+    assert [(r.position, r.region_code) for r in found.orderBy("position").collect()] == [(1, "B"), (2, "C")]
