@@ -37,10 +37,11 @@ def keep_latest_run(df: DataFrame, day_col: str, region_col: str = "region_code"
 
     Run labels order as text in time order.  The list of latest runs has one
     entry per day and region, so it goes to every task and only the rows that
-    are kept move on.
+    are kept move on.  Runs are told apart before the latest is looked for:
+    Spark finds the greatest text by sorting, which should not take all rows.
     """
     runs = df.select(F.col(day_col).alias("_day"), F.col(region_col).alias("_region"), F.col("run_label").alias("_run"))
-    latest = runs.distinct().groupBy("_day", "_region").agg(F.max("_run").alias("_run"))
+    latest = runs.distinct().repartition("_day", "_region").groupBy("_day", "_region").agg(F.max("_run").alias("_run"))
     same = F.col(day_col).eqNullSafe(F.col("_day")) & F.col(region_col).eqNullSafe(F.col("_region"))
     return df.join(F.broadcast(latest), same & (F.col("run_label") == F.col("_run")), "left_semi")
 
