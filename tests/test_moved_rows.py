@@ -3,7 +3,7 @@
 import datetime as dt
 
 from trendstar.operators.clean import clean_channels, clean_videos
-from trendstar.operators.dedup import CHART_VALUE_COLUMNS, distinct_chart_rows
+from trendstar.operators.dedup import CHART_VALUE_COLUMNS, distinct_chart_rows, keep_latest_run, latest_snapshot_per_day
 from trendstar.operators.facts import stage_videos
 from trendstar.operators.history import latest_extractions
 from trendstar.plans.reach import score_entries
@@ -80,8 +80,21 @@ def test_a_staged_day_is_written_together(spark, sf001, tmp_path):
         assert days and all(len(list(day.glob("*.parquet"))) == 1 for day in days)
 
 
+def test_repeated_snapshots_are_looked_for_after_rows_are_dealt(spark, sf001):
+    found = latest_snapshot_per_day(spark.read.parquet(f"{sf001}/channel_snapshots.parquet"))
+    assert plan(found).count("Exchange hashpartitioning") == 1
+    assert "HashAggregate" not in plan(found).split("Exchange")[-1]
+
+
 def test_candidate_regions_are_not_moved(spark):
     entries = spark.createDataFrame([("v", "A", "1", "1")], "video_id string, region_code string, region_run string, first_run string")
     found = recommend(entries, spark.createDataFrame([("", "A", 0.5), ("", "B", 0.2), ("A", "C", 0.1)], MODEL))
     assert plan(found).count("Exchange hashpartitioning") == 1
     assert [(r.position, r.region_code) for r in found.orderBy("position").collect()] == [(1, "B"), (2, "C")]
+
+
+def test_latest_runs_are_found_without_sorting_all_rows(spark):
+    rows = spark.createDataFrame([(1, "A", "r1"), (1, "A", "r2")], "day int, region_code string, run_label string")
+    latest = keep_latest_run(rows, "day")
+    assert "SortAggregate" not in plan(latest).split("Exchange hashpartitioning")[-1]
+    assert [r.run_label for r in latest.collect()] == ["r2"]

@@ -53,10 +53,12 @@ def latest_snapshot_per_day(snapshots: DataFrame, report_conflicts: bool = False
     ``extracted_at`` the group is a conflict: with ``report_conflicts`` it is
     returned with null values and ``conflict = true``, otherwise one of the
     tied rows is kept (the one with the greatest values, for determinism).
+    Rows are dealt by key first, so that no task looks for repeats in a whole
+    split of the input.
     """
     key = ["channel_id", "load_date"]
     value_cols = [c for c in SNAPSHOT_VALUE_COLUMNS if c not in key]
-    rows = snapshots.select(*key, *value_cols, "extracted_at").distinct()
+    rows = snapshots.select(*key, *value_cols, "extracted_at").repartition(*key).distinct()
     w = Window.partitionBy(*key)
     latest = (
         rows.withColumn("_max_at", F.max("extracted_at").over(w))
