@@ -29,6 +29,27 @@ def test_landing_ingest_cleans_each_row_once(spark):
     assert sorted(r["video_id"] for r in out.collect()) == ["a", "a", "b"]
 
 
+def test_landing_folders_are_listed_by_few_tasks(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "LISTING_TASKS", 3)
+    base, t = tempfile.mkdtemp(prefix="listing-"), dt.datetime(2024, 9, 1, 8)
+    rows = [_row(f"2024-09-01_07-{k:02d}-00", t, f"v{k}") for k in range(40)]
+    write_landing(spark.createDataFrame(rows, ROWS).coalesce(1), f"{base}/landing")
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, tracker = spark.conf.get(setting), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("listing", "listing")
+    try:
+        # Reading alone lists the folders, in the caller's thread.
+        with jobs._listed_by_few(spark):
+            spark.read.schema("x string").csv(f"{base}/landing")
+        found = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [s.numTasks for s in found] == [3]
+    jobs.ingest_landing(spark, f"{base}/landing", f"{base}/table", f"{base}/ck")
+    assert jobs.read_ingested(spark, f"{base}/table").count() == 40
+    assert spark.conf.get(setting) == before
+
+
 def test_dedup_keeps_first_landing_within_a_week(spark):
     base = tempfile.mkdtemp(prefix="dedup-")
     t = dt.datetime(2024, 9, 1, 8)

@@ -4,6 +4,8 @@ breakout alerts."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -47,6 +49,26 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 # ---------------------------------------------------------------- landing ingestion
 
+#: Tasks that list the landing folders together.
+LISTING_TASKS = 32
+
+
+@contextmanager
+def _listed_by_few(spark: SparkSession) -> Iterator[None]:
+    """List folders in few tasks while a stream starts, which keeps the setting.
+
+    Spark gives each folder a task of its own otherwise, and what a task reports
+    about itself is far more than the names of a run's files.
+    """
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), LISTING_TASKS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def ingest_landing(
     spark: SparkSession,
     landing: str,
@@ -64,10 +86,10 @@ def ingest_landing(
     reader = spark.readStream.schema(LANDING_FILE_SCHEMA).options(**READ_OPTIONS).option("mode", "FAILFAST")
     if archive_dir is not None:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    stream = reader.csv(landing)
-    cleaned = clean_videos(stream)
-    writer = cleaned.writeStream.format("parquet").option("path", table).partitionBy("load_date").outputMode("append")
-    return _run(writer, checkpoint, once)
+    with _listed_by_few(spark):
+        cleaned = clean_videos(reader.csv(landing))
+        writer = cleaned.writeStream.format("parquet").option("path", table).partitionBy("load_date").outputMode("append")
+        return _run(writer, checkpoint, once)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
