@@ -176,3 +176,26 @@ def test_breakout_alerts_go_out_once(spark, tmp_path):
         jobs.breakout_stream(spark, source, frame.schema, out, str(tmp_path / "checkpoint"))
     got = [tuple(r) for r in jobs.breakout_alerts(spark, out).collect()]
     assert got == [("a", dt.datetime(2024, 9, 2, 5), "2024-09-02_00-00-00", ["DE", "FR", "GB", "IN", "US"])]
+
+
+def test_breakouts_join_only_what_can_matter(spark, monkeypatch):
+    t, joined = dt.datetime(2024, 9, 1, 0, 10), []
+
+    def seen(video, region, minutes):
+        at = t + dt.timedelta(minutes=minutes)
+        return (video, region, f"{at:%Y-%m-%d_%H-%M-%S}", at + dt.timedelta(minutes=1))
+
+    quiet = [seen("quiet", f"R{k % 4}", 10 * k) for k in range(400)]
+    wide = [seen("wide", f"R{k % 6}", 10 * k) for k in range(400)]
+    # Three regions before midnight and two others after it.
+    night = [seen("night", f"R{k}", 1400 + 10 * k) for k in range(5)]
+    stored = jobs.stored
+    monkeypatch.setattr(jobs, "stored", lambda frame, name: joined.append(stored(frame, name)) or joined[-1])
+    got = {r.video_id: r for r in jobs.breakouts(spark.createDataFrame(quiet + wide + night, jobs.SIGHTING)).collect()}
+    assert {v: (r.alerted_at, r.regions) for v, r in got.items()} == {
+        "wide": (wide[4][3], [f"R{k}" for k in range(5)]),
+        "night": (night[4][3], [f"R{k}" for k in range(5)]),
+    }
+    assert {r.video_id for frame in joined for r in frame.select("video_id").distinct().collect()} == {"wide", "night"}
+    days = joined[-1].where("_day = floor(_at / 86400)")
+    assert [tuple(r) for r in jobs.alerts_due(days).collect()] == [("wide", wide[4][3])]

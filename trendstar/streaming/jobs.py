@@ -422,23 +422,45 @@ SIGHTING = "video_id STRING, region_code STRING, run_label STRING, landed_at TIM
 ALERT_SCHEMA = "video_id STRING, alerted_at TIMESTAMP, alert_run STRING, regions ARRAY<STRING>"
 
 
+def alerts_due(sightings: DataFrame) -> DataFrame:
+    """(video_id, _due) of each video seen in five regions on one ``_day``.
+
+    All runs of that day lie within a day of its last one, so the video breaks
+    out when the fifth region lands, if not before.  What lands after ``_due``
+    cannot change its alert.
+    """
+    first = sightings.groupBy("video_id", "_day", "region_code").agg(F.min("landed_at").alias("_landed"))
+    fifth = F.get(F.array_sort(F.collect_list("_landed")), F.lit(BREAKOUT_REGIONS - 1))
+    days = first.groupBy("video_id", "_day").agg(fifth.alias("_due")).where(F.col("_due").isNotNull())
+    return days.groupBy("video_id").agg(F.min("_due").alias("_due"))
+
+
 def breakouts(sightings: DataFrame) -> DataFrame:
     """The first breakout of each video that has one.
 
     ``sightings`` says when each (video, region, run) first landed.  A video
     breaks out at one of its runs once five regions showed it within the day up
     to that run.  A sighting meets only its video's runs of the next 24 hours,
-    so the join grows with the runs of a day, not with the video's history.
+    so the join grows with the runs of a day, not with the video's history.  Only
+    what can matter is joined: days that, with the day before, show the video in
+    five regions, and what landed until its alert was due.
     """
     day = BREAKOUT_HOURS * 3600
+    run_day = F.floor(F.col("_at") / day)
     seen = sightings.withColumn("_at", F.unix_seconds(run_time("run_label")))
-    own = seen.groupBy("video_id", F.col("run_label").alias("alert_run"), F.col("_at").alias("_end")).agg(
-        F.min("landed_at").alias("_known")
-    )
-    spread = seen.withColumn("_day", F.floor(F.col("_at") / day))
-    spread = spread.withColumn("_day", F.explode(F.array("_day", F.col("_day") + 1)))
+    both_days = F.explode(F.array(run_day, run_day + 1)).alias("_day")
+    shown = seen.select("video_id", "region_code", run_day.alias("_on")).distinct()
+    shown = shown.select("video_id", "region_code", F.explode(F.array("_on", F.col("_on") + 1)).alias("_day"))
+    wide = shown.groupBy("video_id", "_day").agg(F.size(F.collect_set(F.struct("region_code"))).alias("_n"))
+    wide = stored(wide.where(F.col("_n") >= BREAKOUT_REGIONS).select("video_id", "_day"), "breakout_days")
+    spread = stored(seen.select("*", both_days).join(wide, ["video_id", "_day"], "left_semi"), "breakout_sightings")
+    due = alerts_due(spread.where(run_day == F.col("_day")))
+    spread = spread.join(due, "video_id", "left").where(F.col("_due").isNull() | (F.col("landed_at") <= F.col("_due"))).drop("_due")
+    own = spread.where(run_day == F.col("_day")).groupBy(
+        "video_id", "_day", F.col("run_label").alias("alert_run"), F.col("_at").alias("_end")
+    ).agg(F.min("landed_at").alias("_known"))
     per_region = (
-        spread.join(own.withColumn("_day", F.floor(F.col("_end") / day)), ["video_id", "_day"])
+        spread.join(own, ["video_id", "_day"])
         .where((F.col("_at") <= F.col("_end")) & (F.col("_at") > F.col("_end") - day))
         .groupBy("video_id", "alert_run", "_known", "region_code")
         .agg(F.min("landed_at").alias("_landed"))
